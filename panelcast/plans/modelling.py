@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.model.config import TrainingConfig
+from panelcast.model.forecast import forecast_ahead
 from panelcast.model.residual_model import ResidualModel
 from panelcast.model.training import fit_model
 from panelcast.operators.accuracy import daily_metrics, weekly_metrics, weekly_rollup
 from panelcast.operators.features import FEATURES, assemble_features, profile_features
 from panelcast.operators.panel import LOCATION_DAY, clean_panel, clean_weather
+from panelcast.operators.rolling import add_rolling_features
 from panelcast.operators.splits import split_at_random
 from panelcast.plans.preparation import repair_panel
 from panelcast.session import run_together
@@ -92,6 +94,21 @@ def run_inference(
     return predictions
 
 
+def run_forecast(
+    spark: SparkSession, model_dir: str, panel: Source, weather: Source, out_dir: str, horizon: int = 14
+) -> DataFrame:
+    """Write and return the ``forecast`` of the days after the panel's last one. ``weather`` should cover them."""
+    model = ResidualModel.load(model_dir)
+    raw_panel, daily_weather = read_panel(spark, panel), clean_weather(read_weather(spark, weather))
+    repaired = repair_panel(clean_panel(raw_panel))
+    origin = repaired.observed.agg(F.max("obs_date")).first()[0]
+    if origin is None:
+        raise ValueError("The panel has no days to forecast from.")
+    forecast = forecast_ahead(model, add_rolling_features(repaired.imputed), daily_weather, origin, horizon)
+    write_csv(forecast, f"{out_dir}/forecast")
+    return forecast
+
+
 def write_predictions(predictions: DataFrame, out_dir: str, daily_dir: str | None = None) -> None:
     daily = predictions.select("location_id", "city_id", "obs_date", "daily_tips", "pred_tips")
     run_together(

@@ -11,6 +11,10 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Split the partitions of a hot join key even where that costs one more exchange.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The jobs repeat the same steps many times, and the default cache is too small to keep them compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With one session per application there is nothing to isolate, and class lookups stay local.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

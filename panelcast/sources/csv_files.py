@@ -18,7 +18,8 @@ DIALECT = {"escape": '"', "encoding": "UTF-8"}
 _FILE_POSITION_BITS = 40
 # The part of ``monotonically_increasing_id`` that counts the rows of a partition.
 _ROW_IN_PARTITION = (1 << 33) - 1
-_SKIPPED_FILES_LOGGED = 100
+_MAX_REPORTED_FILES = 100
+_MAX_BROADCAST_FILES = 100_000
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -45,30 +46,30 @@ def read_csv_by_header(
     keeps each column, and the records are joined to it.
     """
     files = _describe_files(spark.read.text(path, pathGlobFilter=file_pattern), headers, required)
-    readable = files.where("size(lacks) = 0")
     n_readable, n_unreadable, width, has_line_breaks = files.selectExpr(
         "count_if(size(lacks) = 0)",
         "count_if(size(lacks) > 0)",
         "max(width) FILTER (WHERE size(lacks) = 0)",
         "any(has_line_breaks) FILTER (WHERE size(lacks) = 0)",
     ).first()
-    if n_unreadable:
-        examples = files.where("size(lacks) > 0").select("file_path", "lacks").head(_SKIPPED_FILES_LOGGED)
-        problem = "; ".join(f"{name} lacks {', '.join(lacks)}" for name, lacks in examples)
-        if not skip_unreadable:
-            raise ValueError(f"Required columns are missing: {problem}.")
-        log.warning("Skipping %d unreadable file(s): %s.", n_unreadable, problem)
+    skipped = _report_unreadable(files, n_unreadable, skip_unreadable) if n_unreadable else []
     if not n_readable:
         raise FileNotFoundError(f"There is no readable CSV file at {path}.")
 
     # Files can be split among tasks unless a quoted cell somewhere holds a line break.
     cells = [f"cell_{index}" for index in range(width)]
-    reader = spark.read.schema(", ".join(f"{cell} string" for cell in cells)).options(**DIALECT)
-    records = reader.csv(path, multiLine=has_line_breaks, pathGlobFilter=file_pattern).selectExpr(
-        "_metadata.file_path",
-        f"_metadata.file_block_start + (monotonically_increasing_id() & {_ROW_IN_PARTITION}) AS position",
-        f"array({', '.join(cells)}) AS cells",
+    records = (
+        spark.read.schema(", ".join(f"{cell} string" for cell in cells))
+        .options(**DIALECT)
+        .csv(path, multiLine=has_line_breaks, pathGlobFilter=file_pattern)
+        .where(~F.col("_metadata.file_path").isin(skipped))
+        .selectExpr(
+            "_metadata.file_path",
+            f"_metadata.file_block_start + (monotonically_increasing_id() & {_ROW_IN_PARTITION}) AS position",
+            f"array({', '.join(cells)}) AS cells",
+        )
     )
+    readable = files.where("size(lacks) = 0").hint("broadcast" if n_readable <= _MAX_BROADCAST_FILES else "merge")
     return (
         records.join(readable, "file_path")
         .where(f"contains(get(cells, {required[0]}_at), header_cell) IS NOT TRUE")
@@ -80,6 +81,16 @@ def read_csv_by_header(
     )
 
 
+def _report_unreadable(files: DataFrame, n_unreadable: int, skip: bool) -> list[str]:
+    """The paths of the first unreadable files, which need not even be opened. The join drops any others."""
+    examples = files.where("size(lacks) > 0").select("file_path", "lacks").head(_MAX_REPORTED_FILES)
+    problem = "; ".join(f"{path} lacks {', '.join(lacks)}" for path, lacks in examples)
+    if not skip:
+        raise ValueError(f"Required columns are missing: {problem}.")
+    log.warning("Skipping %d unreadable file(s): %s.", n_unreadable, problem)
+    return [path for path, _ in examples]
+
+
 def _describe_files(lines: DataFrame, headers: Mapping[str, Sequence[str]], required: Sequence[str]) -> DataFrame:
     """One numbered row per file, with the index of each column and the required ones that it ``lacks``."""
     hints = "|".join(re.escape(header).replace("_", "[ _]") for name in required for header in headers[name])

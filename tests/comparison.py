@@ -1,5 +1,8 @@
 """Comparison of a Spark result with the result of SQL in DuckDB."""
 
+import csv
+from pathlib import Path
+
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -42,3 +45,25 @@ def assert_same_table(actual: pa.Table, expected: pa.Table, tolerance: float = 1
         elif not found.equals(wanted):
             row = next(i for i, pair in enumerate(zip(found, wanted, strict=True)) if pair[0] != pair[1])
             raise AssertionError(f"{actual.slice(row, 1).to_pylist()} is not {expected.slice(row, 1).to_pylist()}")
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The given columns, or all, as tuples in ascending order."""
+    chosen = result.select(*columns) if columns else result
+    return [tuple(row) for row in chosen.orderBy(*chosen.columns).collect()]
+
+
+def mean_loss(predicted, actual, underweight: float = 1.5) -> float:
+    """The training loss, written out independently of the library. Missing values are skipped."""
+    error = np.asarray(predicted, float) - np.asarray(actual, float)
+    loss = np.where(np.abs(error) < 5, error**2 / 10, np.abs(error) - 2.5)
+    return float(np.nanmean(np.where(error < 0, underweight, 1) * loss))
+
+
+def read_csv_folder(folder) -> list[dict[str, str]]:
+    """The records of a folder of headed CSV files, in file order, as another program would read them."""
+    records = []
+    for path in sorted(Path(folder).rglob("*.csv")):
+        with path.open(newline="", encoding="utf-8") as file:
+            records += csv.DictReader(file)
+    return records
