@@ -67,6 +67,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     weather = add_command("weather", _ingest_weather, "data")
     weather.add_argument("--cities", help="city list to use in place of the data folder's")
+    weather.add_argument("--pins", help="list of city_name and station_id, for stations that are chosen by hand")
     weather.add_argument("--country", default=COUNTRY, help="where the cities lie (default: %(default)s)")
     _add_period(weather, WEATHER_PERIOD)
 
@@ -77,8 +78,7 @@ def build_parser() -> argparse.ArgumentParser:
     train.add_argument("--checkpoints", help="folder in which each epoch is saved, and from which a run resumes")
     _add_training_options(train)
 
-    infer = add_command("infer", _infer, "model", "panel", "weather")
-    infer.add_argument("--daily-out", help="folder for the daily predictions, if not within --out")
+    add_command("infer", _infer, "model", "panel", "weather")
 
     forecast = add_command("forecast", _forecast, "model", "panel", "weather")
     forecast.add_argument("--days", type=int, default=14, help="how far ahead (default: %(default)s)")
@@ -137,7 +137,9 @@ def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _ingest_weather(spark: SparkSession, options: argparse.Namespace) -> None:
     """Choose a station for each city and publish its daily weather."""
-    run_weather_ingestion(spark, options.data, options.out, options.cities, _period(options), options.country)
+    run_weather_ingestion(
+        spark, options.data, options.out, _period(options), options.cities, options.pins, options.country
+    )
 
 
 def _check_coverage(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -157,7 +159,7 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _infer(spark: SparkSession, options: argparse.Namespace) -> None:
     """Score the days of a panel with a saved model."""
-    run_inference(spark, options.model, options.panel, options.weather, options.out, options.daily_out)
+    run_inference(spark, options.model, options.panel, options.weather, options.out)
 
 
 def _forecast(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -1,12 +1,16 @@
 """Cleaning of names and splitting of CSV lines."""
 
+from unicodedata import category
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from panelcast.functions import ColumnOrName
 
+# Unicode's white space, as patterns and as the characters themselves.
 SPACE = r"\p{IsWhite_Space}"
 NOT_SPACE = r"\P{IsWhite_Space}"
+_SPACE_CHARACTERS = "\t\n\v\f\r\x85" + "".join(c for c in map(chr, range(0x3001)) if category(c).startswith("Z"))
 
 # One CSV field with its closing comma. Quotes only protect commas when they wrap the whole field.
 _FIELD = rf'{SPACE}*+("(?:[^"]++|"")*+"|[^,]*?){SPACE}*+,'
@@ -15,7 +19,7 @@ _QUOTED_CONTENT = rf'(?s)^"{SPACE}*+(.*?){SPACE}*+"\z'
 
 def trim(text: ColumnOrName) -> Column:
     """``text`` without outer white space. Spark's own ``trim`` leaves tabs and line breaks."""
-    return F.regexp_replace(text, rf"^{SPACE}++|(?<!{SPACE}){SPACE}++\z", "")
+    return F.btrim(text, F.lit(_SPACE_CHARACTERS))
 
 
 def name_key(name: ColumnOrName) -> Column:
@@ -30,7 +34,7 @@ def lookup_name(name: ColumnOrName) -> Column:
 
 def snake_case(name: ColumnOrName) -> Column:
     """``name_key`` with an underscore for each space."""
-    return F.translate(name_key(name), " ", "_")
+    return F.replace(name_key(name), F.lit(" "), F.lit("_"))
 
 
 def slug(name: ColumnOrName) -> Column:

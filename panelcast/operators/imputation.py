@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.numbers import ratio
-from panelcast.operators.quantiles import exact_median
+from panelcast.operators.quantiles import exact_median, series_median
 from panelcast.sources import folders
 
 # The customary tip rate, assumed for a panel in which no day has both amounts.
@@ -40,7 +40,8 @@ def overall_tip_rate(panel: DataFrame) -> float:
 
 
 def fit_tip_rates(panel: DataFrame) -> TipRates:
-    by_location = panel.groupBy("location_id").agg(F.median(tip_rate()).alias("location_rate"))
+    rates = panel.withColumn("tip_rate", tip_rate())
+    by_location = rates.groupBy("location_id").agg(series_median("tip_rate").alias("location_rate"))
     return TipRates(by_location, overall_tip_rate(panel))
 
 
@@ -69,7 +70,7 @@ def tip_rate_summary(panel: DataFrame) -> DataFrame:
         panel.withColumn("tip_rate", tip_rate())
         .groupBy("location_id")
         .agg(
-            F.expr("median(tip_rate) AS tip_rate_median"),
+            series_median("tip_rate").alias("tip_rate_median"),
             F.expr("avg(tip_rate) AS tip_rate_mean"),
             F.expr("stddev_samp(tip_rate) AS tip_rate_std"),
             F.expr("count(tip_rate) AS n_rates"),

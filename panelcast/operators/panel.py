@@ -25,8 +25,11 @@ def parse_amounts(panel: DataFrame) -> DataFrame:
 
 
 def clean_panel(raw_panel: DataFrame) -> DataFrame:
-    """The first line of each location and day, with numeric amounts and the number of its copies."""
-    typed = parse_amounts(raw_panel.select(*LOCATION_DAY, "row_id", "city_id", *AMOUNTS))
+    """The first line of each location and day, with numeric amounts and the number of its copies.
+
+    A line of a CSV file that names no location or no day, such as a footer, belongs to none of them.
+    """
+    typed = parse_amounts(raw_panel.select(*LOCATION_DAY, "row_id", "city_id", *AMOUNTS).dropna(subset=LOCATION_DAY))
     return keep_first(typed, LOCATION_DAY, "row_id", n_copies=F.expr("count(*)"))
 
 

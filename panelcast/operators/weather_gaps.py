@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from panelcast.operators.panel import CITY_DAY, LOCATION_DAY, join_weather
+from panelcast.session import shuffle_partitions
 from panelcast.sources.scratch import materialize
 from panelcast.sources.tables import MEASURES
 
@@ -54,7 +55,7 @@ def add_row_order_weather(panel: DataFrame, weather: DataFrame, n_ranges: int |
     only the values at its edges are handed on.
     """
     merged = materialize(join_weather(panel, weather).drop("has_weather_row"), "merged")
-    n_ranges = n_ranges or int(panel.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_ranges = n_ranges or shuffle_partitions(panel.sparkSession)
     forward = materialize(_fill_forward_by_city(_add_location_range(merged, n_ranges)), "forward-filled")
     return add_weather_flags(_fill_backward(forward)).drop("_range")
 

@@ -39,13 +39,20 @@ def run_training(
     config: TrainingConfig = TrainingConfig(),
     checkpoint_dir: str | None = None,
 ) -> DataFrame:
-    """Train and evaluate the model, and return its prediction for every row of the panel.
+    """Check and read the two inputs, and run ``train_and_evaluate`` on them."""
+    return train_and_evaluate(read_panel(spark, panel), read_weather(spark, weather), out_dir, config, checkpoint_dir)
+
+
+def train_and_evaluate(
+    raw_panel: DataFrame, raw_weather: DataFrame, out_dir: str, config: TrainingConfig, checkpoint_dir: str | None = None
+) -> DataFrame:
+    """Train and evaluate the model, and return its prediction for every location and day of the panel.
 
     Writes the ``model`` of the best epoch, its ``loss_history`` and ``predictions``, ``metrics.json``,
     ``val_weekly`` and ``test_weekly``, and as diagnostics the ``repaired_panel``, ``tip_rate_summary`` and
     ``feature_profile``. With a ``checkpoint_dir``, a stopped run continues after its last finished epoch.
     """
-    raw_panel, daily_weather = read_panel(spark, panel), clean_weather(read_weather(spark, weather))
+    spark, daily_weather = raw_panel.sparkSession, clean_weather(raw_weather)
     repaired = repair_panel(clean_panel(raw_panel))
     # Splitting first lets the split share the rolling features' shuffle.
     split = split_at_random(repaired.imputed, seed=config.seed)
@@ -70,14 +77,11 @@ def run_training(
     return predictions
 
 
-def run_inference(
-    spark: SparkSession, model_dir: str, panel: Source, weather: Source, out_dir: str, daily_dir: str | None = None
-) -> DataFrame:
+def run_inference(spark: SparkSession, model_dir: str, panel: Source, weather: Source, out_dir: str) -> DataFrame:
     """Score a panel one day ahead with a saved model, and return the daily predictions.
 
     Rates and history come from this panel alone, so for a warm start it has to include earlier days.
-    Writes ``daily_predictions`` (or ``daily_dir``), ``weekly_predictions``, the ``repaired_panel`` and
-    its ``tip_rate_summary``.
+    Writes ``daily_predictions``, ``weekly_predictions``, the ``repaired_panel`` and its ``tip_rate_summary``.
     """
     model = ResidualModel.load(model_dir)
     raw_panel, daily_weather = read_panel(spark, panel), clean_weather(read_weather(spark, weather))
@@ -87,7 +91,7 @@ def run_inference(
         scored = model.transform(assemble_features(repaired.imputed, daily_weather))
         columns = (*LOCATION_DAY, "city_id", "is_new_location", "daily_tips", "offset_tips", "pred_tips")
         predictions = materialize(scored.select(*columns), "predictions")
-        write_predictions(predictions, out_dir, daily_dir)
+        write_predictions(predictions, out_dir)
         return predictions
 
     predictions, _ = run_together(spark, predict, lambda: repaired.write(daily_weather, out_dir))
@@ -109,11 +113,11 @@ def run_forecast(
     return forecast
 
 
-def write_predictions(predictions: DataFrame, out_dir: str, daily_dir: str | None = None) -> None:
+def write_predictions(predictions: DataFrame, out_dir: str) -> None:
     daily = predictions.select("location_id", "city_id", "obs_date", "daily_tips", "pred_tips")
     run_together(
         predictions.sparkSession,
-        lambda: write_csv(daily, daily_dir or f"{out_dir}/daily_predictions"),
+        lambda: write_csv(daily, f"{out_dir}/daily_predictions"),
         lambda: write_csv(weekly_rollup(predictions), f"{out_dir}/weekly_predictions"),
     )
 

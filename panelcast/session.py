@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # With one session per application there is nothing to isolate, and class lookups stay local.
     "spark.sql.artifact.isolation.enabled": "false",
+    # Java's own lower-casing suffices for names, and spares every executor seconds of loading ICU tables.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Recording a Python call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -25,6 +27,10 @@ def build_session(app_name: str = "panelcast", settings: Mapping[str, str] | Non
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent actions at once, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -95,12 +95,14 @@ def _describe_files(lines: DataFrame, headers: Mapping[str, Sequence[str]], requ
     """One numbered row per file, with the index of each column and the required ones that it ``lacks``."""
     hints = "|".join(re.escape(header).replace("_", "[ _]") for name in required for header in headers[name])
     # Only lines that could be a header keep their text, so a file's lines collapse into a few groups.
+    # They name a required column, and do not start with a date or an id.
+    could_be_header = F.col("value").rlike(rf"(?is)^(?![\d-]++,).*?(?:{hints})")
     first_lines = (
         lines.where(F.col("value").rlike(NOT_SPACE))
         .select(
             "_metadata.file_path",
             "_metadata.file_block_start",
-            F.when(F.col("value").rlike(f"(?i){hints}"), F.col("value")).otherwise("").alias("line"),
+            F.when(could_be_header, F.col("value")).otherwise("").alias("line"),
             F.monotonically_increasing_id().alias("serial"),
             has_open_quote(F.col("value")).alias("is_open"),
         )

@@ -28,6 +28,7 @@ FILE_HEADERS = {"obs_date": "date", "province": "province/state", "week_start":
 PANEL_KEYS = ("obs_date", "location_id", "city_id")
 _WEATHER_KEYS = ("obs_date", "city_id")
 
+_PINS_SCHEMA = {"city_name": "string", "station_id": "bigint"}
 _WEEKLY_SCHEMA = {
     "location_id": "bigint",
     "week_start": "date",
@@ -84,24 +85,34 @@ def read_weather_folder(spark: SparkSession, folder: str) -> DataFrame:
     writes. Files may lack measures; those without a date or city id are logged and skipped.
     """
     folders.require(spark, folder, "weather folder")
-    if folders.count_matches(spark, f"{folder}/city_slug=*"):
+    if has_published_weather(spark, folder):
         file_pattern, city_in_path = "*.csv", "/city_slug=([a-z0-9_-]*)/[^/]*$"
     else:
         file_pattern, city_in_path = "weather_*.csv", r"/weather_([^/]*)\.csv$"
     schema = {**SCHEMAS["city_weather"], "file_city": "string"}
     lines = _read_csv(spark, folder, SCHEMAS["city_weather"], _WEATHER_KEYS, file_pattern, skip_unreadable=True)
     path = F.expr("url_decode(replace(file_path, '+', '%2B'))")
-    named = lines.withColumns({"file_city": F.regexp_extract(path, city_in_path, 1), "city": name_key("city")})
-    return conform(named, schema)
+    names = {"file_city": F.regexp_extract(path, city_in_path, 1), "city": name_key(F.expr("coalesce(city, '')"))}
+    return conform(lines.withColumns(names), schema)
+
+
+def has_published_weather(spark: SparkSession, folder: str) -> bool:
+    return folders.count_matches(spark, f"{folder}/city_slug=*") > 0
 
 
 def read_cities(spark: SparkSession, source: Source) -> DataFrame:
     return _read(spark, source, "city list", SCHEMAS["cities"], ("city_id", "city_name"))
 
 
-def read_weekly(spark: SparkSession, source: Source) -> DataFrame:
+def read_pins(spark: SparkSession, source: Source) -> DataFrame:
+    """The stations that are chosen by hand, by city name."""
+    return _read(spark, source, "list of pinned stations", _PINS_SCHEMA, ("station_id", "city_name"))
+
+
+def read_weekly(spark: SparkSession, source: Source, also_required: Sequence[str] = ()) -> DataFrame:
     """Weekly actuals and predictions, as the training and scoring jobs write them."""
-    return _read(spark, source, "weekly table", _WEEKLY_SCHEMA, ("location_id", "true_weekly", "pred_weekly"))
+    required = ("location_id", "true_weekly", "pred_weekly", *also_required)
+    return _read(spark, source, "weekly table", _WEEKLY_SCHEMA, required)
 
 
 def read_station_sources(spark: SparkSession, data_dir: str, cities: Source | None = None) -> StationSources:

@@ -102,6 +102,7 @@ def test_nearest_stations_equal_brute_force(frame, cell_capacity):
 
     found = nearest_stations(
         frame("n int, center_lat double, center_lon double, reach_km double, pad_degrees double", searches),
+        ["n", "pad_degrees"],
         frame("station_id bigint, lat double, lon double", [(i, *place) for i, place in enumerate(places)]),
         limit=6,
         cell_capacity=cell_capacity,

@@ -76,7 +76,7 @@ def test_unreadable_weather_files_are_skipped_and_reported(spark, tmp_path, capl
     (tmp_path / "weather_.csv").write_text("date,temp_max,city_id\n2024-05-02,M,2\n")
     assert rows_of(read_weather_folder(spark, str(tmp_path)), "city_id", "temp_max", "precip_mm", "city", "file_city") == [
         (1, None, 2.5, "a\nb", "a+b c"),
-        (2, None, None, None, ""),
+        (2, None, None, "", ""),
     ]
     assert "weather_no-date.csv lacks date" in caplog.text
     assert "weather_noise.csv lacks date, city_id" in caplog.text
