@@ -22,6 +22,7 @@ from panelcast.plans.reporting import run_location_report, run_residual_report
 from panelcast.plans.weather import run_coverage_check, run_weather_ingestion
 from panelcast.session import build_session
 from panelcast.sources.database import Database
+from panelcast.streaming import jobs as streams
 
 DEFAULT_COMMAND = "infer"
 
@@ -33,9 +34,24 @@ _PATH_HELP = {
     "weather": "folder of per-city weather files, or a Parquet table",
     "model": "folder of a saved model",
     "weekly": "weekly predictions, as CSV or Parquet",
+    "inbox": "folder in which Parquet files arrive",
+    "sales": "folder in which sales facts arrive",
+    "tips": "folder in which tip facts arrive",
+    "shifts": "the shifts table",
+    "history": "the panel before the stream, as CSV or Parquet",
     "out": "output folder",
 }
 
+# Stored table: the job that feeds it, and the paths that it takes before the table's own folder.
+_STREAMS = {
+    "totals": (streams.stream_daily_totals, ("sales", "tips", "shifts")),
+    "panel": (streams.stream_panel, ("inbox",)),
+    "accuracy": (streams.stream_weekly_accuracy, ("inbox",)),
+    "stations": (streams.stream_station_weather, ("inbox",)),
+    "features": (streams.stream_rolling_features, ("inbox",)),
+    "predictions": (streams.stream_predictions, ("inbox", "history", "weather", "model")),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     arguments = list(sys.argv[1:] if arguments is None else arguments)
@@ -88,9 +104,22 @@ def build_parser() -> argparse.ArgumentParser:
     everything = add_command("all", _run_all, "data")
     _add_period(everything, EXTRACTION_PERIOD)
     _add_training_options(everything)
+
+    _add_streams(commands.add_parser("stream", help=_stream.__doc__))
     return parser
 
 
+def _add_streams(command: argparse.ArgumentParser) -> None:
+    tables = command.add_subparsers(dest="table", required=True)
+    for name, (start, paths) in _STREAMS.items():
+        stream = tables.add_parser(name, help=start.__doc__.splitlines()[0])
+        stream.set_defaults(job=_stream)
+        for path in (*paths, "out"):
+            stream.add_argument(f"--{path}", required=True, help=_PATH_HELP[path])
+        stream.add_argument("--interval", help="such as '10 minutes'; without it, stop after catching up")
+        stream.add_argument("--max-files", type=int, help="the most files to take into one batch")
+
+
 def _add_period(command: argparse.ArgumentParser, default: DateRange) -> None:
     for name, day in (("first", default.first), ("last", default.last)):
         command.add_argument(f"--{name}-day", type=date.fromisoformat, default=day, help="default: %(default)s")
@@ -176,3 +205,10 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
 def _run_all(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run all stages, from the operational tables and station files to the location report."""
     run_all_stages(spark, options.data, options.out, _training_config(options), _period(options))
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep a stored table current as files arrive."""
+    start, paths = _STREAMS[options.table]
+    pace = streams.Pace(options.interval, options.max_files)
+    start(spark, *(getattr(options, path) for path in paths), options.out, pace).query.awaitTermination()

@@ -29,7 +29,8 @@ def clean_panel(raw_panel: DataFrame) -> DataFrame:
 
     A line of a CSV file that names no location or no day, such as a footer, belongs to none of them.
     """
-    typed = parse_amounts(raw_panel.select(*LOCATION_DAY, "row_id", "city_id", *AMOUNTS).dropna(subset=LOCATION_DAY))
+    lines = raw_panel.where("location_id IS NOT NULL AND obs_date IS NOT NULL")
+    typed = parse_amounts(lines.select(*LOCATION_DAY, "row_id", "city_id", *AMOUNTS))
     return keep_first(typed, LOCATION_DAY, "row_id", n_copies=F.expr("count(*)"))
 
 

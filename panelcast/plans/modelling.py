@@ -44,7 +44,11 @@ def run_training(
 
 
 def train_and_evaluate(
-    raw_panel: DataFrame, raw_weather: DataFrame, out_dir: str, config: TrainingConfig, checkpoint_dir: str | None = None
+    raw_panel: DataFrame,
+    raw_weather: DataFrame,
+    out_dir: str,
+    config: TrainingConfig,
+    checkpoint_dir: str | None = None,
 ) -> DataFrame:
     """Train and evaluate the model, and return its prediction for every location and day of the panel.
 

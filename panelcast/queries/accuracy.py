@@ -7,6 +7,7 @@ from panelcast.operators.baselines import add_fallback_baseline
 from panelcast.operators.rolling import add_rolling_features
 from panelcast.plans.reporting import run_location_report, run_residual_report
 from panelcast.queries.shared import daily_weather, imputed_panel, output_folder
+from panelcast.sources.scratch import materialize
 from panelcast.sources.tables import read_table
 
 
@@ -17,7 +18,8 @@ def daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual and predicted tips per location and week."""
-    return accuracy.weekly_rollup(_predictions(spark, data_dir))
+    # Removing repeats scatters a week's days, so they may as well meet per location, as all reports need them.
+    return accuracy.weekly_rollup(_predictions(spark, data_dir).repartition("location_id"))
 
 
 def weekly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +45,7 @@ def relative_error_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comparison_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table behind the charts of actual against predicted tips."""
-    weekly = weekly_rollup(spark, data_dir)
+    weekly = materialize(weekly_rollup(spark, data_dir), "weeks")
     return location_reports.comparison_series(weekly, location_reports.location_performance(weekly))
 
 

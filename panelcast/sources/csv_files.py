@@ -109,7 +109,10 @@ def _describe_files(lines: DataFrame, headers: Mapping[str, Sequence[str]], requ
         .groupBy("file_path", "file_block_start", "line")
         .agg(F.min("serial").alias("serial"), F.bool_or("is_open").alias("is_open"))
         .groupBy("file_path")
-        .agg(F.expr("min_by(line, struct(file_block_start, serial)) AS line"), F.expr("any(is_open) AS has_line_breaks"))
+        .agg(
+            F.expr("min_by(line, struct(file_block_start, serial)) AS line"),
+            F.expr("any(is_open) AS has_line_breaks"),
+        )
     )
 
     def index_of(name: str) -> str:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.numbers import parse_id, parse_number
 from panelcast.functions.text import name_key
+from panelcast.operators.ranking import number_rows
 from panelcast.sources import folders
 from panelcast.sources.csv_files import read_csv_by_header
 from panelcast.sources.tables import (
@@ -115,14 +116,36 @@ def read_weekly(spark: SparkSession, source: Source, also_required: Sequence[str
     return _read(spark, source, "weekly table", _WEEKLY_SCHEMA, required)
 
 
+def read_shifts(spark: SparkSession, source: Source) -> DataFrame:
+    return _read(spark, source, "shifts table", SCHEMAS["shifts"], list(SCHEMAS["shifts"]))
+
+
+def read_report_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Downloaded files named ``<station_id>_<year>.csv`` as a reports table. A newer file has a higher id."""
+    name = r"/(\d+)_(\d{4})\.csv$"
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).where(F.col("path").rlike(name))
+    ids = number_rows(files.select("modificationTime", "path"), ["modificationTime", "path"], "report_id")
+    return files.join(ids, "path").select(
+        "report_id",
+        parse_id(F.regexp_extract("path", name, 1)).alias("station_id"),
+        F.regexp_extract("path", name, 2).cast("int").alias("report_year"),
+        F.expr("make_valid_utf8(string(content)) AS payload"),
+    )
+
+
 def read_station_sources(spark: SparkSession, data_dir: str, cities: Source | None = None) -> StationSources:
-    """The tables from which city weather is built. ``cities`` replaces the folder's own city list."""
+    """The tables from which city weather is built. ``cities`` replaces the folder's own city list.
+
+    In place of the reports table, the folder may hold the downloaded files under ``station_reports``.
+    """
+    downloads = f"{data_dir}/station_reports"
+    has_files = folders.exists(spark, downloads) and not folders.exists(spark, table_path(data_dir, "station_reports"))
     return StationSources(
         read_cities(spark, table_path(data_dir, "cities") if cities is None else cities),
         read_table(spark, data_dir, "gazetteer"),
         read_table(spark, data_dir, "station_listings"),
         read_table(spark, data_dir, "station_catalog"),
-        read_station_reports(spark, data_dir),
+        read_report_files(spark, downloads) if has_files else read_station_reports(spark, data_dir),
     )
 
 

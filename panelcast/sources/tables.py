@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.sources import folders
 
+LOCATION_ATTRIBUTES = ("location_name", "location_nickname", "location_city", "city_id", "province")
 AMOUNTS = ("daily_sales", "daily_tips")
 MEASURES = ("temp_max", "temp_min", "temp_mean", "precip_mm")
 

@@ -54,6 +54,10 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
         write_table(folder, name, draw.sample(rows, len(rows)))
 
 
+def _day(number: int) -> date:
+    return date(2025, 5, 1) + timedelta(days=number)
+
+
 def _locations(draw: random.Random) -> list[tuple]:
     harmless = [
         None,
@@ -66,7 +70,8 @@ def _locations(draw: random.Random) -> list[tuple]:
         "{'allow_event_shifts': true}",
         '{"old": {"allow_event_shifts": true}, "Is_Comparison_Location": 1}',
     ]
-    excluding = [f'{{"is_comparison_location": {value}}}' for value in ('"false"', '"0"', "[0]", '{"a": 1, "a": 2}', "0.1")]
+    set_values = ['"false"', '"0"', "[0]", '{"a": 1, "a": 2}', "0.1"]
+    excluding = [f'{{"is_comparison_location": {value}}}' for value in set_values]
     cities = [" Alpha\t", "alpha", "ÉCLAIR", "beta", "", None, "zeta", "St. Vell's", "gamma"]
     event_links = [20, 20, 3, 5, 20, 999, None, None, 1]
     rows = [
@@ -113,10 +118,11 @@ def _facts(draw: random.Random, n_shifts: int) -> list[tuple]:
 
 
 def _panel(draw: random.Random) -> list[tuple]:
-    junk = [None, "", "Missing Data", "nan", "inf", "1e999", "1,200", "$5", "1d", "0", "-3.5", " .5\t", "+7.", "1E2", "٣"]
+    junk = [None, "", "Missing Data", "nan", "inf", "1e999", "1,200", "$5", "1d", "٣"]
+    unusual = ["0", "-3.5", " .5\t", "+7.", "1E2"]
 
     def amount(level: float) -> str | None:
-        return draw.choice(junk) if draw.random() < 0.25 else f"{level * draw.uniform(0.5, 1.5):.2f}"
+        return draw.choice(junk + unusual) if draw.random() < 0.25 else f"{level * draw.uniform(0.5, 1.5):.2f}"
 
     # Location: its cities, its days counted from 2025-05-01, and its usual sales and tips.
     series = {
@@ -138,7 +144,7 @@ def _panel(draw: random.Random) -> list[tuple]:
             for _ in range(draw.choice([1, 1, 1, 1, 2, 3])):
                 names = [draw.choice(AWKWARD_NAMES) for _ in range(3)]
                 amounts = [None if level is None else amount(level) for level in levels]
-                lines.append((date(2025, 5, 1) + timedelta(days=day), location, *names, draw.choice(cities), "QC", *amounts))
+                lines.append((_day(day), location, *names, draw.choice(cities), "QC", *amounts))
     return [(row_id, *line) for row_id, line in enumerate(draw.sample(lines, len(lines)))]
 
 
@@ -149,7 +155,7 @@ def _weather(draw: random.Random) -> list[tuple]:
         for day in draw.choices(range(-10, 130), k=110):
             measures = [draw.choice([None, NAN, INF, 1.0, 10.0, round(draw.uniform(0, 25), 1)]) for _ in range(4)]
             measures[2] = None if city_id == 1 else measures[2]
-            lines.append((date(2025, 5, 1) + timedelta(days=day), *measures, city_id, draw.choice(spellings)))
+            lines.append((_day(day), *measures, city_id, draw.choice(spellings)))
     return [(row_id, *line) for row_id, line in enumerate(lines)]
 
 
@@ -161,9 +167,10 @@ def _forecast_log(draw: random.Random) -> list[tuple]:
     rows = []
     for location in range(1, 15):
         for day in draw.sample(range(30), 1 if location == 4 else 26):
-            when, split = date(2025, 5, 1) + timedelta(days=day), "val" if day < 14 else "test"
+            split = "val" if day < 14 else "test"
             actual, city_id = actuals.get(location, amount)(), draw.choice([0, 1, 5, None])
-            rows += [(location, city_id, when, actual, amount(), split, datetime(2025, 7, 1, tzinfo=UTC))] * draw.choice([1, 1, 3])
+            row = (location, city_id, _day(day), actual, amount(), split, datetime(2025, 7, 1, tzinfo=UTC))
+            rows += [row] * draw.choice([1, 1, 3])
     return rows
 
 
@@ -221,8 +228,9 @@ def _catalog(draw: random.Random) -> list[tuple]:
         feature(200 + n, [round(draw.uniform(-78, -72), 3), round(draw.uniform(42, 48), 3)], draw.choice(names))
         for n in range(120)
     ]
+    mixed_case_dates = {"DLY_FIRST_DATE": "", "dly_first_date": "2001", "DLY_LAST_DATE": "2025"}
     special = [
-        feature("1.0", [-75.1, 45.1, "high"], "ALPHA AUTO", DLY_FIRST_DATE="", dly_first_date="2001", DLY_LAST_DATE="2025"),
+        feature("1.0", [-75.1, 45.1, "high"], "ALPHA AUTO", **mixed_case_dates),
         feature(3, [-74.0, 46.0], "BETA", DLY_FIRST_DATE="unknown", DLY_LAST_DATE="2026-01-01"),
         feature(5, ["-75", "45"]),
         feature(5, [-75.0, 91.0]),
@@ -248,39 +256,43 @@ def _catalog(draw: random.Random) -> list[tuple]:
     return list(enumerate(pages))
 
 
+_MESSY_REPORT = "\r\n".join(
+    [
+        '\N{BYTE ORDER MARK}Station,"4',
+        "Date of issue unknown",
+        '"Review Date", Obs Time ,"Max Temp, ""old""",Max Temp,Max Temp Flag,'
+        "min temp flag,Min Temp,precip,flag_temp",
+        " \t",
+        ',2024-05-01 06:00,,"5",E,M,1, 2 ,1',
+        ",2024-05-01,,6,,,0,0",
+        ",2024-02-30,,7",
+        ",2024-5-2,,7",
+        ',2023-12-31,,8\r,2024-05-03,," 1e1 ",,,,T',
+        "end of report",
+    ]
+)
+
+_LONG_REPORT = "\n".join(
+    [
+        "DATE,Metric,Value,value",
+        "2024-05-01,max_temp,1,9",
+        "2024-05-01,Max Temp,2",
+        "2024-05-01,Max Temp,4",
+        "2024-05-02,max_temp,5",
+        "2024-05-03,wind,5",
+        "2024-05-04,,5",
+        "never,AVG TEMP,5",
+        "2024-05-05,mean temp,M",
+        "2024-05-06,mean temp,3",
+    ]
+)
+
+
 def _reports(draw: random.Random) -> list[tuple]:
     def wide(year: int, n_days: int, header: str = "Date,Max Temp,Min Temp,Mean Temp,Precip (mm)") -> str:
         days = (date(year, 4, 20) + timedelta(days=n) for n in range(n_days))
         return "\n".join([header, *(f"{day}," + ",".join(str(draw.randint(-9, 30)) for _ in range(4)) for day in days)])
 
-    messy = "\r\n".join(
-        [
-            '\N{BYTE ORDER MARK}Station,"4',
-            "Date of issue unknown",
-            '"Review Date", Obs Time ,"Max Temp, ""old""",Max Temp,Max Temp Flag,min temp flag,Min Temp,precip,flag_temp',
-            " \t",
-            ',2024-05-01 06:00,,"5",E,M,1, 2 ,1',
-            ",2024-05-01,,6,,,0,0",
-            ",2024-02-30,,7",
-            ",2024-5-2,,7",
-            ',2023-12-31,,8\r,2024-05-03,," 1e1 ",,,,T',
-            "end of report",
-        ]
-    )
-    long = "\n".join(
-        [
-            "DATE,Metric,Value,value",
-            "2024-05-01,max_temp,1,9",
-            "2024-05-01,Max Temp,2",
-            "2024-05-01,Max Temp,4",
-            "2024-05-02,max_temp,5",
-            "2024-05-03,wind,5",
-            "2024-05-04,,5",
-            "never,AVG TEMP,5",
-            "2024-05-05,mean temp,M",
-            "2024-05-06,mean temp,3",
-        ]
-    )
     downloads = [
         (1, 2024, wide(2024, 70)),
         (1, 2024, wide(2024, 60)),
@@ -288,8 +300,8 @@ def _reports(draw: random.Random) -> list[tuple]:
         (1, 2023, wide(2024, 5)),
         (2, 2024, wide(2024, 50)),
         (3, 2024, wide(2024, 50) + "\n2026-01-01,1"),
-        (4, 2024, messy),
-        (4, 2025, long),
+        (4, 2024, _MESSY_REPORT),
+        (4, 2025, _LONG_REPORT),
         (5, 2024, wide(2024, 60)),
         (5, 2024, None),
         (5, 2025, ""),

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.operators.dedup import keep_first
-from panelcast.operators.fan_out import join_series
+from panelcast.operators.fan_out import fan_out_join
 from panelcast.operators.nearest import nearest_stations
 from panelcast.operators.quantiles import exact_median
 from panelcast.operators.ranking import number_rows, top_ranked
@@ -65,11 +65,11 @@ def test_top_ranked_breaks_ties_in_the_given_order(frame):
     assert rows_of(top_ranked(rows, [-F.col("x"), F.col("id")], 2)) == [(1, 2, 9.0), (2, 3, 9.0)]
 
 
-def test_join_series_spreads_a_hot_key_and_loses_nothing(frame):
-    subscribers = frame("id int, key int", [(index, 0 if index < 40 else index) for index in range(45)])
+def test_fan_out_join_spreads_a_hot_key_and_loses_nothing(frame):
+    receivers = frame("id int, key int", [(index, 0 if index < 40 else index) for index in range(45)])
     series = frame("key int, day int", [(key, day) for key in (0, 41, 99) for day in range(3)])
-    salted = join_series(subscribers, series, "key", "id", subscribers_per_task=4)
-    assert rows_of(salted, "id", "day") == rows_of(subscribers.join(series, "key"), "id", "day")
+    salted = fan_out_join(receivers, series, "key", "id", receivers_per_salt=4)
+    assert rows_of(salted, "id", "day") == rows_of(receivers.join(series, "key"), "id", "day")
 
 
 def _distance_km(a: tuple[float, float], b: tuple[float, float]) -> float:
@@ -82,15 +82,18 @@ def _distance_km(a: tuple[float, float], b: tuple[float, float]) -> float:
     return 2 * 6371 * math.asin(min(math.dist(unit(*a), unit(*b)) / 2, 1))
 
 
-@pytest.mark.parametrize("cell_capacity", [8, 1000])
-def test_nearest_stations_equal_brute_force(frame, cell_capacity):
+@pytest.mark.parametrize(("cell_capacity", "max_broadcast"), [(8, 0), (1000, 1000)])
+def test_nearest_stations_equal_brute_force(frame, monkeypatch, cell_capacity, max_broadcast):
+    monkeypatch.setattr("panelcast.operators.nearest.MAX_BROADCAST_STATIONS", max_broadcast)
+
     def cloud(lat: float, lon: float, spread: float, size: int) -> list[tuple[float, float]]:
         return [
             (min(_draw.gauss(lat, spread), 89.999), (_draw.gauss(lon, spread) + 180) % 360 - 180) for _ in range(size)
         ]
 
     polar = [(_draw.uniform(88, 90), _draw.uniform(-180, 180)) for _ in range(30)]
-    places = [*cloud(45, -75, 2, 150), *cloud(46, -74, 0.003, 300), *[(45.5, -75.5)] * 30, *cloud(0, 180, 1, 40), *polar]
+    crowds = [*cloud(46, -74, 0.003, 300), *[(45.5, -75.5)] * 30]
+    places = [*cloud(45, -75, 2, 150), *crowds, *cloud(0, 180, 1, 40), *polar]
     centers = [*cloud(45, -75, 1.5, 25), *cloud(46, -74, 0.004, 5), (45.5, -75.49), (0.0, 180.0), (89.5, 0.0), (-60, 0)]
     searches = [(n, *center, *area) for n, center in enumerate(centers) for area in ((200.0, INF), (INF, 0.6))]
 

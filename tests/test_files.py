@@ -1,16 +1,18 @@
 """Reading and writing of CSV files. All file contents, the broken ones too, are made up for the tests."""
 
 import gzip
+import os
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from panelcast.operators.panel import clean_panel
+from panelcast.operators.station_reports import station_days
 from panelcast.queries.shared_sql import finite, per_measure
 from panelcast.sources.csv_files import write_csv
 from panelcast.sources.exports import write_city_weather
-from panelcast.sources.inputs import PANEL_KEYS, read_panel, read_weather, read_weather_folder
+from panelcast.sources.inputs import PANEL_KEYS, read_panel, read_report_files, read_weather, read_weather_folder
 from panelcast.sources.scratch import ScratchFolder
 from panelcast.sources.tables import MEASURES, read_table
 from tests.comparison import assert_matches_sql, assert_same_rows, read_csv_folder, rows_of
@@ -30,7 +32,8 @@ def test_columns_are_found_by_header_and_earlier_files_win(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(
         "\N{BYTE ORDER MARK}Date, Daily Tips ,DAILY SALES,City ID,Location_ID\r\n2024-05-01,1,10,3.0,7\r\n".encode()
     )
-    (tmp_path / "b c.csv").write_text(f"\n{HEADER},extra\n2024-05-01,7,4,20,2,x\n2024-05-02,7,,N/A,3\n2024-05-02,7,,9,9\n")
+    lines = ["", f"{HEADER},extra", "2024-05-01,7,4,20,2,x", "2024-05-02,7,,N/A,3", "2024-05-02,7,,9,9", "3 rows"]
+    (tmp_path / "b c.csv").write_text("\n".join(lines))
     (tmp_path / "c.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n2024-05-03 00:00:00,7,4,40,4\n".encode()))
     assert rows_of(clean_panel(read_panel(spark, str(tmp_path))).drop("row_id")) == [
         (7, date(2024, 5, 1), 3, 10, 1, 2),
@@ -74,7 +77,8 @@ def test_unreadable_weather_files_are_skipped_and_reported(spark, tmp_path, capl
 
     (tmp_path / "weather_a+b c.csv").write_text('City,Precip MM,city_id,DATE\n" A\nb ",2.5,1,2024-05-01\n')
     (tmp_path / "weather_.csv").write_text("date,temp_max,city_id\n2024-05-02,M,2\n")
-    assert rows_of(read_weather_folder(spark, str(tmp_path)), "city_id", "temp_max", "precip_mm", "city", "file_city") == [
+    weather = read_weather_folder(spark, str(tmp_path))
+    assert rows_of(weather, "city_id", "temp_max", "precip_mm", "city", "file_city") == [
         (1, None, 2.5, "a\nb", "a+b c"),
         (2, None, None, "", ""),
     ]
@@ -94,6 +98,16 @@ def test_published_weather_is_in_date_order_replaces_older_output_and_reads_back
     assert_matches_sql(read_weather(spark, str(folder)).drop("row_id", "city"), expected, awkward_dir)
 
 
+def test_report_files_are_numbered_in_the_order_of_their_download(spark, tmp_path):
+    downloads = {"again/7_2024.csv": (20, b"Date,Max Temp (\xb0C)\n2024-01-01,5"), "7_2024.csv": (10, b"busy")}
+    for name, (modified, content) in {**downloads, "notes.csv": (30, b"x")}.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+        os.utime(tmp_path / name, (modified, modified))
+    days = station_days(read_report_files(spark, str(tmp_path)))
+    assert rows_of(days, "report_id", "station_id", "report_year", "temp_max") == [(1, 7, 2024, 5)]
+
+
 def test_scratch_folders_lie_in_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert ScratchFolder(spark, "test").path.startswith(f"{shared.rstrip('/')}/panelcast-test-")

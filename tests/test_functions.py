@@ -30,7 +30,8 @@ def test_parse_number_takes_decimal_numbers_only(check):
 
 def test_parse_id_keeps_all_64_bits(check):
     largest = 2**63 - 1
-    check(parse_id, {" 12.9 ": 12, "-1.5": -1, "1e3": 1000, f"{largest}.0": largest, f"{largest + 1}": None, "7b": None})
+    check(parse_id, {" 12.9 ": 12, "-1.5": -1, "1e3": 1000, "7": 7, "7b": None})
+    check(parse_id, {f"{largest}": largest, f"{largest}.0": largest, f"{largest + 1}": None})
 
 
 def test_finite_nulls_what_is_not_a_number(check):
@@ -56,8 +57,8 @@ def test_flags_follow_the_json_type(check):
 
 
 def test_dates(check):
-    edges = {datetime(2024, 5, 1, tzinfo=UTC): date(2024, 5, 1), datetime(1969, 12, 31, 23, tzinfo=UTC): date(1969, 12, 31)}
-    check(utc_day, edges, "timestamp")
+    edges = [datetime(2024, 5, 1, tzinfo=UTC), datetime(1969, 12, 31, 23, tzinfo=UTC)]
+    check(utc_day, {instant: instant.date() for instant in edges}, "timestamp")
     check(week_start, {date(2024, 1, 7): date(2024, 1, 1), date(2021, 1, 3): date(2020, 12, 28)}, "date")
     check(leading_date, {"2024-02-29 06:00": date(2024, 2, 29), "2025-02-29": None, "2024-2-1": None, "2024": None})
     check(leading_year, {"2024-01-01": 2024, "soon": 0, None: 0})

@@ -13,6 +13,7 @@ from panelcast.operators.imputation import approx_tip_rate_medians, fit_tip_rate
 from panelcast.operators.residuals import pair_weeks, paired_residuals
 from panelcast.operators.rolling import add_rolling_features
 from panelcast.operators.scaling import fit_scaler
+from panelcast.operators.station_catalogs import listed_stations
 from panelcast.operators.station_choice import resolve_stations, shortlist_stations
 from panelcast.operators.station_reports import report_days, station_valid_cells
 from panelcast.operators.weather_gaps import add_filled_weather, add_row_order_weather, add_weather_flags
@@ -33,11 +34,11 @@ def column(rows, name: str) -> list:
 
 
 def test_event_takings_are_deducted(frame):
-    own, of_events = {1: 100, 2: 10, 3: 100}, {1: 30, 2: 30, 4: 30}
+    sales = {1: {1: 100, 2: 10, 3: 100}, 9: {1: 30, 2: 30, 4: 30}}
     totals = frame(
         "location_id bigint, obs_date date, daily_sales decimal(28,4), daily_tips decimal(28,4),"
         " n_sales_facts bigint, n_tip_facts bigint",
-        [(i, day(n), Decimal(amount), None, 1, 0) for i, days in ((1, own), (9, of_events)) for n, amount in days.items()],
+        [(i, day(n), Decimal(amount), None, 1, 0) for i, days in sales.items() for n, amount in days.items()],
     )
     netted = net_event_amounts(totals, frame("location_id bigint, event_location_id bigint", [(1, 9)]))
     assert column(netted, "daily_sales") == [70, -20, 100, None]
@@ -117,7 +118,8 @@ not a date,7,,1,,0,0
 2024-01-02,M,,-3,,,12
 """
     reports = frame(schema_of("station_reports"), [(1, 1, 2024, text)])
-    assert rows_of(report_days(reports), "obs_date", *MEASURES) == [(day(1), 5, -1, None, 2), (day(2), None, -3, None, 12)]
+    days = rows_of(report_days(reports), "obs_date", *MEASURES)
+    assert days == [(day(1), 5, -1, None, 2), (day(2), None, -3, None, 12)]
     assert rows_of(station_valid_cells(reports)) == [(1, 14, False)]
 
 
@@ -134,7 +136,7 @@ def test_the_best_scored_station_with_enough_data_wins(frame):
         "station_id bigint, station_name string, lat double, lon double, has_coverage boolean",
         [(i, name, 45 + north, lon, True) for i, (name, north, _, lon) in enumerate(stations)],
     )
-    listed = frame("city_id bigint, radius_km int, station_id bigint, station_name string, dist_km double, score int", [])
+    listed = listed_stations(frame(schema_of("station_listings"), []))
     reports = frame(
         schema_of("station_reports"),
         [(i, i, 2024, "Date,Temp" + "\n2024-01-01,1" * readings) for i, (_, _, readings, _) in enumerate(stations)],
