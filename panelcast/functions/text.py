@@ -1,5 +1,8 @@
 """Cleaning of names and splitting of CSV lines."""
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 from unicodedata import category
 
 from pyspark.sql import Column
@@ -42,6 +45,10 @@ def slug(name: ColumnOrName) -> Column:
     return F.regexp_replace(snake_case(name), "[^a-z0-9_]+", "_")
 
 
+def contains_any(text: Column, words: Sequence[str]) -> Column:
+    return reduce(or_, (text.contains(word) for word in words))
+
+
 def has_open_quote(line: Column) -> Column:
     """Whether a CSV line ends inside a quoted field."""
     return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1

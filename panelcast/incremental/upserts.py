@@ -15,6 +15,8 @@ from panelcast.operators.station_reports import STATION_YEAR, WEATHER_PERIOD, la
 from panelcast.sources import folders
 from panelcast.sources.tables import MEASURES
 
+STATION_BUCKETS = 16
+
 
 class UpsertTable(StoredTable):
     """An increment is condensed and added to a log. The partitions it touches are then rebuilt from that log.
@@ -38,6 +40,7 @@ class UpsertTable(StoredTable):
         return self._read_part("rows", f"{self.schema}, part int").drop("part")
 
     def _write(self, rows: DataFrame, position: int) -> None:
+        self._keep_partitioning(position)
         condensed, entry = self._condense(rows), f"{self.folder}/log/increment={position}"
         self._write_partitions(condensed, entry, "static")
         names = folders.child_names(self.spark, entry)
@@ -47,6 +50,14 @@ class UpsertTable(StoredTable):
             rebuilt = self._combine(log.where(F.col("part").isin(touched)).drop("part"))
             self._write_partitions(rebuilt, f"{self.folder}/rows", "dynamic")
 
+    def _keep_partitioning(self, position: int) -> None:
+        """Refuse another partitioning than the first increment's, under which a key would be stored twice."""
+        path = f"{self.folder}/partitioning.txt"
+        if position == 0:
+            folders.write_bytes(self.spark, path, self.partition.encode())
+        elif (stored := folders.read_bytes(self.spark, path).decode()) != self.partition:
+            raise ValueError(f"{self.folder} is partitioned by {stored}, not by {self.partition}.")
+
     def _write_partitions(self, rows: DataFrame, path: str, overwrite_mode: str) -> None:
         # Rebalancing gathers small partitions into few files and splits large ones among tasks.
         placed = rows.withColumn("part", F.expr(self.partition)).hint("rebalance", "part")
@@ -129,8 +140,8 @@ class WeeklyAccuracyTable(UpsertTable):
 class StationWeatherTable(UpsertTable):
     """Station days, from increments of reports. The latest download supplies a whole station-year.
 
-    A report without days leaves one row without a date. That row keeps older reports out, and keeps its
-    partition from becoming empty, in which case Spark would not overwrite it.
+    Every report also leaves one row without a date. For a report without days, that row keeps older ones
+    out, and keeps its partition from becoming empty, in which case Spark would not overwrite it.
     """
 
     schema = (
@@ -139,12 +150,12 @@ class StationWeatherTable(UpsertTable):
     )
 
     def __init__(
-        self, spark: SparkSession, folder: str, period: DateRange = WEATHER_PERIOD, n_partitions: int = 16
+        self, spark: SparkSession, folder: str, period: DateRange = WEATHER_PERIOD, n_buckets: int = STATION_BUCKETS
     ) -> None:
-        """``n_partitions`` has to stay the same for the life of the table."""
+        """The more buckets the stations are hashed into, the less of the table a few reports rewrite."""
         super().__init__(spark, folder)
         self._period = period
-        self.partition = f"int(pmod(xxhash64(station_id), {n_partitions}))"
+        self.partition = f"int(pmod(xxhash64(station_id), {n_buckets}))"
 
     def read(self) -> DataFrame:
         return super().read().where("obs_date IS NOT NULL")
@@ -155,7 +166,6 @@ class StationWeatherTable(UpsertTable):
         return self._combine(log.where(F.col("increment") <= position)).where("obs_date IS NOT NULL")
 
     def _condense(self, rows: DataFrame) -> DataFrame:
-        # Every report gets the row without a date, which saves finding out which reports need it.
         downloads = latest_downloads(rows, self._period)
         return station_days(rows, self._period).unionByName(downloads, allowMissingColumns=True)
 

@@ -14,7 +14,7 @@ from panelcast.functions import computed_once
 from panelcast.functions.dates import DateRange, leading_date
 from panelcast.functions.errors import NEGLIGIBLE
 from panelcast.functions.numbers import parse_number
-from panelcast.functions.text import NOT_SPACE, has_open_quote, split_csv_line
+from panelcast.functions.text import NOT_SPACE, contains_any, has_open_quote, split_csv_line
 from panelcast.sources.tables import MEASURES
 
 WEATHER_PERIOD = DateRange(date(2024, 1, 1), date(2025, 12, 31))
@@ -32,8 +32,8 @@ _MEASURE_OF_NAME = """CASE
     WHEN name LIKE '%temp%' AND (name LIKE '%mean%' OR name LIKE '%avg%') THEN 'temp_mean'
     WHEN name LIKE '%precip%' AND (name LIKE '%mm%' OR name = 'precip') THEN 'precip_mm'
 END"""
-# Whether the column with the lower-cased header ``name`` holds weather readings of any kind.
-_IS_READING = "name RLIKE 'temp|precip|rain|snow' AND name NOT LIKE 'flag%'"
+# Words in the header of a column that holds weather readings of any kind.
+_READING_WORDS = ("temp", "precip", "rain", "snow")
 _IS_HEADER = "contains(line, ',') AND (contains(line, 'Date') OR contains(line, 'DATE'))"
 _LAYOUT_TESTS = {"wide": "NOT is_long", "long": "is_long", "any": "true"}
 
@@ -121,11 +121,15 @@ def station_valid_cells(
     reports: DataFrame, period: DateRange = WEATHER_PERIOD, min_cells: int = MIN_VALID_CELLS
 ) -> DataFrame:
     """Per station, the numeric weather cells in its current reports, and whether they are enough."""
-    names = "transform(header, title -> lower(title))"
-    columns = f"array_compact(transform({names}, (name, index) -> if({_IS_READING}, index, NULL)))"
+
+    def index_if_reading(title: Column, index: Column) -> Column:
+        name = F.lower(title)
+        return F.when(contains_any(name, _READING_WORDS) & ~name.startswith("flag"), index)
+
+    columns = F.array_compact(F.transform("header", index_if_reading))
     readings = (
         _split_reports(current_reports(reports, period))
-        .selectExpr("station_id", "records", f"{columns} AS reading_columns")
+        .select("station_id", "records", columns.alias("reading_columns"))
         .selectExpr("station_id", "reading_columns", "explode(records) AS record")
         .selectExpr("station_id", "record", "explode(reading_columns) AS index")
         .groupBy("station_id")

@@ -11,7 +11,8 @@ from panelcast.model import experiments
 from panelcast.model.config import TrainingConfig
 from panelcast.model.forecast import forecast_ahead
 from panelcast.model.residual_model import ResidualModel
-from panelcast.model.training import Fit, fit_model
+from panelcast.model.shards import Shards, pack_shards
+from panelcast.model.training import Fit, fit_model, fit_shards
 from panelcast.operators.features import FEATURES, OPEN_DAY_FEATURES, assemble_features, assemble_open_day_features
 from panelcast.operators.panel import LOCATION_DAY
 from panelcast.operators.splits import split_at_random, split_by_time
@@ -78,11 +79,12 @@ def train_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation losses of an unbroken run beside those of one that is stopped halfway and continued."""
     rows, config, checkpoint_dir = feature_table(spark, data_dir), TrainingConfig(epochs=6), output_folder(spark)
 
-    def stop_and_continue() -> Fit:
-        fit_model(rows, replace(config, epochs=config.epochs // 2), checkpoint_dir)
-        return fit_model(rows, config, checkpoint_dir)
+    def stop_and_continue(shards: Shards) -> Fit:
+        fit_shards(shards, replace(config, epochs=config.epochs // 2), checkpoint_dir)
+        return fit_shards(shards, config, checkpoint_dir)
 
-    unbroken, resumed = run_together(spark, lambda: fit_model(rows, config), stop_and_continue)
+    with pack_shards(rows, config) as shards:
+        unbroken, resumed = run_together(spark, lambda: fit_shards(shards, config), lambda: stop_and_continue(shards))
     return (
         resumed.history_table()
         .join(unbroken.history_table().selectExpr("epoch", "val_loss AS val_loss_unbroken"), "epoch")

@@ -70,6 +70,8 @@ def test_fan_out_join_spreads_a_hot_key_and_loses_nothing(frame):
     series = frame("key int, day int", [(key, day) for key in (0, 41, 99) for day in range(3)])
     salted = fan_out_join(receivers, series, "key", "id", receivers_per_salt=4)
     assert rows_of(salted, "id", "day") == rows_of(receivers.join(series, "key"), "id", "day")
+    tasks = salted.withColumn("task", F.spark_partition_id()).toPandas().groupby("key").task.nunique()
+    assert tasks[0] > 2 and tasks[41] == 1
 
 
 def _distance_km(a: tuple[float, float], b: tuple[float, float]) -> float:

@@ -73,8 +73,11 @@ def test_an_increment_counts_once_and_leaves_other_months_alone(spark, awkward_d
 def test_a_failed_download_withdraws_its_year_for_good(spark, frame, tmp_path):
     table, text = StationWeatherTable(spark, str(tmp_path)), "Date,Max Temp\n2024-01-01,5"
     for report_id, payload, n_days in ((2, text, 1), (3, None, 0), (1, text, 0), (4, text, 1), (4, text, 1)):
-        table.apply(f"step-{table.n_applied()}", frame(schema_of("station_reports"), [(report_id, 7, 2024, payload)]))
+        download = frame(schema_of("station_reports"), [(report_id, 7, 2024, payload)])
+        table.apply(f"step-{table.n_applied()}", download)
         assert table.read().count() == n_days
+    with pytest.raises(ValueError, match="is partitioned by"):
+        StationWeatherTable(spark, str(tmp_path), n_buckets=3).apply("resized", download)
 
 
 def test_days_that_are_already_past_are_set_aside(spark, awkward_dir, tmp_path, stop_before_recording):
