@@ -31,19 +31,15 @@ def city_day_means(city_days: DataFrame) -> DataFrame:
     return city_days.withColumn("day_mean", mean).withColumn("earlier_mean", F.lag("day_mean").over(by_date))
 
 
-def overall_day_means(city_days: DataFrame) -> DataFrame:
-    """Per day, the mean tips of all locations, and those of the latest earlier day with rows."""
-    days = city_days.groupBy("obs_date").agg(
-        F.expr("try_divide(sum(tips_sum), sum(n_tips)) AS day_mean"),
-        F.expr("min(first_location_id) AS first_location_id"),
-    )
+def overall_day_means(city_days: DataFrame, *aggregates: Column) -> DataFrame:
+    """Per day: the mean tips of all locations, those of the latest earlier day, and any further ``aggregates``."""
+    mean = F.expr("try_divide(sum(tips_sum), sum(n_tips)) AS day_mean")
+    days = city_days.groupBy("obs_date").agg(mean, *aggregates)
     # A single list with one entry per calendar day.
-    calendar = days.selectExpr("sort_array(collect_list(struct(obs_date, day_mean))) AS days")
-    earlier = calendar.selectExpr(
-        "inline(transform(days, (day, i) -> struct(day.obs_date, get(days, i - 1).day_mean)))"
-        " AS (obs_date, earlier_mean)"
+    calendar = days.selectExpr("sort_array(collect_list(struct(*))) AS days")
+    return calendar.selectExpr("days", "posexplode(days) AS (index, day)").selectExpr(
+        "day.*", "get(days, index - 1).day_mean AS earlier_mean"
     )
-    return earlier.join(days, "obs_date", "left")
 
 
 def fallback_mean() -> Column:
@@ -75,8 +71,9 @@ def add_fallback_baseline(
         .withColumn("city_ma_7", seen_mean)
         .drop("_city_id", "_obs_date", *helpers)
     )
+    first_of_day = [F.min("first_location_id").alias("first_location_id")] if lag_by_row else []
     # One row per calendar day, however many locations there are.
-    by_day = F.broadcast(overall_day_means(city_days))
+    by_day = F.broadcast(overall_day_means(city_days, *first_of_day))
     return (
         with_city.join(by_day, "obs_date", "left")
         .withColumn("global_mean", seen_mean)

@@ -9,7 +9,7 @@ from panelcast.functions.errors import NEGLIGIBLE
 from panelcast.operators.baselines import add_fallback_baseline, city_day_totals
 from panelcast.operators.calendar import add_calendar_features
 from panelcast.operators.panel import join_weather
-from panelcast.operators.rolling import add_open_day_rolling, add_open_week, add_rolling_features
+from panelcast.operators.rolling import add_open_day_rolling, add_open_flag, add_open_week, add_rolling_features
 from panelcast.operators.weather_gaps import add_weather_flags, fill_city_days
 
 # The model's inputs, in the order in which it takes them.
@@ -24,12 +24,13 @@ MOSTLY_ZERO_PCT = 90.0
 
 def assemble_features(imputed: DataFrame, weather: DataFrame) -> DataFrame:
     """The imputed panel with ``FEATURES``, ``offset_tips`` and ``residual_tips`` added."""
-    return _add_surroundings(add_rolling_features(imputed), weather)
+    return _add_context(add_rolling_features(imputed), city_day_context(imputed, weather))
 
 
 def assemble_open_day_features(panel: DataFrame, weather: DataFrame) -> DataFrame:
     """A panel that is not imputed, with ``OPEN_DAY_FEATURES`` that leave closed days out of all means."""
-    return _add_surroundings(add_open_week(add_open_day_rolling(panel)), weather)
+    flagged = add_open_flag(panel)
+    return _add_context(add_open_week(add_open_day_rolling(flagged)), city_day_context(flagged, weather))
 
 
 def city_day_context(panel: DataFrame, weather: DataFrame) -> DataFrame:
@@ -47,9 +48,8 @@ def finish_features(rows: DataFrame) -> DataFrame:
     )
 
 
-def _add_surroundings(rolled: DataFrame, weather: DataFrame) -> DataFrame:
-    city_days = fill_city_days(city_day_context(rolled, weather))
-    features = finish_features(add_fallback_baseline(rolled, city_days))
+def _add_context(rolled: DataFrame, city_days: DataFrame) -> DataFrame:
+    features = finish_features(add_fallback_baseline(rolled, fill_city_days(city_days)))
     return features.withColumn("residual_tips", F.expr("daily_tips - offset_tips"))
 
 

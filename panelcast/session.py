@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Split the partitions of a hot join key even where that costs one more exchange.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Panel rows are narrow and costly for their size, so a small shuffle should still use every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The jobs repeat the same steps many times, and the default cache is too small to keep them compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # With one session per application there is nothing to isolate, and class lookups stay local.
