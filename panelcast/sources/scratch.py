@@ -1,8 +1,8 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import re
-import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +10,7 @@ from panelcast.sources import folders
 
 
 class ScratchFolder:
-    """A new, uniquely named folder that goes away when the application ends, or on ``discard``."""
+    """A new, uniquely named folder that goes away on ``discard``, after its ``with`` block, or with the application."""
 
     def __init__(self, spark: SparkSession, label: str) -> None:
         self.path = f"{_shared_root(spark)}/panelcast-{label}-{uuid.uuid4().hex}"
@@ -18,6 +18,16 @@ class ScratchFolder:
         self._file_system.mkdirs(self._made)
         self._file_system.deleteOnExit(self._made)
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.discard()
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once, for as long as this folder lives."""
+        return store(rows, f"{self.path}/{uuid.uuid4().hex}")
+
     def discard(self) -> None:
         self._file_system.cancelDeleteOnExit(self._made)
         self._file_system.delete(self._made, True)
@@ -39,9 +49,11 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 def _shared_root(spark: SparkSession) -> str:
+    """The checkpoint folder or, where none is set, Hadoop's working folder on the default file system."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
-        return f"file://{tempfile.gettempdir()}"
-    raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    if not root:
+        file_system, path = folders.locate(spark, spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir"))
+        root = file_system.makeQualified(path).toString()
+        if root.startswith("file:") and not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    return root.rstrip("/")
