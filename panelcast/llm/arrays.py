@@ -3,7 +3,7 @@
 Lists of unequal length are held as one flat array with ``bounds``: list ``i`` is ``flat[bounds[i]:bounds[i + 1]]``.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -79,3 +79,34 @@ def is_repeated(hashes: np.ndarray) -> np.ndarray:
     repeated = np.empty(len(hashes), bool)
     repeated[order] = again
     return repeated
+
+
+def sort_order(keys: np.ndarray) -> np.ndarray:
+    """The stable order of non-negative integers. Sorting values is far quicker, so positions ride along if they fit."""
+    position_bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + position_bits > 64:
+        return np.argsort(keys, kind="stable")
+    tagged = keys.astype(np.uint64)
+    tagged <<= position_bits
+    tagged |= np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    tagged &= (1 << position_bits) - 1
+    return tagged.view(np.int64)
+
+
+def distinct_prefixes(columns: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For the first 1, 2, ... of some non-negative columns: where each distinct row first is, and each row's rank."""
+    ranks = np.int64(0)
+    for column in columns:
+        keys = ranks * (column.max(initial=0) + 1) + column
+        order = sort_order(keys)
+        starts = run_starts(keys[order])
+        ranks = np.empty(len(keys), np.int64)
+        ranks[order] = np.cumsum(starts) - 1
+        yield order[starts], ranks
+
+
+def distinct_rows(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows of non-negative columns, ascending, and each row's rank among them."""
+    *_, (firsts, ranks) = distinct_prefixes(columns)
+    return columns.take(firsts, axis=1), ranks
