@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.curriculum import cycle_schedules, plan_curriculum
 from panelcast.llm.html_text import extract_main_text
+from panelcast.llm.jaccard import group_near_duplicates
+from panelcast.llm.katz import fit_katz_model, score_documents
 from panelcast.llm.language import fit_language_filters, identify_languages
 from panelcast.llm.packing import pack_by_retrieval
 from panelcast.llm.quality import clean_documents
 from panelcast.llm.toxicity import fit_toxicity_model, score_toxicity
 from panelcast.llm.words import text_of, word_count
-from panelcast.sources.scratch import materialize
+from panelcast.sources.scratch import ScratchFolder, materialize
 from panelcast.sources.tables import table_path
 
 END_ID = 1
@@ -35,6 +37,16 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_by_retrieval(read_corpus_table(spark, data_dir), tokenizer_file(), END_ID, with_ids=False)
 
 
+def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a trigram model, learned without a held-out seventh."""
+    docs, held_out = read_corpus_table(spark, data_dir), _held_out(7)
+    with ScratchFolder(spark, "katz") as folder:
+        model = fit_katz_model(docs.where(~held_out), folder.path)
+        scores = score_documents(docs, model)
+    train_tokens = F.lit(model.estimates.train_tokens).cast("long").alias("train_tokens")
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes of each document, and when; sorted by first use, unused documents last."""
     sizes = read_corpus_table(spark, data_dir).select("doc_id", "source", word_count(text_of("text")).alias("size"))
@@ -49,6 +61,11 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_main_text(read_corpus_table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under links of 75% Jaccard similarity in five-word shingles."""
+    return group_near_duplicates(read_corpus_table(spark, data_dir)).select("doc_id", "n_shingles", "component_id")
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, learned without the labels of a held-out quarter."""
     docs, held_out = read_corpus_table(spark, data_dir), _held_out(4)
