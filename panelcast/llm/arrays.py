@@ -24,11 +24,11 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 def hash_rows(columns: Iterable[np.ndarray]) -> np.ndarray:
-    """A 64-bit hash of each row of equally long integer columns."""
+    """A 64-bit hash of each row of equally long 64-bit columns."""
     hashes = np.uint64(0)
     for column in columns:
-        hashes = scramble(hashes ^ column.astype(np.uint64, copy=False))
-    return hashes
+        hashes = hashes * _GOLDEN + column.view(np.uint64)
+    return scramble(hashes)
 
 
 def hash_windows(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -98,11 +98,11 @@ def distinct_prefixes(columns: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarra
     """For the first 1, 2, ... of some non-negative columns: where each distinct row first is, and each row's rank."""
     ranks = np.int64(0)
     for column in columns:
-        keys = ranks * (column.max(initial=0) + 1) + column
+        keys = ranks * np.int64(column.max(initial=0) + 1) + column
         order = sort_order(keys)
         starts = run_starts(keys[order])
-        ranks = np.empty(len(keys), np.int64)
-        ranks[order] = np.cumsum(starts) - 1
+        ranks = np.empty(len(keys), np.int32)
+        ranks[order] = np.cumsum(starts, dtype=np.int32) - 1
         yield order[starts], ranks
 
 

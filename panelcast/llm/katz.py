@@ -10,6 +10,7 @@ frequent word nor a frequent context overloads a task.
 
 import json
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -101,26 +102,36 @@ def load_katz_model(spark: SparkSession, path: str) -> KatzModel:
     return KatzModel(Estimates(**summary["estimates"]), Sharding(**summary["sharding"]), *tables)
 
 
-def score_documents(docs: DataFrame, model: KatzModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def score_documents(docs: DataFrame, model: KatzModel, waves: int = 2, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens``, ``n_known`` and ``score``, the log10 probability of its whole ``text``.
 
+    Each block of text asks the shards about its distinct n-grams, and then runs the recursion for every token. The
+    blocks take turns in ``waves``, which divides the disk space that questions and answers need.
+
     ``base_score`` is the same by add-one unigrams, for comparison. A null or empty text is the end token alone. Every
     row gets a result, also if it is repeated or has no id. Other columns are ignored.
     """
     spark, (estimates, sharding, vocabulary, ngrams) = docs.sparkSession, model
+    layouts = {_label(n): (n, 2) for n in range(1, estimates.order + 1)}
 
     def ask_ngrams(block: Inbox) -> Iterator[pa.RecordBatch]:
         for distinct, _ in _distinct_ngrams(block.records("tokens", 1)[0], estimates.order):
             yield ask(_label(len(distinct)), distinct, sharding.n_shards, block.address)
 
-    with freeing_shuffles(spark), ScratchFolder(spark, "answers") as scratch:
-        with ScratchFolder(spark, "blocks") as early:
-            blocks = scratch.keep(encode_blocks(early.keep(read_blocks(docs, block_bytes)), vocabulary, sharding))
+    def score_block(block: Inbox) -> Iterator[pa.RecordBatch]:
+        yield _score_block(block, estimates, sharding.n_shards)
+
+    def score_wave(blocks: DataFrame) -> DataFrame:
         questions = for_each(blocks.where("label = 'tokens'"), ask_ngrams)
-        layouts = {_label(n): (n, 2) for n in range(1, estimates.order + 1)}
-        answers = scratch.keep(look_up(questions, ngrams, layouts, sharding.lanes_for(blocks)))
-        scores = gather(blocks.union(answers), lambda block: [_score_block(block, estimates, sharding.n_shards)], _SCORES)
-        return materialize(scores, "scores")
+        with ScratchFolder(spark, "answers") as scratch:
+            answers = scratch.keep(look_up(questions, ngrams, layouts, sharding.lanes_for(blocks)))
+            return materialize(gather(blocks.union(answers), score_block, _SCORES), "scores")
+
+    with freeing_shuffles(spark), ScratchFolder(spark, "encoded") as late:
+        with ScratchFolder(spark, "blocks") as early:
+            encoded = late.keep(encode_blocks(early.keep(read_blocks(docs, block_bytes)), vocabulary, sharding))
+        turn = F.pmod(F.xxhash64("address"), F.lit(waves))
+        return reduce(DataFrame.union, [score_wave(encoded.where(turn == wave)) for wave in range(waves)])
 
 
 def good_turing_discounts(spectrum: list[int]) -> list[float]:

@@ -52,8 +52,8 @@ class Inbox:
 
     def answers(self, label: str, n_fields: int, keys: np.ndarray, n_shards: int) -> np.ndarray:
         """What ``look_up`` found for the ``keys`` that this address has asked about."""
-        places = np.empty(keys.shape[1], np.int64)
-        places[sort_order(shard_of(keys, n_shards))] = np.arange(len(places))
+        places = np.empty(keys.shape[1], np.int32)
+        places[sort_order(shard_of(keys, n_shards))] = np.arange(len(places), dtype=np.int32)
         return self.records(f"{label}!", n_fields).take(places, axis=1)
 
     def answer(self, label: str, values: np.ndarray) -> pa.RecordBatch:
