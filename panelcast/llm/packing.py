@@ -81,13 +81,14 @@ def _deal_shards(rows: DataFrame, shard_bytes: int) -> DataFrame:
     if n_phases > MAX_PHASES:
         raise ValueError(f"The phase takes {n_phases} values; at most {MAX_PHASES} are allowed.")
     n_shards = math.ceil((all_bytes or 1) / shard_bytes)
-    phases = sizes.groupBy("phase").agg(F.sum("bytes").alias("bytes"))
-    phases = phases.withColumn("before", F.sum("bytes").over(Window.orderBy("phase")) - F.col("bytes"))
 
     has_repeats = not sizes.groupBy("row").count().where("count > 1").isEmpty()
     rows = _number_copies(rows) if has_repeats else rows.withColumn("copy", F.lit(0).cast("long"))
-    rows = rows.withColumn("draw", F.xxhash64("doc_id", "copy", "text")).join(F.broadcast(phases), "phase")
-    spot = F.col("before") + F.pmod("draw", "bytes")
+    rows, spot = rows.withColumn("draw", F.xxhash64("doc_id", "copy", "text")), F.pmod("draw", F.lit(all_bytes or 1))
+    if n_phases > 1:
+        phases = sizes.groupBy("phase").agg(F.sum("bytes").alias("bytes"))
+        phases = phases.withColumn("before", F.sum("bytes").over(Window.orderBy("phase")) - F.col("bytes"))
+        rows, spot = rows.join(F.broadcast(phases), "phase"), F.col("before") + F.pmod("draw", "bytes")
     shard = F.floor(spot / math.ceil((all_bytes or 1) / n_shards)).cast("int")
     return rows.select(shard.alias("shard"), "draw", "doc_id", "copy", "text").repartitionById(n_shards, "shard")
 
