@@ -4,7 +4,7 @@ import logging
 import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.text import NOT_SPACE, has_open_quote, snake_case, split_csv_line
@@ -18,13 +18,12 @@ DIALECT = {"escape": '"', "encoding": "UTF-8"}
 _FILE_POSITION_BITS = 40
 # The part of ``monotonically_increasing_id`` that counts the rows of a partition.
 _ROW_IN_PARTITION = (1 << 33) - 1
-_MAX_REPORTED_FILES = 100
 _MAX_BROADCAST_FILES = 100_000
 
 
-def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a folder of headed CSV files, in place of an earlier one. Nulls become empty cells."""
-    writer = rows.write.mode("overwrite").partitionBy(*partition_by).options(**DIALECT)
+def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
+    """Write a folder of headed CSV files, by default in place of an earlier one. Nulls become empty cells."""
+    writer = rows.write.mode(mode).partitionBy(*partition_by).options(**DIALECT)
     writer.csv(path, header=True, emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
@@ -45,54 +44,59 @@ def read_csv_by_header(
     Spark binds the columns of all files by position. So a first pass makes a table of where each file
     keeps each column, and the records are joined to it.
     """
-    files = _describe_files(spark.read.text(path, pathGlobFilter=file_pattern), headers, required)
-    n_readable, n_unreadable, width, has_line_breaks = files.selectExpr(
+    files = _describe_files(_read_headers(spark, path, file_pattern, headers, required), headers, required)
+    # The lists of paths are no longer than the listing that Spark has made of the folder.
+    n_readable, width, unreadable, multi_line = files.selectExpr(
         "count_if(size(lacks) = 0)",
-        "count_if(size(lacks) > 0)",
         "max(width) FILTER (WHERE size(lacks) = 0)",
-        "any(has_line_breaks) FILTER (WHERE size(lacks) = 0)",
+        "collect_list(struct(file_path, lacks)) FILTER (WHERE size(lacks) > 0)",
+        "collect_list(file_path) FILTER (WHERE size(lacks) = 0 AND has_line_breaks)",
     ).first()
-    skipped = _report_unreadable(files, n_unreadable, skip_unreadable) if n_unreadable else []
+    for file_path, lacks in sorted(unreadable):
+        if not skip_unreadable:
+            raise ValueError(f"Required columns are missing: {file_path} lacks {', '.join(lacks)}.")
+        log.warning("Skipping an unreadable file: %s lacks %s.", file_path, ", ".join(lacks))
     if not n_readable:
         raise FileNotFoundError(f"There is no readable CSV file at {path}.")
 
-    # Files can be split among tasks unless a quoted cell somewhere holds a line break.
-    cells = [f"cell_{index}" for index in range(width)]
-    records = (
-        spark.read.schema(", ".join(f"{cell} string" for cell in cells))
-        .options(**DIALECT)
-        .csv(path, multiLine=has_line_breaks, pathGlobFilter=file_pattern)
-        .where(~F.col("_metadata.file_path").isin(skipped))
-        .selectExpr(
-            "_metadata.file_path",
-            f"_metadata.file_block_start + (monotonically_increasing_id() & {_ROW_IN_PARTITION}) AS position",
-            f"array({', '.join(cells)}) AS cells",
+    def read_records(which_files: Column, has_line_breaks: bool) -> DataFrame:
+        cells = [f"cell_{index}" for index in range(width)]
+        return (
+            spark.read.schema(", ".join(f"{cell} string" for cell in cells))
+            .options(**DIALECT)
+            .csv(path, header=True, multiLine=has_line_breaks, pathGlobFilter=file_pattern, recursiveFileLookup=True)
+            .where(which_files)
+            .selectExpr(
+                "_metadata.file_path",
+                f"_metadata.file_block_start + (monotonically_increasing_id() & {_ROW_IN_PARTITION}) AS position",
+                f"array({', '.join(cells)}) AS cells",
+            )
         )
-    )
+
+    # A file can be split among tasks unless one of its quoted cells holds a line break.
+    file = F.col("_metadata.file_path")
+    records = read_records(~file.isin([*multi_line, *(row.file_path for row in unreadable)]), False)
+    if multi_line:
+        records = records.union(read_records(file.isin(multi_line), True))
     readable = files.where("size(lacks) = 0").hint("broadcast" if n_readable <= _MAX_BROADCAST_FILES else "merge")
-    return (
-        records.join(readable, "file_path")
-        .where(f"contains(get(cells, {required[0]}_at), header_cell) IS NOT TRUE")
-        .selectExpr(
-            *(f"get(cells, {name}_at) AS {name}" for name in headers),
-            "file_path",
-            f"shiftleft(file_no, {_FILE_POSITION_BITS}) + position AS line_order",
-        )
+    return records.join(readable, "file_path").selectExpr(
+        *(f"get(cells, {name}_at) AS {name}" for name in headers),
+        "file_path",
+        f"shiftleft(file_no, {_FILE_POSITION_BITS}) + position AS line_order",
     )
 
 
-def _report_unreadable(files: DataFrame, n_unreadable: int, skip: bool) -> list[str]:
-    """The paths of the first unreadable files, which need not even be opened. The join drops any others."""
-    examples = files.where("size(lacks) > 0").select("file_path", "lacks").head(_MAX_REPORTED_FILES)
-    problem = "; ".join(f"{path} lacks {', '.join(lacks)}" for path, lacks in examples)
-    if not skip:
-        raise ValueError(f"Required columns are missing: {problem}.")
-    log.warning("Skipping %d unreadable file(s): %s.", n_unreadable, problem)
-    return [path for path, _ in examples]
+def other_headers(spark: SparkSession, path: str, known: Mapping[str, Sequence[str]]) -> list[str]:
+    """The tidied headers that the CSV files at ``path`` have besides the ``known`` ones, in alphabetical order."""
+    names = _read_headers(spark, path, "*", known, list(known)).select(F.explode("names")).distinct()
+    return sorted({name for (name,) in names.collect() if name}.difference(*known.values()))
 
 
-def _describe_files(lines: DataFrame, headers: Mapping[str, Sequence[str]], required: Sequence[str]) -> DataFrame:
-    """One numbered row per file, with the index of each column and the required ones that it ``lacks``."""
+def _read_headers(
+    spark: SparkSession, path: str, file_pattern: str, headers: Mapping[str, Sequence[str]], required: Sequence[str]
+) -> DataFrame:
+    """Each file's tidied header ``names``, and whether it ``has_line_breaks`` within cells."""
+    lines = spark.read.text(path, pathGlobFilter=file_pattern, recursiveFileLookup=True)
     hints = "|".join(re.escape(header).replace("_", "[ _]") for name in required for header in headers[name])
     # Only lines that could be a header keep their text, so a file's lines collapse into a few groups.
     # They name a required column, and do not start with a date or an id.
@@ -114,16 +118,16 @@ def _describe_files(lines: DataFrame, headers: Mapping[str, Sequence[str]], requ
             F.expr("any(is_open) AS has_line_breaks"),
         )
     )
+    return first_lines.withColumn("names", F.transform(split_csv_line(F.col("line")), snake_case))
+
 
-    def index_of(name: str) -> str:
-        spellings = ", ".join(f"'{header}'" for header in headers[name])
-        return f"int(array_position(transform(names, title -> title IN ({spellings})), true) - 1) AS {name}_at"
+def _describe_files(files: DataFrame, headers: Mapping[str, Sequence[str]], required: Sequence[str]) -> DataFrame:
+    """One numbered row per file, with the index of each column and the required ones that it ``lacks``."""
+
+    def index_of(name: str) -> Column:
+        is_header = F.transform("names", lambda title: title.isin(*headers[name]))
+        return (F.array_position(is_header, True) - 1).cast("int").alias(f"{name}_at")
 
     absent = ", ".join(f"if({name}_at < 0, '{headers[name][0]}', NULL)" for name in required)
-    described = (
-        first_lines.withColumn("header", split_csv_line(F.col("line")))
-        .withColumn("names", F.transform("header", snake_case))
-        .selectExpr("file_path", "has_line_breaks", "header", "size(header) AS width", *map(index_of, headers))
-        .selectExpr("*", f"array_compact(array({absent})) AS lacks", f"get(header, {required[0]}_at) AS header_cell")
-    )
-    return number_rows(described.drop("header"), ["file_path"], "file_no")
+    described = files.select("file_path", "has_line_breaks", F.size("names").alias("width"), *map(index_of, headers))
+    return number_rows(described.selectExpr("*", f"array_compact(array({absent})) AS lacks"), ["file_path"], "file_no")

@@ -58,3 +58,16 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
 def mark(spark: SparkSession, path: str) -> None:
     """Create an empty file. It cannot be half written, so it can stand for finished work."""
     write_bytes(spark, path, b"")
+
+
+def first_data_file(spark: SparkSession, path: str) -> str | None:
+    """The name of one file at or below ``path`` that Spark's readers would not skip as hidden."""
+    file_system, hadoop_path = locate(spark, path)
+    children = file_system.listStatusIterator(hadoop_path)
+    while children.hasNext():
+        child = children.next()
+        name = child.getPath().getName()
+        if not name.startswith(("_", ".")):
+            if found := name if child.isFile() else first_data_file(spark, child.getPath().toString()):
+                return found
+    return None

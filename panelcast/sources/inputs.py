@@ -8,11 +8,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.functions.numbers import parse_id, parse_number
+from panelcast.functions.numbers import finite, parse_id, parse_number
 from panelcast.functions.text import name_key
 from panelcast.operators.ranking import number_rows
 from panelcast.sources import folders
-from panelcast.sources.csv_files import read_csv_by_header
+from panelcast.sources.csv_files import other_headers, read_csv_by_header
+from panelcast.sources.slug_paths import SLUG_FOLDER, slug_in_path
 from panelcast.sources.tables import (
     AMOUNTS,
     SCHEMAS,
@@ -47,7 +48,7 @@ def conform(rows: DataFrame, schema: Mapping[str, str], required: Sequence[str]
 
     An absent ``row_id`` is the order in which the rows are read.
     """
-    found = {name.strip().lower().replace(" ", "_"): (name, kind) for name, kind in reversed(rows.dtypes)}
+    found = {_tidied(name): (name, kind) for name, kind in reversed(rows.dtypes)}
     sources = {name: next((found[h] for h in _headers_of(name) if h in found), None) for name in schema}
     if missing := [name for name in required if sources[name] is None]:
         raise ValueError(f"Required columns are missing: {', '.join(missing)}. Found {rows.columns}.")
@@ -86,19 +87,18 @@ def read_weather_folder(spark: SparkSession, folder: str) -> DataFrame:
     writes. Files may lack measures; those without a date or city id are logged and skipped.
     """
     folders.require(spark, folder, "weather folder")
-    if has_published_weather(spark, folder):
-        file_pattern, city_in_path = "*.csv", "/city_slug=([a-z0-9_-]*)/[^/]*$"
-    else:
-        file_pattern, city_in_path = "weather_*.csv", r"/weather_([^/]*)\.csv$"
+    file_pattern = "*.csv" if has_published_weather(spark, folder) else "weather_*.csv"
     schema = {**SCHEMAS["city_weather"], "file_city": "string"}
     lines = _read_csv(spark, folder, SCHEMAS["city_weather"], _WEATHER_KEYS, file_pattern, skip_unreadable=True)
-    path = F.expr("url_decode(replace(file_path, '+', '%2B'))")
-    names = {"file_city": F.regexp_extract(path, city_in_path, 1), "city": name_key(F.expr("coalesce(city, '')"))}
+    names = {"file_city": slug_in_path(F.col("file_path")), "city": name_key(F.expr("coalesce(city, '')"))}
     return conform(lines.withColumns(names), schema)
 
 
 def has_published_weather(spark: SparkSession, folder: str) -> bool:
-    return folders.count_matches(spark, f"{folder}/city_slug=*") > 0
+    if not folders.count_matches(spark, f"{folder}/{SLUG_FOLDER}=*"):
+        return False
+    # Named files lie in such folders too if their slug is very long, but only Spark writes parts.
+    return bool(folders.count_matches(spark, f"{folder}/{{_SUCCESS,{SLUG_FOLDER}=*/part-*}}"))
 
 
 def read_cities(spark: SparkSession, source: Source) -> DataFrame:
@@ -116,6 +116,24 @@ def read_weekly(spark: SparkSession, source: Source, also_required: Sequence[str
     return _read(spark, source, "weekly table", _WEEKLY_SCHEMA, required)
 
 
+def read_weekly_measures(spark: SparkSession, path: str) -> DataFrame:
+    """A table by location and week, with every further column as a number under its tidied header."""
+    folders.require(spark, path, "weekly table")
+    keys = {name: _WEEKLY_SCHEMA[name] for name in ("location_id", "week_start")}
+    known = {name: _headers_of(name) for name in keys}
+    # Headers may hold any character, so the measures go by their number until they are parsed.
+    if _is_parquet(spark, path):
+        rows = spark.read.parquet(path)
+        rows = rows.toDF(*map(_tidied, rows.columns))
+        titles = {f"measure_{n}": name for n, name in enumerate(sorted(set(rows.columns).difference(*known.values())))}
+        rows = rows.withColumnsRenamed({title: name for name, title in titles.items()})
+    else:
+        titles = {f"measure_{n}": name for n, name in enumerate(other_headers(spark, path, known))}
+        rows = read_csv_by_header(spark, path, known | {name: (title,) for name, title in titles.items()}, list(keys))
+    weeks = conform(rows, keys | dict.fromkeys(titles, "double"), list(keys))
+    return weeks.select(*keys, *(finite(name).alias(title) for name, title in titles.items()))
+
+
 def read_shifts(spark: SparkSession, source: Source) -> DataFrame:
     return _read(spark, source, "shifts table", SCHEMAS["shifts"], list(SCHEMAS["shifts"]))
 
@@ -175,7 +193,11 @@ def _read_csv(
 
 
 def _is_parquet(spark: SparkSession, path: str) -> bool:
-    return path.rstrip("/").endswith(".parquet") or folders.count_matches(spark, f"{path}/*.parquet") > 0
+    return path.rstrip("/").endswith(".parquet") or (folders.first_data_file(spark, path) or "").endswith(".parquet")
+
+
+def _tidied(header: str) -> str:
+    return header.strip().lower().replace(" ", "_")
 
 
 def _headers_of(column: str) -> tuple[str, ...]:

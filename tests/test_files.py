@@ -11,10 +11,10 @@ from panelcast.operators.panel import clean_panel
 from panelcast.operators.station_reports import station_days
 from panelcast.queries.shared_sql import finite, per_measure
 from panelcast.sources.csv_files import write_csv
-from panelcast.sources.exports import write_city_weather
+from panelcast.sources.exports import city_weather_manifest, write_city_weather
 from panelcast.sources.inputs import PANEL_KEYS, read_panel, read_report_files, read_weather, read_weather_folder
 from panelcast.sources.scratch import ScratchFolder
-from panelcast.sources.tables import MEASURES, read_table
+from panelcast.sources.tables import MEASURES, read_table, schema_of
 from tests.comparison import assert_matches_sql, assert_same_rows, read_csv_folder, rows_of
 
 HEADER = "date,location_id,city_id,daily_sales,daily_tips"
@@ -44,14 +44,27 @@ def test_columns_are_found_by_header_and_earlier_files_win(spark, tmp_path):
 
 def test_one_large_file_is_split_among_tasks_and_keeps_its_order(spark, tmp_path):
     (tmp_path / "panel.csv").write_text("\n".join([HEADER, *(f"2024-05-01,{n},1,1,1" for n in range(3000))]))
+    (tmp_path / "with_break.csv").write_text(f'{HEADER},location_name\n2024-05-01,3000,1,1,1,"two\nlines"')
     spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")
     try:
-        lines = read_panel(spark, str(tmp_path / "panel.csv")).withColumn("task", F.spark_partition_id()).toPandas()
+        lines = read_panel(spark, str(tmp_path)).withColumn("task", F.spark_partition_id()).toPandas()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert lines.task.nunique() > 4
     assert lines.row_id.is_unique
-    assert list(lines.sort_values("row_id").location_id) == list(range(3000))
+    assert list(lines.sort_values("row_id").location_id) == list(range(3001))
+    assert list(lines.location_name.dropna()) == ["two\nlines"]
+
+
+def test_no_record_is_taken_for_a_header(spark, tmp_path):
+    (tmp_path / "panel.csv").write_text("\n".join([HEADER, "no date,1,1,1,1", "date,2,1,1,1"]))
+    assert rows_of(read_panel(spark, str(tmp_path / "panel.csv")), "location_id") == [(1,), (2,)]
+
+
+def test_a_partitioned_parquet_folder_is_recognised(spark, awkward_dir, tmp_path):
+    lines = read_table(spark, awkward_dir, "daily_panel")
+    lines.withColumn("month", F.month("obs_date")).write.partitionBy("month").parquet(str(tmp_path / "panel"))
+    assert_same_rows(read_panel(spark, str(tmp_path / "panel")), lines)
 
 
 def test_a_panel_must_exist_and_have_its_columns(spark, tmp_path):
@@ -98,6 +111,15 @@ def test_published_weather_is_in_date_order_replaces_older_output_and_reads_back
     assert_matches_sql(read_weather(spark, str(folder)).drop("row_id", "city"), expected, awkward_dir)
 
 
+def test_slugs_of_any_length_come_back_whole(spark, frame, tmp_path):
+    slugs = [("abcdefg" * 150)[:length] for length in (0, 231, 245, 246, 1000)]
+    rows = [(n, date(2024, 5, 1), *[1.0] * 4, n, slug) for n, slug in enumerate(slugs)]
+    write_city_weather(frame(schema_of("city_weather"), rows), str(tmp_path / "weather"), "row_id")
+    assert rows_of(city_weather_manifest(spark, str(tmp_path / "weather")), "city_slug") == [(slug,) for slug in slugs]
+    assert rows_of(read_weather_folder(spark, str(tmp_path / "weather")), "city_id", "file_city") == list(enumerate(slugs))
+    assert {path.name for path in tmp_path.glob("weather/c*")} == {f"city_slug={slug}" for slug in slugs[:3]}
+
+
 def test_report_files_are_numbered_in_the_order_of_their_download(spark, tmp_path):
     downloads = {"again/7_2024.csv": (20, b"Date,Max Temp (\xb0C)\n2024-01-01,5"), "7_2024.csv": (10, b"busy")}
     for name, (modified, content) in {**downloads, "notes.csv": (30, b"x")}.items():
