@@ -11,62 +11,61 @@ from panelcast.operators.accuracy import logged_predictions, weekly_rollup
 from panelcast.operators.dedup import keep_first
 from panelcast.operators.extraction import EXTRACTION_PERIOD, MONEY, daily_totals, total_columns
 from panelcast.operators.panel import LOCATION_DAY, clean_panel
+from panelcast.operators.residuals import LOCATION_WEEK
 from panelcast.operators.station_reports import STATION_YEAR, WEATHER_PERIOD, latest_downloads, station_days
-from panelcast.sources import folders
+from panelcast.sources.inputs import Source, read_shifts
+from panelcast.sources.scratch import ScratchFolder
 from panelcast.sources.tables import MEASURES
 
-STATION_BUCKETS = 16
+STATION_BUCKETS = 1024
 
 
 class UpsertTable(StoredTable):
-    """An increment is condensed and added to a log. The partitions it touches are then rebuilt from that log.
+    """An increment is condensed and merged with the stored partitions that it touches; the others are left alone.
 
-    The table is thus never read while it is overwritten, and other partitions are left alone.
+    Each partition has two slots. The merged rows go to the one that is not in use, and the increment's record names the
+    current slot of every partition. Readers thus see the table before or after an increment, never in between, and
+    what ``read`` has returned stays valid through the next increment.
     """
 
     schema: str
-    # SQL for the partition of a row, valid for both the log and the table.
+    # SQL for the partition of a row, valid for both condensed and stored ones.
     partition: str
 
     @abstractmethod
-    def _condense(self, rows: DataFrame) -> DataFrame:
-        """What has to be remembered of an increment."""
+    def _condense(self, rows: DataFrame, position: int) -> DataFrame:
+        """What has to be remembered of increment number ``position``."""
 
     @abstractmethod
-    def _combine(self, log: DataFrame) -> DataFrame:
-        """The table's rows from condensed ones, which carry the number of their ``increment``."""
+    def _merge(self, stored: DataFrame, condensed: DataFrame) -> DataFrame:
+        """The rows that replace the ``stored`` ones."""
 
     def read(self) -> DataFrame:
-        return self._read_part("rows", f"{self.schema}, part int").drop("part")
-
-    def _write(self, rows: DataFrame, position: int) -> None:
-        self._keep_partitioning(position)
-        condensed, entry = self._condense(rows), f"{self.folder}/log/increment={position}"
-        self._write_partitions(condensed, entry, "static")
-        names = folders.child_names(self.spark, entry)
-        touched = [int(name.removeprefix("part=")) for name in names if name.startswith("part=")]
-        if touched:
-            log = self._read_part("log", f"{condensed.schema.toDDL()}, increment int, part int")
-            rebuilt = self._combine(log.where(F.col("part").isin(touched)).drop("part"))
-            self._write_partitions(rebuilt, f"{self.folder}/rows", "dynamic")
-
-    def _keep_partitioning(self, position: int) -> None:
-        """Refuse another partitioning than the first increment's, under which a key would be stored twice."""
-        path = f"{self.folder}/partitioning.txt"
-        if position == 0:
-            folders.write_bytes(self.spark, path, self.partition.encode())
-        elif (stored := folders.read_bytes(self.spark, path).decode()) != self.partition:
-            raise ValueError(f"{self.folder} is partitioned by {stored}, not by {self.partition}.")
-
-    def _write_partitions(self, rows: DataFrame, path: str, overwrite_mode: str) -> None:
-        # Rebalancing gathers small partitions into few files and splits large ones among tasks.
-        placed = rows.withColumn("part", F.expr(self.partition)).hint("rebalance", "part")
-        writer = placed.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy("part").parquet(path)
-
-
-def _month_of(day: str) -> str:
-    return f"year({day}) * 100 + month({day})"
+        position = self.n_applied()
+        return self._read_slots(self._record(position - 1)["slots"] if position else {})
+
+    def _write(self, rows: DataFrame, position: int) -> dict:
+        record = self._record(position - 1) if position else {"partition": self.partition, "slots": {}}
+        if record["partition"] != self.partition:
+            raise ValueError(f"{self.folder} is partitioned by {record['partition']}, not by {self.partition}.")
+        slots, part = record["slots"], F.expr(self.partition).cast("string")
+        with ScratchFolder(self.spark, "increment") as scratch:
+            condensed = scratch.keep(self._condense(rows, position))
+            touched = [name for (name,) in condensed.select(part).distinct().collect()]
+            stored = self._read_slots({name: slots[name] for name in touched if name in slots})
+            new_slots = {name: 1 - slots.get(name, 1) for name in touched}
+            slot = part.isin([name for name in touched if new_slots[name]]).cast("int")
+            # Rebalancing gathers small partitions into few files and splits large ones among tasks.
+            placed = self._merge(stored, condensed).withColumns({"part": part, "slot": slot}).hint("rebalance", "part")
+            writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy("part", "slot").parquet(f"{self.folder}/rows")
+        return {"partition": self.partition, "slots": slots | new_slots}
+
+    def _read_slots(self, slots: dict[str, int]) -> DataFrame:
+        if not slots:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        paths = (f"{self.folder}/rows/part={name}/slot={slot}" for name, slot in slots.items())
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
 
 class DailyTotalsTable(UpsertTable):
@@ -76,11 +75,10 @@ class DailyTotalsTable(UpsertTable):
         f"location_id bigint, obs_date date, daily_sales {MONEY}, daily_tips {MONEY},"
         " n_sales_facts bigint, n_tip_facts bigint, first_increment int, last_increment int"
     )
-    partition = _month_of("obs_date")
+    partition = "trunc(obs_date, 'week')"
 
-    def __init__(
-        self, spark: SparkSession, folder: str, shifts: DataFrame, period: DateRange = EXTRACTION_PERIOD
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, shifts: Source, period: DateRange = EXTRACTION_PERIOD) -> None:
+        """If ``shifts`` is a path, it is read anew for every increment."""
         super().__init__(spark, folder)
         self._shifts, self._period = shifts, period
 
@@ -96,13 +94,13 @@ class DailyTotalsTable(UpsertTable):
         END"""
         return self.read().withColumn("row_change", F.expr(change)).drop("first_increment", "last_increment")
 
-    def _condense(self, rows: DataFrame) -> DataFrame:
-        return daily_totals(rows, self._shifts, self._period)
+    def _condense(self, rows: DataFrame, position: int) -> DataFrame:
+        totals = daily_totals(rows, read_shifts(self.spark, self._shifts), self._period)
+        return totals.withColumns({"first_increment": F.lit(position), "last_increment": F.lit(position)})
 
-    def _combine(self, log: DataFrame) -> DataFrame:
-        return log.groupBy(*LOCATION_DAY).agg(
-            *total_columns(), F.expr("min(increment) AS first_increment"), F.expr("max(increment) AS last_increment")
-        )
+    def _merge(self, stored: DataFrame, condensed: DataFrame) -> DataFrame:
+        increments = F.min("first_increment").alias("first_increment"), F.max("last_increment").alias("last_increment")
+        return stored.unionByName(condensed).groupBy(*LOCATION_DAY).agg(*total_columns(), *increments)
 
 
 class CleanPanelTable(UpsertTable):
@@ -112,29 +110,35 @@ class CleanPanelTable(UpsertTable):
         "location_id bigint, obs_date date, row_id bigint, city_id bigint,"
         " daily_sales double, daily_tips double, n_copies bigint"
     )
-    partition = _month_of("obs_date")
+    partition = "trunc(obs_date, 'week')"
 
-    def _condense(self, rows: DataFrame) -> DataFrame:
+    def _condense(self, rows: DataFrame, position: int) -> DataFrame:
         return clean_panel(rows)
 
-    def _combine(self, log: DataFrame) -> DataFrame:
-        return keep_first(log.drop("increment"), LOCATION_DAY, "row_id", n_copies=F.sum("n_copies"))
+    def _merge(self, stored: DataFrame, condensed: DataFrame) -> DataFrame:
+        return keep_first(stored.unionByName(condensed), LOCATION_DAY, "row_id", n_copies=F.sum("n_copies"))
 
 
 class WeeklyAccuracyTable(UpsertTable):
-    """The weekly rollup, from increments of the prediction log. The log of days catches any redelivery."""
+    """The weekly rollup, from increments of the prediction log. Each week remembers its days, to catch redelivery."""
 
     schema = (
         "location_id bigint, week_start date, true_weekly double, pred_weekly double, n_days bigint,"
-        " true_avg_per_day double, pred_avg_per_day double, is_partial_week boolean"
+        " true_avg_per_day double, pred_avg_per_day double, is_partial_week boolean,"
+        " days array<struct<obs_date: date, daily_tips: double, pred_tips: double>>"
     )
-    partition = _month_of("week_start")
+    partition = "week_start"
 
-    def _condense(self, rows: DataFrame) -> DataFrame:
+    def read(self) -> DataFrame:
+        return super().read().drop("days")
+
+    def _condense(self, rows: DataFrame, position: int) -> DataFrame:
         return logged_predictions(rows).withColumn("week_start", week_start("obs_date"))
 
-    def _combine(self, log: DataFrame) -> DataFrame:
-        return weekly_rollup(logged_predictions(log))
+    def _merge(self, stored: DataFrame, condensed: DataFrame) -> DataFrame:
+        days = stored.selectExpr(*LOCATION_WEEK, "inline(days)").unionByName(condensed).distinct()
+        lists = days.groupBy(*LOCATION_WEEK).agg(F.expr("collect_list(struct(obs_date, daily_tips, pred_tips)) AS days"))
+        return weekly_rollup(days).join(lists, LOCATION_WEEK)
 
 
 class StationWeatherTable(UpsertTable):
@@ -160,15 +164,11 @@ class StationWeatherTable(UpsertTable):
     def read(self) -> DataFrame:
         return super().read().where("obs_date IS NOT NULL")
 
-    def read_as_of(self, position: int) -> DataFrame:
-        """The rows as they were after that increment."""
-        log = self._read_part("log", f"{self.schema}, increment int, part int").drop("part")
-        return self._combine(log.where(F.col("increment") <= position)).where("obs_date IS NOT NULL")
-
-    def _condense(self, rows: DataFrame) -> DataFrame:
+    def _condense(self, rows: DataFrame, position: int) -> DataFrame:
         downloads = latest_downloads(rows, self._period)
         return station_days(rows, self._period).unionByName(downloads, allowMissingColumns=True)
 
-    def _combine(self, log: DataFrame) -> DataFrame:
-        latest_first = Window.partitionBy(*STATION_YEAR).orderBy(F.desc("report_id"), "increment")
-        return log.withColumn("age", F.rank().over(latest_first)).where("age = 1").drop("age", "increment")
+    def _merge(self, stored: DataFrame, condensed: DataFrame) -> DataFrame:
+        both = stored.withColumn("is_new", F.lit(False)).unionByName(condensed.withColumn("is_new", F.lit(True)))
+        latest_first = Window.partitionBy(*STATION_YEAR).orderBy(F.desc("report_id"), "is_new")
+        return both.withColumn("age", F.rank().over(latest_first)).where("age = 1").drop("age", "is_new")

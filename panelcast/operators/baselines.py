@@ -24,6 +24,12 @@ def city_day_totals(panel: DataFrame) -> DataFrame:
     )
 
 
+def merge_city_days(parts: DataFrame, *aggregates: Column) -> DataFrame:
+    """The ``city_day_totals`` of several parts of a panel as those of the whole, with any further ``aggregates``."""
+    totals = ((F.min if name == "first_location_id" else F.sum)(name).alias(name) for name in _TOTALS)
+    return parts.groupBy(*CITY_DAY).agg(*totals, *aggregates)
+
+
 def city_day_means(city_days: DataFrame) -> DataFrame:
     """Add each city's mean tips of the day, and those of the latest earlier day on which it has rows."""
     mean = F.expr("if(city_id IS NULL, NULL, try_divide(open_tips_sum, n_open_tips))")

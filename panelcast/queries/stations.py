@@ -43,8 +43,9 @@ def weather_refresh_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     first = reports.groupBy(*station_reports.STATION_YEAR).agg(F.min("report_id").alias("report_id"))
     table = StationWeatherTable(spark, output_folder(spark))
     table.apply("first-downloads", reports.join(first, "report_id", "left_semi"))
+    before = table.read()
     table.apply("later-downloads", reports.join(first, "report_id", "left_anti"))
-    return station_reports.station_day_changes(table.read_as_of(0), table.read())
+    return station_reports.station_day_changes(before, table.read())
 
 
 def parse_station_geojson(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Stored tables and the streams that feed them, with stops at the worst moment."""
 
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
+from decimal import Decimal
 from functools import partial
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from panelcast.incremental.appends import RollingFeatureTable
-from panelcast.incremental.upserts import CleanPanelTable, StationWeatherTable
+from panelcast.incremental.upserts import CleanPanelTable, DailyTotalsTable, StationWeatherTable
 from panelcast.model.config import TrainingConfig
 from panelcast.model.training import fit_model
 from panelcast.operators.panel import LOCATION_DAY
@@ -20,6 +21,8 @@ from panelcast.streaming import jobs
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
 JUNE = date(2025, 6, 1)
+# Ends in the middle of a date, with only some of its locations.
+UP_TO_MIDWAY = "(obs_date < '2025-06-03' OR obs_date = '2025-06-03' AND location_id % 2 = 0)"
 
 
 @pytest.fixture
@@ -56,20 +59,70 @@ def replay(spark, awkward_dir, tmp_path, stop_before_recording):
     return run
 
 
-def test_an_increment_counts_once_and_leaves_other_months_alone(spark, awkward_dir, tmp_path):
+def test_an_increment_counts_once_and_leaves_other_weeks_alone(spark, awkward_dir, tmp_path):
     lines, table = read_table(spark, awkward_dir, "daily_panel"), CleanPanelTable(spark, str(tmp_path))
     assert table.apply("nothing", lines.where("false")) and table.read().count() == 0
     late = F.expr("month(obs_date) = 6 AND row_id < 300")
     table.apply("first", lines.where(~late))
-    files_of_may = set((tmp_path / "rows" / "part=202505").iterdir())
+    files_of_august = set(tmp_path.glob("rows/part=2025-08-*/*/*"))
     assert [table.apply("late", lines.where(late)) for _ in range(2)] == [True, False]
     assert table.applied() == ["nothing", "first", "late"]
-    assert set((tmp_path / "rows" / "part=202505").iterdir()) == files_of_may
+    assert set(tmp_path.glob("rows/part=2025-08-*/*/*")) == files_of_august != set()
     assert_matches_sql(table.read(), panel_sql.CLEAN_PANEL, awkward_dir)
     with pytest.raises(ValueError, match="name"):
         table.apply("../elsewhere", lines)
 
 
+def panel_lines(frame, row_id: int, days: list[date]):
+    return frame(schema_of("daily_panel"), [(row_id, day, 7, *[None] * 6, str(row_id)) for day in days])
+
+
+def test_the_rows_read_for_an_increment_do_not_grow_with_its_number(spark, frame, tmp_path):
+    rows_read = []
+
+    class Watched(CleanPanelTable):
+        def _merge(self, stored, condensed):
+            rows_read.append(stored.count())
+            return super()._merge(stored, condensed)
+
+    table = Watched(spark, str(tmp_path))
+    for number in range(20):
+        table.apply(f"step-{number}", panel_lines(frame, number, [JUNE, JUNE + timedelta(weeks=number + 1)]))
+    assert rows_read == [0] + [1] * 19
+    assert rows_of(table.read(), "n_copies") == [(1,)] * 20 + [(20,)]
+
+
+def test_a_stopped_increment_is_never_seen_even_if_another_follows(spark, frame, tmp_path, stop_before_recording):
+    table, (first, second, third) = CleanPanelTable(spark, str(tmp_path)), (JUNE + timedelta(weeks=n) for n in range(3))
+    table.apply("old", panel_lines(frame, 9, [first, second]))
+    stop_before_recording()
+    with pytest.raises(InterruptedError):
+        table.apply("stopped", panel_lines(frame, 1, [first, second, third]))
+    assert rows_of(table.read(), "obs_date", "daily_tips") == [(first, 9), (second, 9)]
+    table.apply("other", panel_lines(frame, 5, [first]))
+    assert rows_of(table.read(), "obs_date", "daily_tips") == [(first, 5), (second, 9)]
+    assert table.apply("stopped", panel_lines(frame, 1, [first, second, third]))
+    assert rows_of(table.read(), "obs_date", "daily_tips", "n_copies") == [(first, 1, 3), (second, 1, 2), (third, 1, 1)]
+
+
+def test_shifts_that_arrive_while_totals_are_kept_are_seen(spark, frame, tmp_path):
+    table = DailyTotalsTable(spark, str(tmp_path / "table"), str(tmp_path / "shifts"))
+    for shift in (1, 2):
+        row = shift, 7, datetime(2025, 6, shift, 12, tzinfo=UTC), False, "", False
+        frame(schema_of("shifts"), [row]).write.mode("append").parquet(str(tmp_path / "shifts"))
+        facts = frame("shift_id bigint, fact_kind string, amount decimal(18,4)", [(shift, "tips", Decimal(shift))])
+        table.apply(f"step-{shift}", facts)
+    assert rows_of(table.totals(), "daily_tips") == [(1,), (2,)]
+
+
+def test_streams_that_append_days_refuse_a_cap_on_files(spark, tmp_path):
+    folder, capped = str(tmp_path), jobs.Pace(max_files=1)
+    with pytest.raises(ValueError, match="max_files"):
+        jobs.stream_rolling_features(spark, folder, folder, capped)
+    with pytest.raises(ValueError, match="max_files"):
+        jobs.stream_predictions(spark, *[folder] * 5, capped)
+
+
 def test_a_failed_download_withdraws_its_year_for_good(spark, frame, tmp_path):
     table, text = StationWeatherTable(spark, str(tmp_path)), "Date,Max Temp\n2024-01-01,5"
     for report_id, payload, n_days in ((2, text, 1), (3, None, 0), (1, text, 0), (4, text, 1), (4, text, 1)):
@@ -80,7 +133,7 @@ def test_a_failed_download_withdraws_its_year_for_good(spark, frame, tmp_path):
         StationWeatherTable(spark, str(tmp_path), n_buckets=3).apply("resized", download)
 
 
-def test_days_that_are_already_past_are_set_aside(spark, awkward_dir, tmp_path, stop_before_recording):
+def test_days_that_are_already_past_are_set_aside(spark, awkward_dir, tmp_path, stop_before_recording, caplog):
     lines, table = read_table(spark, awkward_dir, "daily_panel"), RollingFeatureTable(spark, str(tmp_path))
     table.apply("history", lines.where(F.col("obs_date") < JUNE))
     history, overlapping = rows_of(table.read()), lines.where("obs_date >= DATE '2025-05-31'")
@@ -93,6 +146,7 @@ def test_days_that_are_already_past_are_set_aside(spark, awkward_dir, tmp_path,
     expected = f"SELECT * EXCLUDE (is_appended) FROM ({features_sql.APPENDED_FEATURES})"
     assert_matches_sql(table.read().drop("increment"), expected, awkward_dir)
     assert set(rows_of(table.late_rows(), "obs_date")) == {(date(2025, 5, 31),)}
+    assert f"has {table.late_rows().count()} late row(s)" in caplog.text
 
 
 def test_streamed_totals(spark, awkward_dir, replay):
@@ -117,8 +171,8 @@ def test_streamed_station_weather(awkward_dir, replay):
 
 
 def test_streamed_rolling_features(awkward_dir, replay):
-    months = ["month(obs_date) = 5", "month(obs_date) IN (6, 7)", "month(obs_date) = 8"]
-    table = replay(jobs.stream_rolling_features, ["daily_panel"], months)
+    deliveries = [UP_TO_MIDWAY, f"NOT {UP_TO_MIDWAY} AND month(obs_date) < 8", "month(obs_date) = 8"]
+    table = replay(jobs.stream_rolling_features, ["daily_panel"], deliveries)
     tips = f"SELECT location_id, obs_date, coalesce(daily_tips, 0) AS daily_tips FROM ({panel_sql.CLEAN_PANEL})"
     assert_matches_sql(table.read().drop("increment"), features_sql.rolled_from(tips), awkward_dir)
 
@@ -134,7 +188,7 @@ def test_streamed_predictions_equal_scoring_the_whole_series(spark, awkward_dir,
         start(spark, str(tmp_path), table_dir=str(tmp_path / "table"))
     model = fit_model(feature_table(spark, awkward_dir, before=JUNE), TrainingConfig(epochs=1)).model
     model.save(str(tmp_path / "model"))
-    deliveries = ["obs_date BETWEEN '2025-06-01' AND '2025-06-12'", "obs_date > '2025-06-12'"]
+    deliveries = [f"obs_date >= '2025-06-01' AND {UP_TO_MIDWAY}", f"NOT {UP_TO_MIDWAY}"]
     table = replay(start, ["daily_panel"], deliveries)
 
     imputed = panel_sql.imputed_from(panel_sql.CLEAN_PANEL, rate_rows=f"obs_date < DATE '{JUNE}'")
