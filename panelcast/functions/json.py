@@ -1,28 +1,43 @@
 """Reading of JSON documents that may be cut off, or hold values of any type."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from panelcast.functions import ColumnOrName
+from panelcast.functions import ColumnOrName, as_column
 from panelcast.functions.numbers import parse_number
 
 # The JSON values that leave a flag unset, as Spark prints them.
 _UNSET_VALUES = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 
 
-def parse_object(text: ColumnOrName, schema: str) -> Column:
+def parse_object(text: ColumnOrName, schema: str, allow_nan: bool = True) -> Column:
     """``text`` as a struct or map of type ``schema``; null unless it is exactly one JSON object.
 
     ``from_json`` ignores whatever follows the first value. Read as the first element of a two-element
-    list, the text has to be well formed up to its end.
+    list, the text has to be well formed up to its end. ``allow_nan`` lets it hold NaN and Infinity as numbers.
     """
     as_list = F.concat(F.lit("["), text, F.lit(",null]"))
-    parsed = F.from_json(as_list, f"array<{schema}>", {"allowSingleQuotes": "false"})
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": str(allow_nan).lower()}
+    parsed = F.from_json(as_list, f"array<{schema}>", options)
     return F.get(F.flatten(F.filter(F.array(parsed), lambda elements: F.size(elements) == 2)), 0)
 
 
+def are_objects(text: ColumnOrName, values_of: Callable[[Column], Column]) -> Column:
+    """For each value that ``values_of`` cuts out of ``text`` as a string, false if it cannot be an object with a key.
+
+    Cut out that way, a JSON string that holds JSON looks just like an object. Its quotes were escaped, though, and are
+    gone once all escapes are blanked. The result is null where the text has no escapes, and so no such string.
+    """
+    blanked = values_of(F.regexp_replace(text, r"\\.", "_"))
+    return F.when(as_column(text).contains("\\"), F.transform(blanked, lambda value: value.contains('"')))
+
+
+def parse_entry(text: ColumnOrName, schema: str) -> Column:
+    return F.from_json(text, schema, {"allowSingleQuotes": "false"})
+
+
 def variant_number(value: Column) -> Column:
     """The number in a variant; null for every other type, text that looks like a number included."""
     return parse_number(F.to_json(value))
@@ -33,7 +48,7 @@ def sets_any_flag(text: ColumnOrName, keys: Sequence[str]) -> Column:
     found = F.lit(False)
     for key in keys:
         # Only a variant tells "false" from false, but it cannot hold an object that repeats a key.
-        typed = F.to_json(parse_object(text, f"struct<`{key}`: variant>")[key])
-        printed = F.coalesce(typed, parse_object(text, f"struct<`{key}`: string>")[key], F.lit("null"))
-        found |= ~printed.isin(*_UNSET_VALUES)
+        typed = F.to_json(parse_object(text, f"struct<`{key}`: variant>", allow_nan=False)[key])
+        untyped = parse_object(text, f"struct<`{key}`: string>", allow_nan=False)[key]
+        found |= ~F.coalesce(typed, untyped, F.lit("null")).isin(*_UNSET_VALUES)
     return found
