@@ -3,13 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.operators.lookups import CityLookup
 from panelcast.operators.ranking import number_rows
 
-# Kind of id: the panel's column, and the names for its code and for the flag of an unseen id.
-_KINDS = {
-    "location": ("location_id", "loc_code", "is_new_location"),
-    "city": ("city_id", "city_code", "is_new_city"),
-}
 ID_KEY = ["id_kind", "id_value"]
 
 
@@ -33,12 +29,13 @@ def extend_id_codes(codes: DataFrame, panel: DataFrame) -> DataFrame:
 def apply_id_codes(panel: DataFrame, codes: DataFrame) -> DataFrame:
     """Add both codes to ``panel``, and whether its ids are unknown to ``codes``."""
     extended = extend_id_codes(codes, panel)
-    for kind, (id_column, code, is_new) in _KINDS.items():
-        dictionary = extended.where(F.col("id_kind") == kind).selectExpr(
-            f"id_value AS {id_column}", f"code AS {code}", f"is_new AS {is_new}"
-        )
-        panel = panel.join(dictionary, id_column, "left").fillna(False, [is_new])
-    return panel
+
+    def dictionary(kind: str, code: str) -> DataFrame:
+        of_kind = extended.where(F.col("id_kind") == kind)
+        return of_kind.selectExpr(f"id_value AS {kind}_id", f"code AS {code}", f"is_new AS is_new_{kind}")
+
+    located = panel.join(dictionary("location", "loc_code"), "location_id", "left")
+    return CityLookup(dictionary("city", "city_code")).attach(located).fillna(False, ["is_new_location", "is_new_city"])
 
 
 def _first_sightings(panel: DataFrame) -> DataFrame:

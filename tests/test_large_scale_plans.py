@@ -1,12 +1,20 @@
 """The plans that Spark picks when nothing is small enough to broadcast, and hot partitions are split."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
 
-from panelcast.queries import extraction, extraction_sql, features, features_sql, panel, panel_sql
-from tests.comparison import assert_matches_sql
+from panelcast.model import forecast
+from panelcast.model.config import TrainingConfig
+from panelcast.model.residual_model import ResidualModel
+from panelcast.model.training import fit_model
+from panelcast.operators import lookups
+from panelcast.queries import extraction, extraction_sql, features, features_sql, models, panel, panel_sql
+from panelcast.queries.shared import daily_weather
+from panelcast.sources.scratch import materialize
+from tests.comparison import assert_matches_sql, assert_same_rows
 
 LARGE_SCALE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -58,6 +66,41 @@ def test_features_read_the_panel_and_the_weather_once(spark, awkward_dir, plan_o
     assert sum("precip_mm" in scan for scan in scans) == 1
 
 
+def shuffled_joins_by_city_alone(plan: str) -> list[str]:
+    return re.findall(r"(?:SortMerge|ShuffledHash)Join\S* \[city_id#\w+\], .*LeftOuter", plan)
+
+
+@pytest.mark.parametrize("max_broadcast_keys", [0, 1000])
+def test_id_codes_never_bring_a_city_together(spark, awkward_dir, plan_of, monkeypatch, max_broadcast_keys):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_KEYS", max_broadcast_keys)
+    coded = features.apply_id_codes(spark, awkward_dir)
+    assert not shuffled_joins_by_city_alone(plan := plan_of(coded))
+    assert ("_salt" in plan) == (max_broadcast_keys == 0)
+    assert_matches_sql(coded, features_sql.APPLIED_ID_CODES, awkward_dir)
+
+
+def test_scoring_and_forecasts_never_bring_a_city_together(spark, awkward_dir, plan_of, monkeypatch):
+    rows, plans = models.feature_table(spark, awkward_dir), []
+    assert shuffled_joins_by_city_alone(plan_of(rows.join(rows.groupBy("city_id").count(), "city_id", "left")))
+    fitted = fit_model(rows, TrainingConfig(epochs=1)).model
+
+    def watched(table: DataFrame, label: str) -> DataFrame:
+        plans.append(plan_of(table))
+        return materialize(table, label)
+
+    def predictions(max_broadcast_keys: int) -> tuple[DataFrame, DataFrame]:
+        monkeypatch.setattr(lookups, "MAX_BROADCAST_KEYS", max_broadcast_keys)
+        model = ResidualModel(fitted.scaler, fitted.weights, fitted.vectors)
+        ahead = forecast.forecast_ahead(model, rows, daily_weather(spark, awkward_dir), date(2025, 6, 3), horizon=1)
+        return watched(model.transform(rows), "scored"), ahead
+
+    monkeypatch.setattr(forecast, "materialize", watched)
+    for salted, broadcast in zip(predictions(0), predictions(1000), strict=True):
+        assert not salted.isEmpty()
+        assert_same_rows(salted, broadcast)
+    assert not shuffled_joins_by_city_alone("".join(plans))
+
+
 def test_the_legacy_fill_hands_values_on_between_partitions(spark, awkward_dir):
     filled = panel.fill_weather_gaps_literal(spark, awkward_dir)
     assert_matches_sql(filled, panel_sql.ROW_ORDER_FILLED_WEATHER, awkward_dir)
