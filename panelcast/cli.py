@@ -10,7 +10,8 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from panelcast.functions.dates import DateRange
-from panelcast.model.config import LABELS, TrainingConfig
+from panelcast.incremental.upserts import STATION_BUCKETS
+from panelcast.model.config import LABELS, SPLITS, TrainingConfig
 from panelcast.operators.extraction import EXTRACTION_PERIOD
 from panelcast.operators.geocoding import COUNTRY
 from panelcast.operators.station_reports import WEATHER_PERIOD
@@ -18,8 +19,8 @@ from panelcast.plans.end_to_end import run_all_stages
 from panelcast.plans.extraction import run_extraction
 from panelcast.plans.modelling import run_forecast, run_inference, run_training
 from panelcast.plans.preparation import run_preparation
-from panelcast.plans.reporting import run_location_report, run_residual_report
-from panelcast.plans.weather import run_coverage_check, run_weather_ingestion
+from panelcast.plans.reporting import run_location_report, run_residual_comparison, run_residual_report
+from panelcast.plans.weather import run_coverage_check, run_pin_report, run_weather_ingestion
 from panelcast.session import build_session
 from panelcast.sources.database import Database
 from panelcast.streaming import jobs as streams
@@ -34,6 +35,9 @@ _PATH_HELP = {
     "weather": "folder of per-city weather files, or a Parquet table",
     "model": "folder of a saved model",
     "weekly": "weekly predictions, as CSV or Parquet",
+    "actuals": "weekly actual values by location_id and week, as CSV or Parquet",
+    "predictions": "weekly predicted values under the same headers, as CSV or Parquet",
+    "pins": "list of city_name and station_id, for stations that are chosen by hand",
     "inbox": "folder in which Parquet files arrive",
     "sales": "folder in which sales facts arrive",
     "tips": "folder in which tip facts arrive",
@@ -51,6 +55,8 @@ _STREAMS = {
     "features": (streams.stream_rolling_features, ("inbox",)),
     "predictions": (streams.stream_predictions, ("inbox", "history", "weather", "model")),
 }
+# The streams that append days, and so cannot take their files in arbitrary portions.
+_APPENDING = ("features", "predictions")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -83,10 +89,13 @@ def build_parser() -> argparse.ArgumentParser:
 
     weather = add_command("weather", _ingest_weather, "data")
     weather.add_argument("--cities", help="city list to use in place of the data folder's")
-    weather.add_argument("--pins", help="list of city_name and station_id, for stations that are chosen by hand")
+    weather.add_argument("--pins", help=_PATH_HELP["pins"])
     weather.add_argument("--country", default=COUNTRY, help="where the cities lie (default: %(default)s)")
     _add_period(weather, WEATHER_PERIOD)
 
+    pins = add_command("pins", _check_pins, "data", "pins")
+    _add_period(pins, WEATHER_PERIOD)
+
     add_command("coverage", _check_coverage, "panel", "weather")
     add_command("prepare", _prepare, "panel", "weather")
 
@@ -100,6 +109,7 @@ def build_parser() -> argparse.ArgumentParser:
     forecast.add_argument("--days", type=int, default=14, help="how far ahead (default: %(default)s)")
 
     add_command("report", _report, "weekly")
+    add_command("compare", _compare, "actuals", "predictions")
 
     everything = add_command("all", _run_all, "data")
     _add_period(everything, EXTRACTION_PERIOD)
@@ -113,11 +123,15 @@ def _add_streams(command: argparse.ArgumentParser) -> None:
     tables = command.add_subparsers(dest="table", required=True)
     for name, (start, paths) in _STREAMS.items():
         stream = tables.add_parser(name, help=start.__doc__.splitlines()[0])
-        stream.set_defaults(job=_stream)
+        stream.set_defaults(job=_stream, max_files=None)
         for path in (*paths, "out"):
             stream.add_argument(f"--{path}", required=True, help=_PATH_HELP[path])
         stream.add_argument("--interval", help="such as '10 minutes'; without it, stop after catching up")
-        stream.add_argument("--max-files", type=int, help="the most files to take into one batch")
+        if name not in _APPENDING:
+            stream.add_argument("--max-files", type=int, help="the most files to take into one batch")
+    tables.choices["stations"].add_argument(
+        "--buckets", type=int, default=STATION_BUCKETS, help="partitions of the stored table (default: %(default)s)"
+    )
 
 
 def _add_period(command: argparse.ArgumentParser, default: DateRange) -> None:
@@ -135,6 +149,9 @@ def _add_training_options(command: argparse.ArgumentParser) -> None:
         help="factor on the loss of under-predictions (default: %(default)s)",
     )
     command.add_argument("--target-mode", choices=list(LABELS), default=defaults.target_mode)
+    command.add_argument("--split", choices=SPLITS, default=defaults.split, help="which of a location's days to hold out")
+    for name, share in (("val", defaults.val_pct), ("test", defaults.test_pct)):
+        command.add_argument(f"--{name}-pct", type=int, default=share, help="share of the days (default: %(default)s)")
     command.add_argument("--seed", type=int, default=defaults.seed, help="default: %(default)s")
     command.add_argument("--shards", type=int, help="parts trained side by side (default: by the number of rows)")
 
@@ -148,6 +165,9 @@ def _training_config(options: argparse.Namespace) -> TrainingConfig:
         epochs=options.epochs,
         underweight=options.underweight,
         target_mode=options.target_mode,
+        split=options.split,
+        val_pct=options.val_pct,
+        test_pct=options.test_pct,
         seed=options.seed,
         n_shards=options.shards,
     )
@@ -171,6 +191,11 @@ def _ingest_weather(spark: SparkSession, options: argparse.Namespace) -> None:
     )
 
 
+def _check_pins(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Report for each city whether its pinned station holds, and which station it ends up with."""
+    run_pin_report(spark, options.data, options.pins, options.out, _period(options))
+
+
 def _check_coverage(spark: SparkSession, options: argparse.Namespace) -> None:
     """Report how much of each city's panel has weather."""
     run_coverage_check(spark, options.panel, options.weather, options.out)
@@ -202,6 +227,11 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     run_residual_report(spark, options.weekly, options.out)
 
 
+def _compare(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Check an earlier forecast against actual values that were delivered separately."""
+    run_residual_comparison(spark, options.actuals, options.predictions, options.out)
+
+
 def _run_all(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run all stages, from the operational tables and station files to the location report."""
     run_all_stages(spark, options.data, options.out, _training_config(options), _period(options))
@@ -211,4 +241,5 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a stored table current as files arrive."""
     start, paths = _STREAMS[options.table]
     pace = streams.Pace(options.interval, options.max_files)
-    start(spark, *(getattr(options, path) for path in paths), options.out, pace).query.awaitTermination()
+    layout = {"n_buckets": options.buckets} if "buckets" in options else {}
+    start(spark, *(getattr(options, path) for path in paths), options.out, pace, **layout).query.awaitTermination()

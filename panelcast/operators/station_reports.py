@@ -44,9 +44,17 @@ def latest_downloads(reports: DataFrame, period: DateRange = WEATHER_PERIOD) ->
     return in_period.groupBy(*STATION_YEAR).agg(F.max("report_id").alias("report_id"))
 
 
-def current_reports(reports: DataFrame, period: DateRange = WEATHER_PERIOD) -> DataFrame:
-    """The reports of ``period`` that no later download supersedes, readable or not."""
-    return reports.join(latest_downloads(reports, period), "report_id", "left_semi")
+def current_reports(
+    reports: DataFrame, period: DateRange = WEATHER_PERIOD, stations: DataFrame | None = None
+) -> DataFrame:
+    """The reports of ``period``, and of ``stations`` if given, that no later download supersedes, readable or not.
+
+    The wanted ids are worked out from narrow columns, so the texts take part in a single join.
+    """
+    wanted = latest_downloads(reports, period)
+    if stations is not None:
+        wanted = wanted.join(stations, "station_id", "left_semi")
+    return reports.where(period.has_year("report_year")).join(wanted, "report_id", "left_semi")
 
 
 def report_cells(reports: DataFrame) -> DataFrame:
@@ -90,9 +98,11 @@ def report_days(reports: DataFrame, layout: Literal["wide", "long", "any"] = "an
     )
 
 
-def station_days(reports: DataFrame, period: DateRange = WEATHER_PERIOD) -> DataFrame:
+def station_days(
+    reports: DataFrame, period: DateRange = WEATHER_PERIOD, stations: DataFrame | None = None
+) -> DataFrame:
     """The days of ``period`` in each station's current reports, with the ``report_id`` they come from."""
-    days = report_days(current_reports(reports, period)).where(period.has_day("obs_date"))
+    days = report_days(current_reports(reports, period, stations)).where(period.has_day("obs_date"))
     return days.select(*STATION_YEAR, "obs_date", *MEASURES, "report_id")
 
 

@@ -14,7 +14,7 @@ from panelcast.operators.accuracy import daily_metrics, weekly_metrics, weekly_r
 from panelcast.operators.features import FEATURES, assemble_features, profile_features
 from panelcast.operators.panel import LOCATION_DAY, clean_panel, clean_weather
 from panelcast.operators.rolling import add_rolling_features
-from panelcast.operators.splits import split_at_random
+from panelcast.operators.splits import split_at_random, split_by_time
 from panelcast.plans.preparation import repair_panel
 from panelcast.session import run_together
 from panelcast.sources.csv_files import write_csv
@@ -59,7 +59,8 @@ def train_and_evaluate(
     spark, daily_weather = raw_panel.sparkSession, clean_weather(raw_weather)
     repaired = repair_panel(clean_panel(raw_panel))
     # Splitting first lets the split share the rolling features' shuffle.
-    split = split_at_random(repaired.imputed, seed=config.seed)
+    divide = split_by_time if config.split == "chronological" else partial(split_at_random, seed=config.seed)
+    split = divide(repaired.imputed, config.test_pct, config.val_pct)
     features = store_features(assemble_features(split, daily_weather), config.features)
 
     fit, _, _ = run_together(

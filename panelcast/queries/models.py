@@ -4,15 +4,16 @@ from collections.abc import Callable
 from dataclasses import replace
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelcast.functions.dates import week_start
 from panelcast.model import experiments
 from panelcast.model.config import TrainingConfig
 from panelcast.model.forecast import forecast_ahead
 from panelcast.model.residual_model import ResidualModel
-from panelcast.model.shards import Shards, pack_shards
-from panelcast.model.training import Fit, fit_model, fit_shards
+from panelcast.model.training import Fit, fit_model
+from panelcast.operators.accuracy import COMPLETE_WEEK_DAYS
 from panelcast.operators.features import FEATURES, OPEN_DAY_FEATURES, assemble_features, assemble_open_day_features
 from panelcast.operators.panel import LOCATION_DAY
 from panelcast.operators.splits import split_at_random, split_by_time
@@ -29,6 +30,7 @@ BACKTEST_MONTHS = (date(2025, 6, 1), date(2025, 7, 1), date(2025, 8, 1))
 FORECAST_ORIGIN = date(2025, 8, 18)
 
 _AMOUNTS = ("daily_tips", "offset_tips")
+_WEEKLY_ERRORS = ("mae_weekly_sum", "mae_weekly_avg")
 
 
 def feature_table(
@@ -63,6 +65,22 @@ def train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_training(spark, *inputs, output_folder(spark), SHORT_RUN).drop("city_id")
 
 
+def chronological_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predictions of each location's latest days, held out of training, beside their split's weekly error."""
+    inputs, folder = (table_path(data_dir, "daily_panel"), table_path(data_dir, "city_weather")), output_folder(spark)
+    predictions = run_training(spark, *inputs, folder, replace(SHORT_RUN, split="chronological"))
+    written = spark.read.schema("data_split string, n_total_weeks bigint, mae_weekly_sum double, mae_weekly_avg double")
+    # One record per held-out split.
+    metrics = F.broadcast(written.json(f"{folder}/metrics.json", multiLine=True).where("n_total_weeks IS NOT NULL"))
+    week = Window.partitionBy("location_id", "data_split", "week_start")
+    return (
+        predictions.join(metrics, "data_split")
+        .withColumn("week_start", week_start("obs_date"))
+        .withColumn("is_partial_week", F.count("*").over(week) < COMPLETE_WEEK_DAYS)
+        .select(*LOCATION_DAY, "data_split", *_AMOUNTS, "pred_tips", "week_start", "is_partial_week", *_WEEKLY_ERRORS)
+    )
+
+
 def infer_tips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new days scored as a panel of their own by a model of the earlier ones."""
     new_days = read_table(spark, data_dir, "daily_panel").where(F.col("obs_date") >= NEW_DATA_START)
@@ -79,12 +97,11 @@ def train_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation losses of an unbroken run beside those of one that is stopped halfway and continued."""
     rows, config, checkpoint_dir = feature_table(spark, data_dir), TrainingConfig(epochs=6), output_folder(spark)
 
-    def stop_and_continue(shards: Shards) -> Fit:
-        fit_shards(shards, replace(config, epochs=config.epochs // 2), checkpoint_dir)
-        return fit_shards(shards, config, checkpoint_dir)
+    def stop_and_continue() -> Fit:
+        fit_model(rows, replace(config, epochs=config.epochs // 2), checkpoint_dir)
+        return fit_model(feature_table(spark, data_dir), config, checkpoint_dir)
 
-    with pack_shards(rows, config) as shards:
-        unbroken, resumed = run_together(spark, lambda: fit_shards(shards, config), lambda: stop_and_continue(shards))
+    unbroken, resumed = run_together(spark, lambda: fit_model(rows, config), stop_and_continue)
     return (
         resumed.history_table()
         .join(unbroken.history_table().selectExpr("epoch", "val_loss AS val_loss_unbroken"), "epoch")

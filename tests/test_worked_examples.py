@@ -141,7 +141,7 @@ def test_the_best_scored_station_with_enough_data_wins(frame):
         schema_of("station_reports"),
         [(i, i, 2024, "Date,Temp" + "\n2024-01-01,1" * readings) for i, (_, _, readings, _) in enumerate(stations)],
     )
-    chosen = resolve_stations(shortlist_stations(cities, listed, catalog), reports)
+    chosen = resolve_stations(shortlist_stations(cities, listed, catalog), station_valid_cells(reports))
     assert rows_of(chosen, "city_id", "stage", "pick_order", "station_name") == [(1, 4, 2, "ALPHA AUTO")]
 
 
