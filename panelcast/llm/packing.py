@@ -17,6 +17,7 @@ from panelcast.llm.words import hash_strings, split_words, text_of
 from panelcast.sources.scratch import materialize
 
 MAX_PHASES = 1 << 20
+_RUN_LENGTH = 1024
 _PIECES = """doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long,
     copy long"""
 
@@ -76,14 +77,15 @@ def _deal_shards(rows: DataFrame, shard_bytes: int) -> DataFrame:
     """Lay the phases end to end by their bytes, put each row at a random spot of its phase, and cut into shards."""
     # Even an empty text takes up room in its shard.
     row_bytes = F.octet_length("text") + F.lit(64).cast("long")
-    sizes = materialize(rows.select("phase", F.xxhash64("doc_id", "text").alias("row"), row_bytes.alias("bytes")), "sizes")
+    rows = rows.withColumn("row", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    sizes = materialize(rows.select("phase", "row", row_bytes.alias("bytes")), "sizes")
     n_phases, all_bytes = sizes.agg(F.count_distinct("phase"), F.sum("bytes")).first()
     if n_phases > MAX_PHASES:
         raise ValueError(f"The phase takes {n_phases} values; at most {MAX_PHASES} are allowed.")
     n_shards = math.ceil((all_bytes or 1) / shard_bytes)
 
     has_repeats = not sizes.groupBy("row").count().where("count > 1").isEmpty()
-    rows = _number_copies(rows) if has_repeats else rows.withColumn("copy", F.lit(0).cast("long"))
+    rows = _number_copies(rows, sizes) if has_repeats else rows.withColumn("copy", F.lit(0).cast("long"))
     rows, spot = rows.withColumn("draw", F.xxhash64("doc_id", "copy", "text")), F.pmod("draw", F.lit(all_bytes or 1))
     if n_phases > 1:
         phases = sizes.groupBy("phase").agg(F.sum("bytes").alias("bytes"))
@@ -93,13 +95,14 @@ def _deal_shards(rows: DataFrame, shard_bytes: int) -> DataFrame:
     return rows.select(shard.alias("shard"), "draw", "doc_id", "copy", "text").repartitionById(n_shards, "shard")
 
 
-def _number_copies(rows: DataFrame) -> DataFrame:
+def _number_copies(rows: DataFrame, sizes: DataFrame) -> DataFrame:
     """Number equal rows from 0 by phase. They are counted, never gathered, and unrolled in runs of bounded length."""
-    run = 1024
-    counts = rows.groupBy("doc_id", "text", "phase").count()
-    end = F.sum("count").over(Window.partitionBy("doc_id", "text").orderBy("phase"))
-    runs = counts.withColumn("end", end).withColumn("first", F.expr(f"explode(sequence(end - count, end - 1, {run}))"))
-    return runs.selectExpr("doc_id", "text", "phase", f"explode(sequence(first, least(first + {run}, end) - 1)) AS copy")
+    end = F.sum("count").over(Window.partitionBy("row").orderBy("phase"))
+    counts = sizes.groupBy("row", "phase").count().withColumn("end", end)
+    runs = counts.withColumn("first", F.expr(f"explode(sequence(end - count, end - 1, {_RUN_LENGTH}))"))
+    texts = rows.groupBy("row").agg(F.first("text").alias("text"))
+    copies = f"explode(sequence(first, least(first + {_RUN_LENGTH}, end) - 1)) AS copy"
+    return texts.join(runs, "row").selectExpr("row.doc_id", "text", "phase", copies)
 
 
 def _pack_shard(
