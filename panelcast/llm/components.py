@@ -18,8 +18,7 @@ def connected_components(edges: DataFrame, scratch: ScratchFolder) -> DataFrame:
         both_ways = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
         first = F.min(F.least(*(_precedence(end, len(merges)) for end in ("node", "other"))))
         merges.append(scratch.keep(both_ways.groupBy("node").agg(first["id"].alias("component"))))
-        merged = relabel(relabel(edges, "node", merges[-1]), "other", merges[-1]).where("node != other")
-        edges = scratch.keep(merged.selectExpr("least(node, other) AS node", "greatest(node, other) AS other").distinct())
+        edges = scratch.keep(distinct_edges(relabel(relabel(edges, "node", merges[-1]), "other", merges[-1])))
 
     components = merges.pop() if merges else edges.toDF("node", "component")
     for earlier in reversed(merges):
@@ -27,6 +26,12 @@ def connected_components(edges: DataFrame, scratch: ScratchFolder) -> DataFrame:
     return scratch.keep(components)
 
 
+def distinct_edges(edges: DataFrame) -> DataFrame:
+    """Each edge once, whichever way it points, and no loops."""
+    lower_first = edges.selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
+    return lower_first.where("node != other").distinct()
+
+
 def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their components; others stay. Adaptive execution splits the join at a hub."""
     renamed = components.select(F.col("node").alias(column), F.col("component").alias("replacement"))

@@ -10,7 +10,7 @@
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from panelcast.llm.arrays import run_starts
-from panelcast.llm.components import connected_components, relabel
+from panelcast.llm.components import connected_components, distinct_edges, relabel
 from panelcast.llm.parcels import PARCELS, Inbox, freeing_shuffles, gather, send, shard_of
-from panelcast.llm.parity import merge_similar, shingle_sets, sketch_segments
+from panelcast.llm.parity import all_links, shingle_sets, sketch_segments, spanning_links
 from panelcast.llm.words import WORD, text_of, text_slices
 from panelcast.session import shuffle_partitions
 from panelcast.sources.scratch import ScratchFolder, materialize
@@ -37,8 +37,8 @@ _SHARED = pa.schema(dict.fromkeys(("key", "node", "band", "spare", "n_shingles")
 class JoinSettings:
     """Two texts link if their sets of ``shingle_words``-word shingles have ``min_percent`` of their union in common.
 
-    ``shard_bytes`` of text share a shard of segments, and ``tile_shingles`` make one side of a tile. Neither changes the
-    result.
+    ``shard_bytes`` of text share a shard of segments, and ``tile_shingles`` make one side of a tile. Neither changes
+    the result.
     """
 
     shingle_words: int = 5
@@ -55,8 +55,8 @@ def group_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings
     """Add ``n_shingles`` of the whole ``text``, and ``component_id``, the smallest ``doc_id`` reachable by links.
 
     A similarity exactly at the threshold links. A text with fewer words than a shingle is one shingle. A null text, or
-    one without words, has none and links with nothing. Every row gets a result: repeated rows are copies like any other,
-    and a null id names a group only if it has no other. Other columns pass through, unless named like a result.
+    one without words, has none and links with nothing. Every row gets a result: repeated rows are copies like any
+    other, and a null id names a group only if it has no other. Other columns pass through, unless named like a result.
     """
     rows = docs.drop("n_shingles", "component_id").select(F.struct("*").alias("doc"), _digest(text_of("text")))
     rows = rows.join(_text_groups(docs, settings), "digest", "left")
@@ -75,23 +75,44 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     return rows.withColumn("repeat", repeat).where("repeat = 1").select("doc.*")
 
 
+def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+    """Every link between two different texts, as ``doc_id`` and ``other_id``: the smallest id of each, lower first.
+
+    Odd rows count as in ``group_near_duplicates``. That is the better choice for a corpus with crowds of near copies,
+    whose links grow with the square of their number.
+    """
+    with freeing_shuffles(docs.sparkSession), ScratchFolder(docs.sparkSession, "jaccard") as scratch:
+        texts, sizes, buckets = _candidates(docs, settings, scratch)
+        cells = buckets.selectExpr("pivot.node AS cell", "node", "node AS component", "true AS probes").distinct()
+        links = _verify(scratch.keep(_tile(cells.join(sizes, "node"), settings)), texts, settings, all_links)
+        named = distinct_edges(links).join(texts.select("node", "doc_id"), "node")
+        named = named.join(texts.selectExpr("node AS other", "doc_id AS other_id"), "other")
+        ids = F.sort_array(F.array("doc_id", "other_id"))
+        return materialize(named.select(ids[0].alias("doc_id"), ids[1].alias("other_id")), "pairs")
+
+
 def _digest(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256)).alias("digest")
 
 
+def _candidates(docs: DataFrame, settings: JoinSettings, scratch: ScratchFolder) -> tuple[DataFrame, ...]:
+    """The distinct texts, each with a ``node`` number; the ``n_shingles`` of the nodes; and their buckets."""
+    texts = docs.groupBy(text_of("text").alias("text")).agg(F.min("doc_id").alias("doc_id"))
+    node, size = F.monotonically_increasing_id().alias("node"), F.octet_length("text").alias("bytes")
+    texts = scratch.keep(texts.select("*", node, size, _digest(F.col("text"))))
+    shared = scratch.keep(_shared_segments(texts, settings))
+    sizes = scratch.keep(shared.where("key IS NULL").select("node", "n_shingles"))
+    return texts, sizes, scratch.keep(_buckets(shared.where("key IS NOT NULL").drop("n_shingles"), sizes, scratch))
+
+
 def _text_groups(docs: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Each distinct text's ``digest`` and ``n_shingles``, and the ``doc_id`` and ``digest`` of its group's ``leader``."""
-    spark = docs.sparkSession
-    with freeing_shuffles(spark), ScratchFolder(spark, "jaccard") as scratch:
-        texts = docs.groupBy(text_of("text").alias("text")).agg(F.min("doc_id").alias("doc_id"))
-        node, size = F.monotonically_increasing_id().alias("node"), F.octet_length("text").alias("bytes")
-        texts = scratch.keep(texts.select("*", node, size, _digest(F.col("text"))))
-        shared = scratch.keep(_shared_segments(texts, settings))
-        sizes = scratch.keep(shared.where("key IS NULL").select("node", "n_shingles"))
-        buckets = scratch.keep(_buckets(shared.where("key IS NOT NULL").drop("n_shingles"), sizes, scratch))
+    """Each distinct text's ``digest`` and ``n_shingles``, and the id and digest of its group's ``leader``."""
+    with freeing_shuffles(docs.sparkSession), ScratchFolder(docs.sparkSession, "jaccard") as scratch:
+        texts, sizes, buckets = _candidates(docs, settings, scratch)
 
         def components_of(cells: DataFrame) -> DataFrame:
-            return connected_components(_verify(scratch.keep(_tile(cells, settings)), texts, settings), scratch)
+            tiles = scratch.keep(_tile(cells, settings))
+            return connected_components(_verify(tiles, texts, settings, spanning_links), scratch)
 
         first = components_of(_pivot_cells(buckets, sizes))
         second = components_of(_open_cells(buckets, first, sizes, scratch))
@@ -152,7 +173,8 @@ def _buckets(shared: DataFrame, sizes: DataFrame, scratch: ScratchFolder) -> Dat
     commonest_first = Window.partitionBy("node", "band").orderBy(F.desc("uses"), "key")
     rarest = segments.withColumn("place", F.row_number().over(commonest_first)).where("place > spare AND uses > 1")
     rarest = scratch.keep(rarest.select("key", "node", "oddness"))
-    buckets = _with_group_totals(rarest, "key", "node", size=(F.sum, F.lit(1)), pivot=(F.min, F.struct("oddness", "node")))
+    candidate = F.struct("oddness", "node")
+    buckets = _with_group_totals(rarest, "key", "node", size=(F.sum, F.lit(1)), pivot=(F.min, candidate))
     return buckets.where("size > 1").select("key", "node", "pivot")
 
 
@@ -164,17 +186,18 @@ def _pivot_cells(buckets: DataFrame, sizes: DataFrame) -> DataFrame:
 
 
 def _open_cells(buckets: DataFrame, components: DataFrame, sizes: DataFrame, scratch: ScratchFolder) -> DataFrame:
-    """The buckets that hold several components, pooled by that of their pivot. The nodes outside it probe all others."""
-    members = relabel(buckets.selectExpr("key", "node", "node AS component", "pivot.node AS cell"), "component", components)
-    members = scratch.keep(relabel(members, "cell", components).withColumn("probes", F.col("component") != F.col("cell")))
+    """The buckets that hold several components, pooled by that of their pivot. Nodes outside it probe all others."""
+    members = buckets.selectExpr("key", "node", "node AS component", "pivot.node AS cell")
+    members = relabel(relabel(members, "component", components), "cell", components)
+    members = scratch.keep(members.withColumn("probes", F.col("component") != F.col("cell")))
     open_keys = scratch.keep(members.where("probes").select("key").distinct())
     return scratch.keep(members.join(open_keys, "key").drop("key").distinct().join(sizes, "node"))
 
 
 def _tile(cells: DataFrame, settings: JoinSettings) -> DataFrame:
     """Cut each cell into chunks, and copy them into tiles in which each probing chunk meets each chunk."""
-    load = F.col("n_shingles")
-    sized = _with_group_totals(cells, "cell", "node", probing=(F.sum, load * F.col("probes").cast("int")), whole=(F.sum, load))
+    probing = F.expr("if(probes, n_shingles, 0)")
+    sized = _with_group_totals(cells, "cell", "node", probing=(F.sum, probing), whole=(F.sum, "n_shingles"))
     n_probing = F.ceil(F.col("probing") / settings.tile_shingles)
     n_passive = F.ceil((F.col("whole") - F.col("probing")) / settings.tile_shingles)
     draw = F.xxhash64("node", "cell")
@@ -187,18 +210,19 @@ def _tile(cells: DataFrame, settings: JoinSettings) -> DataFrame:
     return tiles.select(tile.alias("tile"), "node", "component", "n_shingles")
 
 
-def _verify(tiles: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Edges between components, enough to span the links within each tile. Small tiles are verified many at a time."""
+def _verify(tiles: DataFrame, texts: DataFrame, settings: JoinSettings, find_links: Callable) -> DataFrame:
+    """The edges between components that ``find_links`` gives for each tile. Small tiles are verified many at a time."""
     n_batches = math.ceil((tiles.agg(F.sum("n_shingles")).first()[0] or 1) / settings.tile_shingles)
 
     def link(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("tile").combine_chunks()
-        sets = shingle_sets(rows["text"].chunk(0), settings.shingle_words)
-        before = rows["component"].to_numpy()
-        tiles = np.split(np.arange(len(rows)), np.flatnonzero(run_starts(rows["tile"].to_numpy()))[1:])
-        after = np.concatenate([merge_similar(sets.subset(tile), before[tile], settings.min_percent) for tile in tiles])
-        nodes, others = np.unique(np.stack([before, after])[:, before != after], axis=1)
+        sets, components = shingle_sets(rows["text"].chunk(0), settings.shingle_words), rows["component"].to_numpy()
+        edges = []
+        for tile in np.split(np.arange(len(rows)), np.flatnonzero(run_starts(rows["tile"].to_numpy()))[1:]):
+            edges += find_links(sets.subset(tile), components[tile], settings.min_percent)
+        nodes, others = np.array(edges, np.int64).reshape(-1, 2).T
         return pa.table({"node": nodes, "other": others})
 
-    members = tiles.join(texts.select("node", "text"), "node").withColumn("batch", F.pmod("tile", F.lit(n_batches)))
-    return members.select("batch", "tile", "component", "text").groupBy("batch").applyInArrow(link, "node long, other long")
+    members = tiles.join(texts.select("node", "text"), "node")
+    batches = members.select(F.pmod("tile", F.lit(n_batches)).alias("batch"), "tile", "component", "text")
+    return batches.groupBy("batch").applyInArrow(link, "node long, other long")

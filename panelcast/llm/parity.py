@@ -6,6 +6,7 @@ summarised by the XOR of their set positions. Candidates are screened on the sam
 shingle.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -48,7 +49,7 @@ class Segments(NamedTuple):
 
 
 def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
-    """Shingles of ``width`` words with A-Z lower-cased. A shorter text is one shingle, and one without words has none."""
+    """Shingles of ``width`` words with A-Z lower-cased. A shorter text is one shingle, a wordless one has none."""
     words = split_words(pc.ascii_lower(texts))
     # Zeros between the texts fill up the one shingle of a short text.
     spaced = np.insert(hash_strings(words.vocabulary)[words.codes], np.repeat(words.bounds[1:], width), 0)
@@ -84,23 +85,23 @@ def sketch_segments(sets: ShingleSets, min_percent: int) -> Segments:
     spare = n_filled - max_distance - 1
     # By rare chance a sketch fills too few segments. Two such may agree on zeros only, so they share a zero key.
     thin = np.flatnonzero(spare < 0)
-    digests = np.append(np.bitwise_xor.reduceat(sketches.hashes, np.flatnonzero(starts)), np.zeros(len(thin), np.uint64))
+    digests = np.pad(np.bitwise_xor.reduceat(sketches.hashes, np.flatnonzero(starts)), (0, len(thin)))
     of = np.append(owners_of(bounds_of(n_filled)), thin)
     return Segments(hash_rows([digests, bands[of]]), members[of], bands[of], spare.clip(min=0)[of])
 
 
-def merge_similar(sets: ShingleSets, labels: np.ndarray, min_percent: int) -> np.ndarray:
-    """``labels`` after merging those of similar sets into the lower one. Sets that share a label are not compared."""
-    labels, sizes, sketches = labels.copy(), sets.sizes, folded_sketches(sets)
-    for one in range(len(labels) - 1):
-        others = one + 1 + np.flatnonzero(labels[one + 1 :] != labels[one])
-        distances = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1, dtype=np.int64)
-        others = others[distances <= _max_distance(sizes[others] + sizes[one], min_percent)]
-        for other in others:
-            if labels[other] != labels[one] and _is_similar(sets.of(one), sets.of(other), min_percent):
-                low, high = sorted((labels[one], labels[other]))
-                labels[labels == high] = low
-    return labels
+def all_links(sets: ShingleSets, labels: np.ndarray, min_percent: int) -> list[tuple[int, int]]:
+    """The labels of every two similar sets, unless they are the same."""
+    return [(labels[one], labels[other]) for one, other in _similar_sets(sets, labels, min_percent)]
+
+
+def spanning_links(sets: ShingleSets, labels: np.ndarray, min_percent: int) -> list[tuple[int, int]]:
+    """Each label with the lowest one that ``all_links`` would connect it to. Connected sets are not compared."""
+    merged = labels.copy()
+    for one, other in _similar_sets(sets, merged, min_percent):
+        low, high = sorted((merged[one], merged[other]))
+        merged[merged == high] = low
+    return [(label, lowest) for label, lowest in dict(zip(labels, merged)).items() if label != lowest]
 
 
 def folded_sketches(sets: ShingleSets) -> np.ndarray:
@@ -108,10 +109,22 @@ def folded_sketches(sets: ShingleSets) -> np.ndarray:
     n_words = int(sets.sizes.max()) * _FOLDED_BITS_PER_SHINGLE // 64 + 1
     bits = _scaled(sets.hashes, np.uint64(64 * n_words))
     sketches = np.zeros(len(sets.sizes) * n_words, np.uint64)
-    np.bitwise_xor.at(sketches, owners_of(sets.bounds) * n_words + (bits >> 6).view(np.int64), np.uint64(1) << (bits & 63))
+    words = owners_of(sets.bounds) * n_words + (bits >> 6).view(np.int64)
+    np.bitwise_xor.at(sketches, words, np.uint64(1) << (bits & 63))
     return sketches.reshape(-1, n_words)
 
 
+def _similar_sets(sets: ShingleSets, labels: np.ndarray, min_percent: int) -> Iterator[tuple[int, int]]:
+    """The verified pairs whose labels differ at that moment. The caller may merge labels in between."""
+    sizes, sketches = sets.sizes, folded_sketches(sets)
+    for one in range(len(labels) - 1):
+        others = one + 1 + np.flatnonzero(labels[one + 1 :] != labels[one])
+        distances = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1, dtype=np.int64)
+        for other in others[distances <= _max_distance(sizes[others] + sizes[one], min_percent)]:
+            if labels[other] != labels[one] and _is_similar(sets.of(one), sets.of(other), min_percent):
+                yield one, other
+
+
 def _band_of(sizes: np.ndarray) -> np.ndarray:
     return np.frexp(np.maximum(sizes, 1) - 1)[1].astype(np.int64)
 

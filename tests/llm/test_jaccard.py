@@ -7,7 +7,7 @@ import pytest
 
 from panelcast.llm.arrays import bounds_of
 from panelcast.llm.components import connected_components
-from panelcast.llm.jaccard import JoinSettings, drop_near_duplicates, group_near_duplicates
+from panelcast.llm.jaccard import JoinSettings, drop_near_duplicates, group_near_duplicates, similar_pairs
 from panelcast.llm.parity import ShingleSets, folded_sketches, shingle_sets, sketch_segments
 from panelcast.sources.scratch import ScratchFolder
 from tests.llm.made_up import DOCS, ODD_TEXTS, lower_words_of, prose, random_words, with_clashes
@@ -64,11 +64,21 @@ def test_groups_equal_brute_force(frame):
             expected = [low if label == high else label for label in expected]
 
     docs = with_clashes(frame(DOCS, enumerate(texts)), "component_id", "digest", "node")
-    rows = group_near_duplicates(docs, JoinSettings(shard_bytes=100_000, tile_shingles=2000)).orderBy("doc_id").collect()
+    rows = group_near_duplicates(
+        docs, JoinSettings(shard_bytes=100_000, tile_shingles=2000)
+    ).orderBy("doc_id").collect()
     assert [(row.n_shingles, row.component_id) for row in rows] == list(zip(map(len, sets), expected))
     assert rows[0].digest == "digest" and 30 < len(set(expected)) < 200
 
 
+def test_pairs_equal_brute_force(frame):
+    texts = list(dict.fromkeys(drifting_families(random.Random(4))))
+    sets = list(map(shingles_of, texts))
+    expected = [(one, other) for one, other in combinations(range(len(sets)), 2) if is_linked(sets[one], sets[other])]
+    pairs = similar_pairs(frame(DOCS, enumerate([*texts, *texts[::5], None])), JoinSettings(tile_shingles=2000))
+    assert sorted(map(tuple, pairs.collect())) == expected and len(expected) > 200
+
+
 def test_one_row_of_each_group_stays(frame):
     rng = random.Random(3)
     text, nameless = prose(rng, 100), prose(rng, 100)
