@@ -38,9 +38,9 @@ def plan_curriculum(
     Running totals are taken in hash ranges of each source, so a large source is spread over many tasks. The result does
     not depend on how the input is partitioned.
 
-    A null source is a source like any other. A null or negative size counts as 0, and such documents are never used, nor
-    are those of a source without a schedule. Null and negative weights count as 0; of two schedules for one source the
-    greater counts. Repeated rows are separate documents. Other columns pass through, unless named like a result.
+    A null source is a source like any other. A null or negative size counts as 0, and such documents are never used,
+    nor are those of a source without a schedule. Null and negative weights count as 0; of two schedules for one source
+    the greater counts. Repeated rows are separate documents. Other columns pass through, unless named like a result.
     """
     range_bits = (8 * shuffle_partitions(docs.sparkSession)).bit_length()
     keyed = docs.drop(*_RESULTS).select(
@@ -76,10 +76,11 @@ def _sum_before(column: str, window) -> Column:
 
 
 def _targets(ranges: DataFrame, schedules: DataFrame, budget_ratio: float, max_repeats: int) -> DataFrame:
-    """Each source's ``source_size``, ``target``, ``weights``, and the ``areas`` under its schedule up to each weight."""
+    """Each source's ``source_size``, ``target`` and ``weights``, and the ``areas`` under its schedule up to each."""
     given = schedules.groupBy(F.struct("source").alias("origin")).agg(F.max("weights").alias("weights"))
     weights = F.transform("weights", lambda weight: F.greatest(weight.cast("double"), F.lit(0.0)))
-    weights = F.when(F.size(weights) > 1, weights).otherwise(F.array_repeat(F.coalesce(F.get(weights, 0), F.lit(0.0)), 2))
+    constant = F.array_repeat(F.coalesce(F.get(weights, 0), F.lit(0.0)), 2)
+    weights = F.when(F.size(weights) > 1, weights).otherwise(constant)
     areas = """aggregate(
         sequence(1, size(weights) - 1), array(0D),
         (areas, k) -> array_append(areas, areas[k - 1] + (weights[k - 1] + weights[k]) / 2))"""

@@ -19,9 +19,9 @@ _MAX_HASH = (1 << 63) - 1
 def fingerprint_documents(docs: DataFrame, scale: int = DEFAULT_SCALE, shingle_words: int = 5) -> DataFrame:
     """Add the ``sketch`` of each whole ``text``. Nothing is shuffled.
 
-    Texts that differ only in case and spacing get equal sketches, and so do repeated rows. The sketch of a null or empty
-    text is empty, and that of a text with few more words than ``scale`` may be. Other columns pass through, unless
-    they are named ``sketch``.
+    Texts that differ only in case and spacing get equal sketches, and so do repeated rows. The sketch of a null or
+    empty text is empty, and that of a text with few more words than ``scale`` may be. Other columns pass through,
+    unless they are named ``sketch``.
     """
     return docs.withColumn("sketch", sketch(text_of("text"), scale, shingle_words))
 

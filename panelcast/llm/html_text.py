@@ -19,7 +19,8 @@ STOP_WORDS = frozenset(
     """
     a an and are as at be but by for from had has have he in is it not of on or she that the they this to was we were
     which will with you
-    als auch auf aus bei das dem den der des die ein eine er es für hat im ist mit nach nicht sich sie sind und von wird zu
+    als auch auf aus bei das dem den der des die ein eine er es für hat im ist mit nach nicht
+    sich sie sind und von wird zu
     au avec ce dans de du elle en est et il la le les mais ne ou par pas pour que qui se sont sur un une
     al como con del el las lo los más no para pero por su una y
     """.split()
@@ -43,8 +44,8 @@ _ENDED_BY["tr"] = {"td", "th", "tr"}
 _FURNITURE_NAMES = frozenset(
     """
     ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice pagination popup
-    promo related replies share sidebar social sponsor sponsored subscribe
+    contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice
+    pagination popup promo related replies share sidebar social sponsor sponsored subscribe
     """.split()
 )
 
@@ -106,10 +107,10 @@ class _Block(NamedTuple):
 def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
     """Add the main ``text`` of each page's ``html``, one block per line, and its length ``n_chars``.
 
-    Scripts, hidden elements and whatever the markup calls a menu, footer, advert, form or comment are skipped. The first
-    pass labels each other block by its link density, length and stop-word density. In the second, undecided blocks
-    follow their nearest decided neighbours. Where a page marks its article, only blocks inside it compete, its edges
-    count as good neighbours, and a lack of stop words alone condemns nothing, so tables and foreign text survive.
+    Scripts, hidden elements and whatever the markup calls a menu, footer, advert, form or comment are skipped. The
+    first pass labels each other block by its link density, length and stop-word density. In the second, undecided
+    blocks follow their nearest decided neighbours. Where a page marks its article, only blocks inside it compete, its
+    edges count as good neighbours, and a lack of stop words alone condemns nothing, so tables and foreign text survive.
 
     Null or empty HTML, or a page without prose, gives the empty text. Broken markup of any length is read whole, in
     linear time. Each row is handled alone, repeated or not. Other columns pass through, unless named like a result.
@@ -229,7 +230,8 @@ def _region_of(tag: str, attributes: str, around: _Region) -> _Region:
         return _Region.ARTICLE
     labels = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
     # A wrapper that is "with-sidebar" is not the sidebar.
-    names = {word for label in labels if not label.startswith(("has-", "no-", "with-")) for word in re.split("[-_]", label)}
+    own_labels = (label for label in labels if not label.startswith(("has-", "no-", "with-")))
+    names = {word for label in own_labels for word in re.split("[-_]", label)}
     is_page_header = (tag == "header" or "header" in names) and around is not _Region.ARTICLE
     if around is _Region.FURNITURE or tag in _FURNITURE or names & _FURNITURE_NAMES or is_page_header:
         return _Region.FURNITURE

@@ -31,7 +31,13 @@ BLOCK_BYTES = 8 << 20
 
 _COUNTED = PARCELS.append(pa.field("spectrum", pa.list_(pa.int64()))).append(pa.field("uses", pa.int64()))
 _SCORES = pa.schema(
-    {"doc_id": pa.int64(), "n_tokens": pa.int64(), "n_known": pa.int64(), "base_score": pa.float64(), "score": pa.float64()}
+    {
+        "doc_id": pa.int64(),
+        "n_tokens": pa.int64(),
+        "n_known": pa.int64(),
+        "base_score": pa.float64(),
+        "score": pa.float64(),
+    }
 )
 
 
@@ -75,8 +81,8 @@ def fit_katz_model(
     not the table: their whole mass backs off. Backoff weights make the probabilities of each context sum to 1 over the
     vocabulary and one class of unknown words.
 
-    A null or empty text is the end alone, repeated rows count again, and columns but ``doc_id`` and ``text`` are ignored.
-    Without any rows, every token is unknown and has probability 1.
+    A null or empty text is the end alone, repeated rows count again, and columns but ``doc_id`` and ``text`` are
+    ignored. Without any rows, every token is unknown and has probability 1.
     """
     spark = docs.sparkSession
     with freeing_shuffles(spark), ScratchFolder(spark, "counts") as scratch:
@@ -206,7 +212,8 @@ def _lower_order_counts(counts: DataFrame, order: int, n_shards: int) -> DataFra
 
     def ask_lower(shard: Inbox) -> Iterator[pa.RecordBatch]:
         for n in range(2, order + 1):
-            yield ask(_label(n - 1), distinct_rows(shard.records(_label(n), n + 1)[: n - 1])[0], n_shards, shard.address)
+            shorter, _ = distinct_rows(shard.records(_label(n), n + 1)[: n - 1])
+            yield ask(_label(n - 1), shorter, n_shards, shard.address)
 
     layouts = {_label(n): (n, 1) for n in range(1, order)}
     return look_up(for_each(counts, ask_lower), counts.where(F.col("label") != _label(order)), layouts)

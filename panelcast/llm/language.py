@@ -132,4 +132,6 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 ngrams, entries = _ngrams(words.vocabulary)
                 distinct = pa.array(ngrams).dictionary_encode()
                 uses = np.bincount(distinct.indices, np.bincount(words.codes)[entries]).astype(np.int64)
-                yield pa.record_batch({"lang": pa.repeat(language, len(uses)), "ngram": distinct.dictionary, "uses": uses})
+                yield pa.record_batch(
+                    {"lang": pa.repeat(language, len(uses)), "ngram": distinct.dictionary, "uses": uses}
+                )

@@ -37,17 +37,17 @@ def pack_by_retrieval(
     sequence, and its best unused neighbours follow until the sequence is full. The one that overflows is cut, and its
     rest is the seed of the next sequence. So only the last sequence of a shard needs padding.
 
-    Each piece has its ``doc_id``, ``start`` and ``length`` within the document's ``doc_tokens`` ids, its ``sequence_id``
-    and ``offset`` there, the ``ids`` unless ``with_ids`` is off, and ``ids_crc32``, their checksum as little-endian
-    32-bit integers.
+    Each piece has its ``doc_id``, ``start`` and ``length`` within the document's ``doc_tokens`` ids, its
+    ``sequence_id`` and ``offset`` there, the ``ids`` unless ``with_ids`` is off, and ``ids_crc32``, their checksum as
+    little-endian 32-bit integers.
 
     ``phase`` keeps a coarse order, such as that of a curriculum: shards, and with them sequence ids, ascend with it.
     It may take up to ``MAX_PHASES`` values.
 
     A null or empty text is the end id alone, and a long one spans as many sequences as it needs. Repeated rows are each
     packed, told apart by ``copy`` and spread over the shards; a text is never retrieved into a sequence that holds it
-    already. Null ids are kept, ties are broken by hash, and other columns are ignored. The result does not depend on how
-    the input is partitioned.
+    already. Null ids are kept, ties are broken by hash, and other columns are ignored. The result does not depend on
+    how the input is partitioned.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(Tokenizer.from_file(tokenizer_file).to_str())
 

@@ -98,7 +98,9 @@ def for_each(parcels: DataFrame, work: Callable[[Inbox], Iterable[pa.RecordBatch
     return parcels.mapInArrow(run, from_arrow_schema(PARCELS))
 
 
-def gather(parcels: DataFrame, work: Callable[[Inbox], Iterable[pa.RecordBatch]], schema: pa.Schema = PARCELS) -> DataFrame:
+def gather(
+    parcels: DataFrame, work: Callable[[Inbox], Iterable[pa.RecordBatch]], schema: pa.Schema = PARCELS
+) -> DataFrame:
     """The rows that ``work`` makes of the parcels for each address. Further columns divide an address."""
 
     def run(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
@@ -108,7 +110,9 @@ def gather(parcels: DataFrame, work: Callable[[Inbox], Iterable[pa.RecordBatch]]
     return parcels.groupBy("address", *further).applyInArrow(run, from_arrow_schema(schema))
 
 
-def look_up(questions: DataFrame, table: DataFrame, layouts: Mapping[str, tuple[int, int]], lanes: int = 1) -> DataFrame:
+def look_up(
+    questions: DataFrame, table: DataFrame, layouts: Mapping[str, tuple[int, int]], lanes: int = 1
+) -> DataFrame:
     """Answer ``questions`` from a table that is partitioned by ``shard_of`` its keys. Absent keys get zeros.
 
     ``layouts`` gives each label's numbers of key and value fields. Each shard serves its questions in ``lanes`` groups.
@@ -122,7 +126,8 @@ def look_up(questions: DataFrame, table: DataFrame, layouts: Mapping[str, tuple[
             yield inbox.answer(label, values.take(found.fill_null(-1).to_numpy(), axis=1))
 
     questions = questions.withColumn("lane", F.pmod(F.hash("sender"), F.lit(lanes)))
-    return gather(questions.unionByName(table.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))), answer)
+    table = table.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    return gather(questions.unionByName(table), answer)
 
 
 def count_records(parcels: DataFrame, label: str) -> int:
@@ -150,8 +155,8 @@ def _wrap(label: str, records: np.ndarray, bounds: np.ndarray, addresses: np.nda
     else:
         offsets = pa.py_buffer((bounds * records.itemsize * len(records)).astype(np.int32))
         bodies = pa.Array.from_buffers(pa.binary(), size, [None, offsets, pa.py_buffer(records.T.tobytes())])
-    columns = [addresses, np.full(size, sender), np.diff(bounds), np.full(size, compressed), bodies, pa.repeat(label, size)]
-    return pa.record_batch(columns, schema=PARCELS)
+    senders, flags, labels = (pa.repeat(value, size) for value in (sender, compressed, label))
+    return pa.record_batch([addresses, senders, np.diff(bounds), flags, bodies, labels], schema=PARCELS)
 
 
 def _compress(records: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:

@@ -44,7 +44,9 @@ def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         model = fit_katz_model(docs.where(~held_out), folder.path)
         scores = score_documents(docs, model)
     train_tokens = F.lit(model.estimates.train_tokens).cast("long").alias("train_tokens")
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
 
 
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +73,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_corpus_table(spark, data_dir), _held_out(4)
     model = fit_toxicity_model(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int")
-    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,8 @@ def choose_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     """The turns of the ``per_tree`` root-to-leaf paths with the highest mean score in each conversation.
 
     ``messages`` has ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``; other columns are
-    ignored. The result has ``conv_id``, ``branch`` (the rank, from 1), ``branch_score``, ``turn``, ``role`` and ``text``.
+    ignored. The result has ``conv_id``, ``branch`` (the rank, from 1), ``branch_score``, ``turn``, ``role`` and
+    ``text``.
 
     Each self-join doubles how far every message sees up its path, so a depth of d takes log2(d) joins, none of which
     carries text. Only the chosen paths are then spelled out. A message with very many replies is a skewed key of plain
@@ -51,7 +52,8 @@ def choose_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
             .where(F.col("branch") <= per_tree)
         )
         paths = materialize(_spell_out(chosen, jumps), "branches")
-    return paths.join(distinct, ["tree", "node"]).select("tree.conv_id", "branch", "branch_score", "turn", "role", "text")
+    turns = paths.join(distinct, ["tree", "node"])
+    return turns.select("tree.conv_id", "branch", "branch_score", "turn", "role", "text")
 
 
 def _climb(parents: DataFrame, scratch: ScratchFolder) -> tuple[DataFrame, list[DataFrame]]:

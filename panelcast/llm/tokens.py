@@ -24,7 +24,9 @@ def encode_texts(tokenizer: Tokenizer, texts: pa.Array, words: Words) -> tuple[n
         return ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64)
     groups = batched(np.asarray(words.vocabulary), _WORDS_PER_CALL)
     (separator,) = _encode(tokenizer, _SEPARATOR)
-    by_entry = pa.concat_arrays([_encode_each(tokenizer, []), *(_encode_joined(tokenizer, g, separator) for g in groups)])
+    by_entry = pa.concat_arrays(
+        [_encode_each(tokenizer, []), *(_encode_joined(tokenizer, g, separator) for g in groups)]
+    )
     by_word = by_entry.take(words.codes)
     return by_word.values.to_numpy(), by_word.offsets.to_numpy()[words.bounds].astype(np.int64)
 

@@ -81,7 +81,9 @@ def fit_toxicity_model(
         # The bounded sample is small once it is numbers, and in a fixed order it gives the same trees on any cluster.
         rows = examples.select("draw", "fold", "label", _features(F.col("text"), F.col("fold"), lexicon))
         rows = scratch.keep(rows.repartition(1).sortWithinPartitions("draw"))
-        boosting = GBTClassifier(maxIter=n_trees, maxDepth=3, stepSize=0.2, maxBins=128, featureSubsetStrategy="0.6", seed=0)
+        boosting = GBTClassifier(
+            maxIter=n_trees, maxDepth=3, stepSize=0.2, maxBins=128, featureSubsetStrategy="0.6", seed=0
+        )
         trees = boosting.fit(rows.where(F.col("fold") != _CALIBRATION_FOLD))
         held_back = _tree_scores(trees, rows.where(F.col("fold") == _CALIBRATION_FOLD)).select("raw", "label")
         # The two ends of the scale keep the calibration defined where a small fold lacks a label.
@@ -98,7 +100,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     if model.trees is None:
         return docs.withColumn("score", F.lit(model.base_rate))
-    rows = docs.drop("score").select(F.struct("*").alias("doc"), _features(text_of("text"), F.lit(FOLDS), model.lexicon))
+    features = _features(text_of("text"), F.lit(FOLDS), model.lexicon)
+    rows = docs.drop("score").select(F.struct("*").alias("doc"), features)
     return model.calibration.transform(_tree_scores(model.trees, rows)).select("doc.*", "score")
 
 

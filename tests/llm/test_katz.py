@@ -19,7 +19,9 @@ class PlainKatz:
             for context, word in self.events(text):
                 for start in range(len(context) + 1):
                     self.followers[context[start:]][word] += 1
-        spectra = Counter((len(context), count) for context, words in self.followers.items() for count in words.values())
+        spectra = Counter(
+            (len(context), count) for context, words in self.followers.items() for count in words.values()
+        )
         self.discounts = [good_turing_discounts([spectra[n, count] for count in range(7)]) for n in range(order)]
 
     def events(self, text: str | None) -> list[tuple[tuple, str]]:
