@@ -149,7 +149,9 @@ def _add_training_options(command: argparse.ArgumentParser) -> None:
         help="factor on the loss of under-predictions (default: %(default)s)",
     )
     command.add_argument("--target-mode", choices=list(LABELS), default=defaults.target_mode)
-    command.add_argument("--split", choices=SPLITS, default=defaults.split, help="which of a location's days to hold out")
+    command.add_argument(
+        "--split", choices=SPLITS, default=defaults.split, help="which of a location's days to hold out"
+    )
     for name, share in (("val", defaults.val_pct), ("test", defaults.test_pct)):
         command.add_argument(f"--{name}-pct", type=int, default=share, help="share of the days (default: %(default)s)")
     command.add_argument("--seed", type=int, default=defaults.seed, help="default: %(default)s")

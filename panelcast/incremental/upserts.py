@@ -137,7 +137,9 @@ class WeeklyAccuracyTable(UpsertTable):
 
     def _merge(self, stored: DataFrame, condensed: DataFrame) -> DataFrame:
         days = stored.selectExpr(*LOCATION_WEEK, "inline(days)").unionByName(condensed).distinct()
-        lists = days.groupBy(*LOCATION_WEEK).agg(F.expr("collect_list(struct(obs_date, daily_tips, pred_tips)) AS days"))
+        lists = days.groupBy(*LOCATION_WEEK).agg(
+            F.expr("collect_list(struct(obs_date, daily_tips, pred_tips)) AS days")
+        )
         return weekly_rollup(days).join(lists, LOCATION_WEEK)
 
 

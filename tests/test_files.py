@@ -116,7 +116,9 @@ def test_slugs_of_any_length_come_back_whole(spark, frame, tmp_path):
     rows = [(n, date(2024, 5, 1), *[1.0] * 4, n, slug) for n, slug in enumerate(slugs)]
     write_city_weather(frame(schema_of("city_weather"), rows), str(tmp_path / "weather"), "row_id")
     assert rows_of(city_weather_manifest(spark, str(tmp_path / "weather")), "city_slug") == [(slug,) for slug in slugs]
-    assert rows_of(read_weather_folder(spark, str(tmp_path / "weather")), "city_id", "file_city") == list(enumerate(slugs))
+    assert rows_of(
+        read_weather_folder(spark, str(tmp_path / "weather")), "city_id", "file_city"
+    ) == list(enumerate(slugs))
     assert {path.name for path in tmp_path.glob("weather/c*")} == {f"city_slug={slug}" for slug in slugs[:3]}
 
 

@@ -50,10 +50,16 @@ TABLES = {
     ],
     "locations": [(n, "name", None, "a", None, True, False, metadata, None) for n, metadata in enumerate(METADATA)],
     "cities": [(0, " St. Vell's ", None), (1, "abroad", None)],
-    "gazetteer": [(3, "ST VELLS", "Canada", 50.0, -60.0), (4, "st vells", "Canada", 1.0, 1.0), (5, "abroad", "X", 1.0, 1.0)],
+    "gazetteer": [
+        (3, "ST VELLS", "Canada", 50.0, -60.0),
+        (4, "st vells", "Canada", 1.0, 1.0),
+        (5, "abroad", "X", 1.0, 1.0),
+    ],
     "station_catalog": [(1, json.dumps({"features": CATALOG}))],
     "station_listings": [(0, 50, json.dumps(LISTING))],
-    "station_reports": [(1, 7, 2024, "Date,metric,value\n2024-01-01,max temp,4\n2024-01-01,max temp,7\n2024-01-02,precip,3")],
+    "station_reports": [
+        (1, 7, 2024, "Date,metric,value\n2024-01-01,max temp,4\n2024-01-01,max temp,7\n2024-01-02,precip,3")
+    ],
 }
 
 # Query, the columns that are compared (all if none are named), and the rows in ascending order.
@@ -61,7 +67,11 @@ EXPECTED = [
     (
         accuracy.weekly_rollup,
         "",
-        [(1, day(1), 150, 160, 5, 30, 32, False), (1, day(8), 10, 4, 1, 10, 4, True), (2, day(1), 100, 200, 1, 100, 100, True)],
+        [
+            (1, day(1), 150, 160, 5, 30, 32, False),
+            (1, day(8), 10, 4, 1, 10, 4, True),
+            (2, day(1), 100, 200, 1, 100, 100, True),
+        ],
     ),
     (accuracy.weekly_metrics, "", [("val", 3, 2, 10, 2)]),
     (
@@ -81,7 +91,11 @@ EXPECTED = [
         [(1, day(1), 160, 20, 3, True), (1, day(8), 4, 20, 3, True), (2, day(1), 200, 0, 1, True)],
     ),
     (accuracy.residual_report, "", [(1, 4, 0, 2, (176 / 3) ** 0.5, 6), (2, 2, -50, -50, 5000**0.5, 50)]),
-    (accuracy.error_by_openness, "", [(1, day(1), 5, 500 / 7, 10), (1, day(8), 1, 100 / 7, 6), (2, day(1), 1, 100 / 7, 100)]),
+    (
+        accuracy.error_by_openness,
+        "",
+        [(1, day(1), 5, 500 / 7, 10), (1, day(8), 1, 100 / 7, 6), (2, day(1), 1, 100 / 7, 100)],
+    ),
     (
         accuracy.error_by_weather,
         "city_id weather_kind n_rows mae bias asymmetric_mae smooth_l1",
@@ -122,7 +136,12 @@ EXPECTED = [
     (
         features.open_week_features,
         "obs_date days_open_this_week pct_open_week baseline",
-        [*[(day(1), 2, 200 / 7, None)] * 2, *[(day(2), 2, 200 / 7, 20)] * 2, (day(3), 2, 200 / 7, 50), (day(8), 1, 100 / 7, 10)],
+        [
+            *[(day(1), 2, 200 / 7, None)] * 2,
+            *[(day(2), 2, 200 / 7, 20)] * 2,
+            (day(3), 2, 200 / 7, 50),
+            (day(8), 1, 100 / 7, 10),
+        ],
     ),
     (features.series_count, "location_id n_obs needs_fallback", [(1, 3, True)] * 4 + [(2, 2, True)] * 2),
     (
