@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from panelcast.llm.arrays import bounds_of
 from panelcast.llm.bm25 import Bm25Index
-from panelcast.llm.tokens import encode_texts
+from panelcast.llm.tokens import Encoder
 from panelcast.llm.words import hash_strings, split_words, text_of
 from panelcast.sources.scratch import materialize
 
@@ -27,7 +27,7 @@ def pack_by_retrieval(
     tokenizer_file: str,
     end_id: int,
     window: int = 2048,
-    shard_bytes: int = 16 << 20,
+    shard_bytes: int = 12 << 20,
     phase: Column | None = None,
     with_ids: bool = True,
 ) -> DataFrame:
@@ -52,7 +52,7 @@ def pack_by_retrieval(
     vocabulary = docs.sparkSession.sparkContext.broadcast(Tokenizer.from_file(tokenizer_file).to_str())
 
     def pack(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
-        return _pack_shard(shard, key[0].as_py() << 32, Tokenizer.from_str(vocabulary.value), end_id, window, with_ids)
+        return _pack_shard(shard, key[0].as_py() << 32, Encoder(vocabulary.value), end_id, window, with_ids)
 
     phase = F.lit(0) if phase is None else phase
     # Wrapped in a struct, a null phase joins with itself.
@@ -106,15 +106,15 @@ def _number_copies(rows: DataFrame, sizes: DataFrame) -> DataFrame:
 
 
 def _pack_shard(
-    shard: pa.Table, first_sequence: int, tokenizer: Tokenizer, end_id: int, window: int, with_ids: bool
+    shard: pa.Table, first_sequence: int, encoder: Encoder, end_id: int, window: int, with_ids: bool
 ) -> pa.Table:
     shard = shard.sort_by("draw").combine_chunks()
     texts = shard["text"].chunk(0)
     words = split_words(texts)
     index = Bm25Index(words)
-    ids, bounds = encode_texts(tokenizer, texts, words)
-    ids = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False)
-    sizes = np.diff(bounds) + 1
+    ids = encoder.encode(texts, words)
+    sizes = np.diff(ids.offsets).astype(np.int64) + 1
+    ids = np.insert(ids.values, ids.offsets[1:], end_id).astype("<u4", copy=False)
 
     order = np.fromiter(_retrieval_order(index, sizes.tolist(), hash_strings(texts), window), np.int64, len(sizes))
     placed = bounds_of(sizes[order])

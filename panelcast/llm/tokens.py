@@ -1,53 +1,69 @@
 """Token ids of whole texts, from a vocabulary file of the ``tokenizers`` library."""
 
-from itertools import batched, chain
+import json
+from collections.abc import Iterable
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, pre_tokenizers
 
-from panelcast.llm.arrays import bounds_of
-from panelcast.llm.words import Words
+from panelcast.llm.words import Words, matches, split_words
 
-_SEPARATOR = "\x01"
-_WORDS_PER_CALL = 256
-_PROBE = f"Some  words,\n\tit's 12 (é) {_SEPARATOR} apart. "
+# Printable Latin-1, which every Unicode library normalises, lower-cases and classifies alike.
+_PLAIN_WORD = r"^[!-~\x{A1}-\x{FF}]+$"
+_PIECES_PER_CALL = 256
 
 
-def encode_texts(tokenizer: Tokenizer, texts: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of ``texts``, whose words are ``words``, without special tokens: flat, and with each text's bounds.
+class Encoder:
+    """Gives the ids of ``Tokenizer.encode`` without special tokens.
 
-    Where the tokenizer drops white space and never merges across it, each distinct word is encoded only once.
+    A lower-casing BPE that marks word ends never merges across white space. With such a vocabulary, each distinct word
+    is split only once, and each distinct piece of a word is merged only once, which is several times quicker.
     """
-    if not _encodes_word_by_word(tokenizer):
-        ids = _encode_each(tokenizer, texts.to_pylist())
-        return ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64)
-    groups = batched(np.asarray(words.vocabulary), _WORDS_PER_CALL)
-    (separator,) = _encode(tokenizer, _SEPARATOR)
-    by_entry = pa.concat_arrays(
-        [_encode_each(tokenizer, []), *(_encode_joined(tokenizer, g, separator) for g in groups)]
-    )
-    by_word = by_entry.take(words.codes)
-    return by_word.values.to_numpy(), by_word.offsets.to_numpy()[words.bounds].astype(np.int64)
-
 
-def _encode(tokenizer: Tokenizer, text: str) -> list[int]:
-    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+    def __init__(self, definition: str) -> None:
+        self._tokenizer, self._piece_pattern = Tokenizer.from_str(definition), None
+        match json.loads(definition):
+            case {
+                "normalizer": {"normalizers": [{"type": "NFC"}, {"pattern": {"Regex": r"\s+"}}, {"type": "Lowercase"}]},
+                "pre_tokenizer": {
+                    "pretokenizers": [{"behavior": "Removed", "invert": True} as split, {"use_regex": False}]
+                },
+                "model": {"end_of_word_suffix": str(suffix), "vocab": vocabulary},
+                "added_tokens": added,
+            }:
+                self._piece_pattern = split["pattern"]["Regex"]
+                self._end_ids = np.array([token_id for token, token_id in vocabulary.items() if token.endswith(suffix)])
+                self._special_strings = [token["content"] for token in added]
+                self._merger = Tokenizer(self._tokenizer.model)
+                as_bytes = self._tokenizer.pre_tokenizer[1]
+                self._merger.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.CharDelimiterSplit(" "), as_bytes])
 
+    def encode(self, texts: pa.Array, words: Words) -> pa.ListArray:
+        """The ids of each of ``texts``, whose words are ``words``."""
+        if self._piece_pattern is None:
+            return _encode_each(self._tokenizer, np.asarray(texts))
+        plain = matches(words.vocabulary, _PLAIN_WORD)
+        for special in self._special_strings:
+            plain = plain & ~np.asarray(pc.match_substring(words.vocabulary, special))
+        others = _encode_each(self._tokenizer, np.asarray(words.vocabulary.filter(~plain)))
+        encoded = pa.concat_arrays([others, self._encode_plain(words.vocabulary.filter(plain))])
+        return _joined(encoded.take(np.where(plain, len(others) + plain.cumsum(), (~plain).cumsum()) - 1), words)
 
-def _encodes_word_by_word(tokenizer: Tokenizer) -> bool:
-    apart = list(chain.from_iterable(_encode(tokenizer, word) for word in _PROBE.split()))
-    return _encode(tokenizer, _PROBE) == apart and len(_encode(tokenizer, _SEPARATOR)) == 1
+    def _encode_plain(self, words: pa.Array) -> pa.ListArray:
+        pieces = split_words(pc.replace_substring_regex(pc.utf8_lower(words), self._piece_pattern, r"\0 "))
+        ids = _encode_each(self._merger, map(" ".join, batched(np.asarray(pieces.vocabulary), _PIECES_PER_CALL))).values
+        ends = np.flatnonzero(np.isin(ids, self._end_ids, kind="table")) + 1
+        return _joined(pa.ListArray.from_arrays(np.append(0, ends), ids), pieces)
 
 
-def _encode_each(tokenizer: Tokenizer, texts) -> pa.ListArray:
-    return pa.array((np.array(_encode(tokenizer, text), np.uint32) for text in texts), pa.list_(pa.uint32()))
+def _encode_each(tokenizer: Tokenizer, texts: Iterable[str]) -> pa.ListArray:
+    encodings = (tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
+    return pa.array((np.array(encoding.ids, np.uint32) for encoding in encodings), pa.list_(pa.uint32()))
 
 
-def _encode_joined(tokenizer: Tokenizer, words: tuple[str, ...], separator: int) -> pa.ListArray:
-    """As ``_encode_each``, but in one call, unless a word holds the separator itself."""
-    ids = np.array(_encode(tokenizer, f" {_SEPARATOR} ".join((*words, ""))), np.uint32)
-    ends = np.flatnonzero(ids == separator)
-    if len(ends) != len(words):
-        return _encode_each(tokenizer, words)
-    return pa.ListArray.from_arrays(bounds_of(np.diff(ends, prepend=-1) - 1), np.delete(ids, ends))
+def _joined(by_entry: pa.ListArray, words: Words) -> pa.ListArray:
+    by_word = by_entry.take(words.codes)
+    return pa.ListArray.from_arrays(by_word.offsets.take(words.bounds), by_word.values)
