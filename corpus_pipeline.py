@@ -7,13 +7,13 @@ treated as the stage's operator documents it, and an empty table stays empty.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.llm.columns import text_of, word_count
 from panelcast.llm.curriculum import cycle_schedules, plan_curriculum, training_order
 from panelcast.llm.jaccard import drop_near_duplicates
 from panelcast.llm.language import UNDETERMINED, fit_language_filters, identify_languages
 from panelcast.llm.packing import pack_by_retrieval
 from panelcast.llm.quality import clean_documents
 from panelcast.llm.queries import BUDGET_RATIO, END_ID, SCHEDULES, read_corpus_table, tokenizer_file
-from panelcast.llm.words import text_of, word_count
 from panelcast.sources.scratch import ScratchFolder
 
 MIN_LANGUAGE_SCORE = 0.5

@@ -11,8 +11,8 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.llm.columns import text_of
 from panelcast.llm.reply_trees import choose_branches
-from panelcast.llm.words import text_of
 
 # The control strings of the template.
 _BEGIN = "<s>"

@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.words import WORD, text_of
+from panelcast.llm.columns import WORD, text_of
 
 DEFAULT_SCALE = 8
 _MAX_HASH = (1 << 63) - 1

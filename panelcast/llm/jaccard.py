@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from panelcast.llm.arrays import run_starts
+from panelcast.llm.columns import WORD, text_of
 from panelcast.llm.components import connected_components, distinct_edges, relabel
 from panelcast.llm.parcels import PARCELS, Inbox, freeing_shuffles, gather, send, shard_of
 from panelcast.llm.parity import all_links, shingle_sets, sketch_segments, spanning_links
-from panelcast.llm.words import WORD, text_of, text_slices
+from panelcast.llm.words import text_slices
 from panelcast.session import shuffle_partitions
 from panelcast.sources.scratch import ScratchFolder, materialize
 

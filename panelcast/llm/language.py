@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.llm.arrays import hash_windows, scramble
-from panelcast.llm.words import annotate, split_words, text_of, text_slices
+from panelcast.llm.columns import text_of
+from panelcast.llm.words import annotate, split_words, text_slices
 from panelcast.sources.scratch import ScratchFolder
 
 UNDETERMINED = "und"

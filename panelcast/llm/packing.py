@@ -12,8 +12,9 @@ from tokenizers import Tokenizer
 
 from panelcast.llm.arrays import bounds_of
 from panelcast.llm.bm25 import Bm25Index
+from panelcast.llm.columns import text_of
 from panelcast.llm.tokens import Encoder
-from panelcast.llm.words import hash_strings, split_words, text_of
+from panelcast.llm.words import hash_strings, split_words
 from panelcast.sources.scratch import materialize
 
 MAX_PHASES = 1 << 20

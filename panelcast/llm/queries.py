@@ -5,6 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.llm.columns import text_of, word_count
 from panelcast.llm.curriculum import cycle_schedules, plan_curriculum
 from panelcast.llm.html_text import extract_main_text
 from panelcast.llm.jaccard import group_near_duplicates
@@ -13,7 +14,6 @@ from panelcast.llm.language import fit_language_filters, identify_languages
 from panelcast.llm.packing import pack_by_retrieval
 from panelcast.llm.quality import clean_documents
 from panelcast.llm.toxicity import fit_toxicity_model, score_toxicity
-from panelcast.llm.words import text_of, word_count
 from panelcast.sources.scratch import ScratchFolder, materialize
 from panelcast.sources.tables import table_path
 

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.llm.arrays import bounds_of, list_sums, owners_of
+from panelcast.llm.columns import text_of
 from panelcast.llm.lexicon import FOLDS, Lexicon, fit_lexicon, plain_words
-from panelcast.llm.words import matches, split_words, text_of, text_slices
+from panelcast.llm.words import matches, split_words, text_slices
 from panelcast.sources.scratch import ScratchFolder
 
 # Common English insults and profanities, which count even where no labelled document shows them.

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from panelcast.llm.columns import text_of
 from panelcast.llm.parcels import PARCELS, Inbox, ask, count_records, for_each, gather, hold, look_up, send, shard_of
-from panelcast.llm.words import hash_strings, split_words, text_of, text_slices
+from panelcast.llm.words import hash_strings, split_words, text_slices
 
 UNKNOWN, BOUNDARY, _FIRST_WORD = 0, 1, 2
 

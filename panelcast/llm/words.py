@@ -1,4 +1,4 @@
-"""Words, and the way texts are handed to tasks. A word is a run of anything but ASCII white space."""
+"""How texts are handed to tasks, and split into words there."""
 
 from collections.abc import Callable, Iterator, Mapping
 from typing import NamedTuple
@@ -8,25 +8,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from numpy.typing import ArrayLike
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from panelcast.llm.arrays import bounds_of, list_sums, run_starts
 
-WORD = r"[^\x20\x09-\x0D]+"
 SLICE_BYTES = 4 << 20
 
 
-def text_of(column: str) -> Column:
-    """A text column in which null is the empty text and broken bytes are replacement characters."""
-    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
-
-
-def word_count(text: Column) -> Column:
-    return F.regexp_count(text, F.lit(WORD)).cast("long")
-
-
 class Words(NamedTuple):
     """The words of some texts, as positions in their vocabulary, so that each distinct word is examined once."""
 
