@@ -15,6 +15,7 @@ from panelcast.llm.bm25 import Bm25Index
 from panelcast.llm.columns import text_of
 from panelcast.llm.tokens import Encoder
 from panelcast.llm.words import hash_strings, split_words
+from panelcast.session import shuffle_partitions
 from panelcast.sources.scratch import materialize
 
 MAX_PHASES = 1 << 20
@@ -93,7 +94,8 @@ def _deal_shards(rows: DataFrame, shard_bytes: int) -> DataFrame:
         phases = phases.withColumn("before", F.sum("bytes").over(Window.orderBy("phase")) - F.col("bytes"))
         rows, spot = rows.join(F.broadcast(phases), "phase"), F.col("before") + F.pmod("draw", "bytes")
     shard = F.floor(spot / math.ceil((all_bytes or 1) / n_shards)).cast("int")
-    return rows.select(shard.alias("shard"), "draw", "doc_id", "copy", "text").repartitionById(n_shards, "shard")
+    n_tasks = min(n_shards, 4 * shuffle_partitions(rows.sparkSession))
+    return rows.select(shard.alias("shard"), "draw", "doc_id", "copy", "text").repartitionById(n_tasks, "shard")
 
 
 def _number_copies(rows: DataFrame, sizes: DataFrame) -> DataFrame:
