@@ -1,15 +1,19 @@
 import random
 from itertools import combinations
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from panelcast.llm import queries
 from panelcast.llm.arrays import bounds_of
 from panelcast.llm.components import connected_components
 from panelcast.llm.jaccard import JoinSettings, drop_near_duplicates, group_near_duplicates, similar_pairs
 from panelcast.llm.parity import ShingleSets, folded_sketches, shingle_sets, sketch_segments
+from panelcast.llm.queries_sql import NEAR_DUPLICATE_GROUPS
 from panelcast.sources.scratch import ScratchFolder
+from tests.comparison import assert_same_table
 from tests.llm.made_up import DOCS, ODD_TEXTS, lower_words_of, prose, random_words, with_clashes
 
 
@@ -71,6 +75,13 @@ def test_groups_equal_brute_force(frame):
     assert rows[0].digest == "digest" and 30 < len(set(expected)) < 200
 
 
+def test_corpus_groups_match_sql(spark, medium_dir):
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW documents AS FROM '{medium_dir}/documents.parquet'")
+        expected = pa.table(connection.sql(NEAR_DUPLICATE_GROUPS))
+    assert_same_table(queries.near_duplicate_groups(spark, medium_dir).toArrow(), expected)
+
+
 def test_pairs_equal_brute_force(frame):
     texts = list(dict.fromkeys(drifting_families(random.Random(4))))
     sets = list(map(shingles_of, texts))
