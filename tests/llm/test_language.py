@@ -4,7 +4,7 @@ import pytest
 
 from panelcast.llm import queries
 from panelcast.llm.language import MAX_LANGUAGES, fit_language_filters, identify_languages
-from tests.llm.made_up import DOCS, by_id, prose, with_clashes
+from tests.llm.made_up import DOCS, prose, with_clashes
 
 LABELLED = "lang string, text string"
 # Made-up languages, more than fit into one byte of a cell.
