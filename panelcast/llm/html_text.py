@@ -229,8 +229,8 @@ def _region_of(tag: str, attributes: str, around: _Region) -> _Region:
     if tag == "main" or values.get("role") == "main" or values.get("itemprop") == "articlebody":
         return _Region.ARTICLE
     labels = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
-    # A wrapper that is "with-sidebar" is not the sidebar.
-    own_labels = (label for label in labels if not label.startswith(("has-", "no-", "with-")))
+    # A wrapper that is "with-sidebar" is not the sidebar, nor is a post in "category-social" a row of buttons.
+    own_labels = (label for label in labels if not label.startswith(("category-", "has-", "no-", "tag-", "with-")))
     names = {word for label in own_labels for word in re.split("[-_]", label)}
     is_page_header = (tag == "header" or "header" in names) and around is not _Region.ARTICLE
     if around is _Region.FURNITURE or tag in _FURNITURE or names & _FURNITURE_NAMES or is_page_header:

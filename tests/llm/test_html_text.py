@@ -23,6 +23,7 @@ CASES = {
         f"</form><p hidden>{LONG}<p>Fin<section id=comments><article>{LONG}</article></section></main></div>",
         f"{LONG}\nFin",
     ),
+    "a post's topic": ("<article class='post category-social'>News<p class=social>Like</article>", "News"),
     "references and spacing": (
         "<article><p> a&amp;b &lt;p&gt;\n\t&#233;&#x1F600; <b>bo</b>ld<br>1 < 2 &amp;amp;</p></article>",
         "a&b <p> é😀 bold 1 < 2 &amp;",
