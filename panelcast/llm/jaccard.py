@@ -31,6 +31,7 @@ from panelcast.sources.scratch import ScratchFolder, materialize
 
 # Within its shard, this much of a segment's key is enough. A chance collision only adds a candidate.
 _KEY_BITS = 40
+_MAX_BROADCAST_MEMBERS = 1_000_000
 _SHARED = pa.schema(dict.fromkeys(("key", "node", "band", "spare", "n_shingles"), pa.int64()))
 
 
@@ -213,7 +214,8 @@ def _tile(cells: DataFrame, settings: JoinSettings) -> DataFrame:
 
 def _verify(tiles: DataFrame, texts: DataFrame, settings: JoinSettings, find_links: Callable) -> DataFrame:
     """The edges between components that ``find_links`` gives for each tile. Small tiles are verified many at a time."""
-    n_batches = math.ceil((tiles.agg(F.sum("n_shingles")).first()[0] or 1) / settings.tile_shingles)
+    n_members, n_shingles = tiles.agg(F.count("*"), F.sum("n_shingles")).first()
+    n_batches = math.ceil((n_shingles or 1) / settings.tile_shingles)
 
     def link(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("tile").combine_chunks()
@@ -224,6 +226,8 @@ def _verify(tiles: DataFrame, texts: DataFrame, settings: JoinSettings, find_lin
         nodes, others = np.array(edges, np.int64).reshape(-1, 2).T
         return pa.table({"node": nodes, "other": others})
 
+    # Most texts are in no tile, and a broadcast spares them the shuffle.
+    tiles = F.broadcast(tiles) if n_members <= _MAX_BROADCAST_MEMBERS else tiles
     members = tiles.join(texts.select("node", "text"), "node")
     batches = members.select(F.pmod("tile", F.lit(n_batches)).alias("batch"), "tile", "component", "text")
     return batches.groupBy("batch").applyInArrow(link, "node long, other long")
