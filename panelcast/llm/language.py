@@ -24,6 +24,8 @@ MAX_LANGUAGES = 256
 _LONGEST_NGRAM = 4
 _PROBES = 3
 _HALF_BITS = 31
+# A word has dozens of n-grams, so only this many are expanded at a time.
+_CHUNK_WORDS = 4096
 _FIELDS = pa.schema([("lang_pred", pa.string()), ("score", pa.float64())])
 
 
@@ -37,22 +39,24 @@ class LanguageFilters:
 
     def classify(self, texts: pa.Array) -> dict:
         words = split_words(texts)
-        ngrams, entries = _ngrams(words.vocabulary)
-        probed = [self.cells[:, cell] for cell in _cells_of(ngrams, ngrams >> _HALF_BITS, self.cells.shape[1])]
-        masks = np.bitwise_and.reduce(probed)
-
-        def per_text(flags: np.ndarray | None) -> np.ndarray:
-            return words.total(np.bincount(entries, flags, len(words.vocabulary)))
-
-        n_ngrams = per_text(None)
+        tallies = np.hstack([self._tally(words.vocabulary[part]) for part in _chunks(len(words.vocabulary))])
+        n_ngrams = words.total(tallies[-1])
         winner, best = np.full(len(texts), -1), np.full(len(texts), -np.inf)
         for index, chance in enumerate(self.false_positive_rates):
-            found = per_text(masks[index // 8] >> index % 8 & 1) / np.maximum(n_ngrams, 1)
+            found = words.total(tallies[index]) / np.maximum(n_ngrams, 1)
             share = (found - chance) / max(1 - chance, np.finfo(float).eps)
             leads = (share > best) & (n_ngrams > 0)
             winner[leads], best[leads] = index, share[leads]
         return {"lang_pred": np.array([*self.languages, UNDETERMINED], object)[winner], "score": best.clip(0, 1)}
 
+    def _tally(self, vocabulary: pa.Array) -> np.ndarray:
+        """For each word, how many of its n-grams each language contains and, in the last row, how many it has."""
+        ngrams, entries = _ngrams(vocabulary)
+        cells = _cells_of(ngrams, ngrams >> _HALF_BITS, self.cells.shape[1])
+        masks = np.bitwise_and.reduce([self.cells.take(cell, axis=1) for cell in cells])
+        contained = (masks[index // 8] >> index % 8 & 1 for index in range(len(self.languages)))
+        return np.array([np.bincount(entries, flags, len(vocabulary)) for flags in (*contained, None)], np.int32)
+
 
 def fit_language_filters(docs: DataFrame, n_cells: int = 1 << 22, min_relative_rate: float = 0.25) -> LanguageFilters:
     """Learn the filters from the whole ``text`` of every row with a non-null ``lang``; repeated rows count again.
@@ -106,7 +110,11 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
 def _cells_of(ngram, high_half, n_cells: int) -> list:
     """The cells of n-gram hashes by double hashing, for Spark columns and NumPy arrays alike."""
-    return [(ngram % n_cells + probe * (2 * high_half + 1)) % n_cells for probe in range(_PROBES)]
+    return [(ngram + probe * (2 * high_half + 1)) % n_cells for probe in range(_PROBES)]
+
+
+def _chunks(n_words: int) -> list[slice]:
+    return [slice(start, start + _CHUNK_WORDS) for start in range(0, max(n_words, 1), _CHUNK_WORDS)]
 
 
 def _ngrams(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -130,9 +138,17 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
             for part in text_slices(texts):
                 words = split_words(texts[part])
-                ngrams, entries = _ngrams(words.vocabulary)
-                distinct = pa.array(ngrams).dictionary_encode()
-                uses = np.bincount(distinct.indices, np.bincount(words.codes)[entries]).astype(np.int64)
-                yield pa.record_batch(
-                    {"lang": pa.repeat(language, len(uses)), "ngram": distinct.dictionary, "uses": uses}
-                )
+                uses = np.bincount(words.codes)
+                chunks = (_ngram_uses(words.vocabulary[chunk], uses[chunk]) for chunk in _chunks(len(uses)))
+                ngrams, uses = _add_up(*map(np.concatenate, zip(*chunks)))
+                yield pa.record_batch({"lang": pa.repeat(language, len(uses)), "ngram": ngrams, "uses": uses})
+
+
+def _ngram_uses(vocabulary: pa.Array, word_uses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    ngrams, entries = _ngrams(vocabulary)
+    return _add_up(ngrams, word_uses[entries])
+
+
+def _add_up(ngrams: np.ndarray, uses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    distinct = pa.array(ngrams).dictionary_encode()
+    return distinct.dictionary.to_numpy(), np.bincount(distinct.indices, uses).astype(np.int64)
