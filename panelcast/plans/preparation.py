@@ -13,7 +13,7 @@ from panelcast.sources.inputs import PANEL_KEYS, Source, read_panel, read_weathe
 from panelcast.sources.scratch import materialize
 from panelcast.sources.tables import AMOUNTS
 
-_PANEL_COLUMNS = (*LOCATION_DAY, "city_id", *AMOUNTS)
+PANEL_COLUMNS = (*LOCATION_DAY, "city_id", *AMOUNTS)
 
 
 class RepairedPanel(NamedTuple):
@@ -24,21 +24,26 @@ class RepairedPanel(NamedTuple):
 
     def with_weather(self, weather: DataFrame) -> DataFrame:
         return add_filled_weather(self.imputed, weather).select(
-            *_PANEL_COLUMNS, *WEATHER_COLUMNS, "tip_rate", "imputed_sales", "imputed_tips"
+            *PANEL_COLUMNS, *WEATHER_COLUMNS, "tip_rate", "imputed_sales", "imputed_tips"
         )
 
-    def write(self, weather: DataFrame, out_dir: str) -> None:
-        """Write the ``repaired_panel`` and its ``tip_rate_summary``."""
-        run_together(
-            weather.sparkSession,
-            lambda: write_csv(self.with_weather(weather), f"{out_dir}/repaired_panel"),
-            lambda: write_csv(tip_rate_summary(self.observed), f"{out_dir}/tip_rate_summary"),
-        )
+    def write(self, weather: DataFrame, out_dir: str, keep: bool = False) -> DataFrame:
+        """Write the ``repaired_panel`` and its ``tip_rate_summary``. Returns the former, stored if ``keep`` is set."""
+
+        def write_rows() -> DataFrame:
+            rows = materialize(self.with_weather(weather), "repaired") if keep else self.with_weather(weather)
+            write_csv(rows, f"{out_dir}/repaired_panel")
+            return rows
+
+        def write_rates() -> None:
+            write_csv(tip_rate_summary(self.observed), f"{out_dir}/tip_rate_summary")
+
+        return run_together(weather.sparkSession, write_rows, write_rates)[0]
 
 
 def store_panel(clean: DataFrame) -> DataFrame:
     """The keys and amounts of a clean panel as a table. Rates, means and features each make a pass over it."""
-    return materialize(clean.select(*_PANEL_COLUMNS), "panel")
+    return materialize(clean.select(*PANEL_COLUMNS), "panel")
 
 
 def repair_panel(clean: DataFrame) -> RepairedPanel:
@@ -52,6 +57,4 @@ def run_preparation(spark: SparkSession, panel: Source, weather: Source, out_dir
     A panel without one of the amount columns is accepted, and all those amounts count as missing.
     """
     raw_panel, daily_weather = read_panel(spark, panel, PANEL_KEYS), clean_weather(read_weather(spark, weather))
-    repaired = repair_panel(clean_panel(raw_panel))
-    repaired.write(daily_weather, out_dir)
-    return repaired.with_weather(daily_weather)
+    return repair_panel(clean_panel(raw_panel)).write(daily_weather, out_dir, keep=True)

@@ -11,11 +11,12 @@ from panelcast.operators.accuracy import weekly_rollup
 from panelcast.operators.baselines import add_fallback_baseline
 from panelcast.operators.dedup import keep_first
 from panelcast.operators.features import FEATURES, assemble_features
+from panelcast.operators.imputation import fit_tip_rates, impute_amounts
 from panelcast.operators.panel import CITY_DAY, LOCATION_DAY, parse_amounts
 from panelcast.operators.rolling import add_rolling_features
 from panelcast.operators.station_choice import weather_by_city_name
 from panelcast.plans.extraction import run_extraction
-from panelcast.plans.preparation import repair_panel
+from panelcast.plans.preparation import PANEL_COLUMNS
 from panelcast.plans.weather import WeatherSearch
 from panelcast.queries.shared import NEW_DATA_START, SECOND_INCREMENT_START, output_folder
 from panelcast.session import run_together
@@ -94,6 +95,10 @@ def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _imputed_extract(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The extracted panel with imputed amounts, and its cities."""
+    """The extracted panel with imputed amounts, and its cities.
+
+    Only days with facts have a tip rate, so the rates need no pass over the dense rows, and those stay by location.
+    """
     extract = extraction.extract(read_operational_tables(spark, data_dir))
-    return repair_panel(parse_amounts(extract.panel)).imputed, extract.cities
+    rates = fit_tip_rates(parse_amounts(extract.amounts))
+    return impute_amounts(parse_amounts(extract.panel.select(*PANEL_COLUMNS)), rates), extract.cities
