@@ -71,10 +71,12 @@ def _add_smoothed_mean(rows: DataFrame, series: Sequence[str], value: str) -> Da
         Window.partitionBy(*series, "_block").orderBy("obs_date").rowsBetween(Window.unboundedPreceding, -1)
     )
     block_before = Window.partitionBy(*series).orderBy("_block").rangeBetween(-1, -1)
+    # Taken from the running sum, a block's total needs no sort of its own.
+    block_total = F.expr("max_by(nvl(_so_far, 0) + nvl(_term, 0), obs_date)")
     level = f"nvl(_so_far, 0) / pow({decay}, {steps} - _step) + nvl(_before, 0) * pow({decay}, _step)"
     return (
         weighted.withColumn("_so_far", F.sum("_term").over(block_so_far))
-        .withColumn("_before", F.sum("_term").over(block_before))
+        .withColumn("_before", block_total.over(block_before))
         .withColumn("ewma_03", F.expr(f"if(_n_earlier > 0, {level}, NULL)"))
         .drop("_n_earlier", "_block", "_step", "_term", "_so_far", "_before")
     )

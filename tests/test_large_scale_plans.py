@@ -11,6 +11,7 @@ from panelcast.model.config import TrainingConfig
 from panelcast.model.residual_model import ResidualModel
 from panelcast.model.training import fit_model
 from panelcast.operators import lookups
+from panelcast.operators.rolling import add_rolling_features
 from panelcast.queries import extraction, extraction_sql, features, features_sql, models, panel, panel_sql
 from panelcast.queries.shared import daily_weather
 from panelcast.sources.scratch import materialize
@@ -58,6 +59,12 @@ def test_the_dense_panel_is_never_shuffled(spark, awkward_dir, plan_of):
     assert_matches_sql(dense, extraction_sql.DENSE_PANEL, awkward_dir)
 
 
+def test_rolling_features_take_one_shuffle_and_three_sorts(frame, plan_of):
+    rows = frame("location_id long, obs_date date, daily_tips double", [(1, date(2025, 1, 1), 2.0)])
+    plan = plan_of(add_rolling_features(materialize(rows, "series")))
+    assert (plan.count("Exchange"), plan.count("Sort [")) == (1, 3)
+
+
 def test_features_read_the_panel_and_the_weather_once(spark, awkward_dir, plan_of):
     table = features.assemble_features(spark, awkward_dir)
     assert_matches_sql(table, features_sql.FEATURE_TABLE, awkward_dir)
