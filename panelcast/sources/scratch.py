@@ -2,21 +2,31 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.sources import folders
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 class ScratchFolder:
-    """A new, uniquely named folder that goes away on ``discard``, after its ``with`` block, or with the application."""
+    """A new, uniquely named folder that goes away on ``discard`` or after its ``with`` block.
+
+    Otherwise it lasts as long as the ``scratch_scope`` in which it was made or, outside any, the application.
+    """
 
     def __init__(self, spark: SparkSession, label: str) -> None:
         self.path = f"{_shared_root(spark)}/panelcast-{label}-{uuid.uuid4().hex}"
         self._file_system, self._made = folders.locate(spark, self.path)
         self._file_system.mkdirs(self._made)
         self._file_system.deleteOnExit(self._made)
+        if scope := _scope.get():
+            scope.callback(self.discard)
 
     def __enter__(self) -> Self:
         return self
@@ -33,6 +43,14 @@ class ScratchFolder:
         self._file_system.delete(self._made, True)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Frees the scratch folders made within this block at its end, so results must be written elsewhere by then."""
+    with ExitStack() as made:
+        made.callback(_scope.reset, _scope.set(made))
+        yield
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as Parquet, in place of an earlier attempt, and return them as read from there."""
     rows.write.mode("overwrite").parquet(path)

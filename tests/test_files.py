@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from panelcast.operators.panel import clean_panel
 from panelcast.operators.station_reports import station_days
 from panelcast.queries.shared_sql import finite, per_measure
+from panelcast.session import run_together
+from panelcast.sources import folders
 from panelcast.sources.csv_files import write_csv
 from panelcast.sources.exports import city_weather_manifest, write_city_weather
 from panelcast.sources.inputs import PANEL_KEYS, read_panel, read_report_files, read_weather, read_weather_folder
-from panelcast.sources.scratch import ScratchFolder
+from panelcast.sources.scratch import ScratchFolder, scratch_scope
 from panelcast.sources.tables import MEASURES, read_table, schema_of
 from tests.comparison import assert_matches_sql, assert_same_rows, read_csv_folder, rows_of
 
@@ -135,3 +137,15 @@ def test_report_files_are_numbered_in_the_order_of_their_download(spark, tmp_pat
 def test_scratch_folders_lie_in_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert ScratchFolder(spark, "test").path.startswith(f"{shared.rstrip('/')}/panelcast-test-")
+
+
+def test_a_scope_frees_only_its_own_folders_even_across_threads_and_failures(spark):
+    earlier = ScratchFolder(spark, "test")
+    with pytest.raises(InterruptedError), scratch_scope():
+        (in_thread,) = run_together(spark, lambda: ScratchFolder(spark, "test"))
+        with scratch_scope():
+            nested = ScratchFolder(spark, "test")
+        assert folders.exists(spark, in_thread.path) and not folders.exists(spark, nested.path)
+        raise InterruptedError
+    later = ScratchFolder(spark, "test")
+    assert [folders.exists(spark, made.path) for made in (earlier, in_thread, later)] == [True, False, True]
