@@ -1,7 +1,8 @@
 import random
 
 import corpus_pipeline
-from panelcast.sources.scratch import materialize
+from panelcast.sources import folders
+from panelcast.sources.scratch import ScratchFolder, materialize
 from tests.llm.made_up import prose, with_clashes
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -42,6 +43,9 @@ def test_unlabelled_documents_keep_all_texts_with_letters(spark, frame):
     assert [row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [1]
 
 
-def test_empty_table(spark, frame, tmp_path):
+def test_an_empty_table_stays_empty_and_only_the_result_is_left_in_scratch(spark, frame, tmp_path):
     frame(DOCUMENTS, []).write.parquet(str(tmp_path / "documents.parquet"))
+    scratch_folders = f"{ScratchFolder(spark, 'test').path.rpartition('/')[0]}/panelcast-*"
+    before = folders.count_matches(spark, scratch_folders)
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    assert folders.count_matches(spark, scratch_folders) == before + 1
