@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from panelcast.llm.arrays import owners_of, run_starts
 from panelcast.llm.words import split_words, text_slices
@@ -16,8 +17,11 @@ FOLDS = 5
 
 # Digits and symbols that stand in for letters.
 _DISGUISES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
-_STEM_LENGTHS = (4, 5, 6, 7)
+_STEM_LENGTHS = (3, 4, 5, 6, 7)
 _CONFIDENCE_Z = 3.0
+# A document counts in full for a term that it uses once in so many words, and in proportion for a rarer one.
+_WORDS_PER_VOTE = 100
+_VOTES = pa.schema({"term": pa.string(), "fold": pa.int32(), "toxic": pa.float64(), "total": pa.float64()})
 
 
 class Lexicon(NamedTuple):
@@ -44,10 +48,11 @@ def fit_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
     """The ``max_terms`` terms that best betray toxic rows of ``examples`` (``text``, ``label``, ``fold``).
 
     A term's weight is the lower confidence bound of the toxic share among documents that hold it. It is 0 unless that
-    bound is well above the share among all documents, and most documents with the term are toxic.
+    bound is well above the share among all documents, and most documents with the term are toxic. A long
+    text holds many terms by chance, so its label says less about those that it hardly uses.
     """
     base_rate = examples.agg(F.avg("label")).first()[0] or 0.0
-    counts = examples.mapInArrow(_count_documents, "term string, fold int, toxic long, total long")
+    counts = examples.mapInArrow(_count_documents, from_arrow_schema(_VOTES))
 
     def weight_without(fold: int) -> Column:
         toxic, total = (F.sum(F.when(F.col("fold") != fold, F.col(name))) for name in ("toxic", "total"))
@@ -75,9 +80,16 @@ def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             terms = _terms_of(plain_words(words.vocabulary)).dictionary_encode()
             by_entry = terms.indices.to_numpy().reshape(1 + len(_STEM_LENGTHS), len(words.vocabulary))
             held = np.sort(owners_of(words.bounds) << 32 | by_entry[:, words.codes], axis=None)
-            docs, codes = np.divmod(held[run_starts(held)], 1 << 32)
+            starts = np.flatnonzero(run_starts(held))
+            docs, codes = np.divmod(held[starts], 1 << 32)
+            votes = _votes(np.diff(starts, append=len(held)), words.counts[docs])
             cells = codes * FOLDS + rows["fold"].to_numpy()[docs]
-            total, toxic = np.bincount(cells), np.bincount(cells, rows["label"].to_numpy()[docs]).astype(np.int64)
+            total, toxic = np.bincount(cells, votes), np.bincount(cells, votes * rows["label"].to_numpy()[docs])
             used = np.flatnonzero(total)
             term, fold = terms.dictionary.take(used // FOLDS), (used % FOLDS).astype(np.int32)
-            yield pa.record_batch({"term": term, "fold": fold, "toxic": toxic[used], "total": total[used]})
+            yield pa.record_batch([term, fold, toxic[used], total[used]], schema=_VOTES)
+
+
+def _votes(uses: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    """Rounded up to binary fractions, whose sum is the same in any order."""
+    return np.ceil(np.minimum(uses * _WORDS_PER_VOTE / n_words, 1) * 1024) / 1024

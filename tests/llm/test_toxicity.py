@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from panelcast.llm import queries
-from panelcast.llm.lexicon import FOLDS, Lexicon
+from panelcast.llm.lexicon import FOLDS, Lexicon, fit_lexicon
 from panelcast.llm.toxicity import FEATURES, dense_features, fit_toxicity_model, score_toxicity
 from tests.llm.made_up import DOCS, ODD_TEXTS, prose, with_clashes
 
@@ -37,6 +37,17 @@ def test_features_of_a_worked_example():
     assert np.count_nonzero(pronoun) == 1 and not empty.any()
 
 
+def test_stray_uses_in_long_texts_say_little_about_a_term(frame):
+    rng = random.Random(1)
+    texts = [(f"{prose(rng, 30)} zyg{prose(rng, 1)}", 1.0) for _ in range(8)]
+    texts += [(f"{prose(rng, 5000)} zygote", 0.0) for _ in range(10)]
+    texts += [(f"{prose(rng, 5000)} quay", 1.0) for _ in range(8)]
+    texts += [(prose(rng, 30), 0.0) for _ in range(100)] + [("", 0.0)]
+    examples = frame("text string, label double, fold int", [(*row, n % FOLDS) for n, row in enumerate(texts)])
+    slur, stray = fit_lexicon(examples, 1000).weigh(pa.array(["zygish", "quay"]), FOLDS).max(axis=0)
+    assert slur > 0 and stray == 0
+
+
 def test_an_unlisted_slur_is_learned_by_its_stem(frame):
     rng = random.Random(1)
     texts = [prose(rng, 40) + (f" zygwarp{n} zygwarp{prose(rng, 1)}" if n % 5 == 0 else "") for n in range(300)]
