@@ -9,7 +9,8 @@ from panelcast.llm.arrays import bounds_of, joined_ranges, owners_of
 from panelcast.llm.words import Words
 
 _K1, _B = 1.2, 0.75
-_FIRST_QUERY_TERMS = 64
+# Adding a whole row of weights is quicker than following postings for a term in over one of this many documents.
+_COMMON_ONE_IN = 16
 
 
 class Bm25Index:
@@ -32,26 +33,24 @@ class Bm25Index:
         uses = uses.astype(np.float32)
         self._weights = idf[terms] * uses * (_K1 + 1) / (uses + damping[self._docs])
 
+        self._is_common = self._doc_counts > max(self._n_docs // _COMMON_ONE_IN, 1)
+        self._rows, common = self._is_common.cumsum() - 1, self._is_common[terms]
+        self._common_weights = np.zeros((self._is_common.sum(), self._n_docs), np.float32)
+        self._common_weights[self._rows[terms[common]], self._docs[common]] = self._weights[common]
+
         shared = (self._doc_counts > 1)[terms]
         keys = np.sort(self._docs[shared].astype(np.int64) << 32 | terms[shared])
         self._query_terms = keys.astype(np.int32)
         self._query_bounds = np.searchsorted(keys, np.arange(self._n_docs + 1) << 32)
 
     def neighbours(self, seed: int, eligible: np.ndarray) -> np.ndarray:
-        """The ``eligible`` documents that the rarest terms of ``seed`` retrieve, best first.
-
-        The query takes in more terms until it finds one, so none are returned only if none shares a term with it.
-        """
+        """The ``eligible`` documents that share a term with ``seed``, best first by BM25 over all of its terms."""
         terms = self._query_terms[self._query_bounds[seed] : self._query_bounds[seed + 1]]
-        terms = np.sort(self._doc_counts[terms] << 32 | terms).astype(np.int32)
-        asked, size = 0, _FIRST_QUERY_TERMS
-        while asked < len(terms):
-            query = terms[asked : asked + size]
-            postings = joined_ranges(self._starts[query], self._doc_counts[query])
-            postings = postings[eligible[self._docs[postings]]]
-            if len(postings):
-                scores = np.bincount(self._docs[postings], self._weights[postings])
-                found = np.flatnonzero(scores > 0)
-                return found[np.argsort(-scores[found], kind="stable")]
-            asked, size = asked + size, 2 * size
-        return np.empty(0, np.int64)
+        if not len(terms):
+            return np.empty(0, np.int64)
+        common, rare = terms[self._is_common[terms]], terms[~self._is_common[terms]]
+        postings = joined_ranges(self._starts[rare], self._doc_counts[rare])
+        scores = self._common_weights[self._rows[common]].sum(axis=0)
+        scores += np.bincount(self._docs[postings], self._weights[postings], self._n_docs)
+        found = np.flatnonzero(eligible & (scores > 0))
+        return found[np.argsort(-scores[found], kind="stable")]

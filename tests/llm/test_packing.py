@@ -44,6 +44,25 @@ def test_neighbours_are_ranked_by_bm25():
     assert [score(docs[index]) for index in found] == pytest.approx(sorted(filter(None, map(score, docs[10:])))[::-1])
 
 
+def test_long_seeds_are_scored_by_all_their_terms():
+    rng = random.Random(5)
+    terms = random_words(rng, 4000)
+    weights = [1 / rank for rank in range(10, 4010)]
+    docs = [Counter(rng.choices(terms, weights, k=900 if n < 5 else rng.randint(1, 400))) for n in range(200)]
+    holders, mean_length = Counter(term for doc in docs for term in doc), np.mean([doc.total() for doc in docs])
+    idf = {term: math.log(1 + (200.5 - count) / (count + 0.5)) for term, count in holders.items()}
+
+    def score(seed: Counter, doc: Counter) -> float:
+        damping = 1.2 * (0.25 + 0.75 * doc.total() / mean_length)
+        return sum(idf[term] * doc[term] * 2.2 / (doc[term] + damping) for term in seed)
+
+    index = Bm25Index(split_words(pa.array(" ".join(doc.elements()) for doc in docs)))
+    for number, seed in enumerate(docs[:5]):
+        assert sum(holders[term] > 1 for term in seed) > 300
+        found = [score(seed, docs[doc]) for doc in index.neighbours(number, np.arange(200) >= 20)]
+        assert found == pytest.approx(sorted(filter(None, (score(seed, doc) for doc in docs[20:])))[::-1])
+
+
 def test_every_id_lies_in_exactly_one_piece(frame):
     rng = random.Random(3)
     texts = [*ODD_TEXTS, *(prose(rng, rng.randint(1, 90)) for _ in range(150)), prose(rng, 8000)]
