@@ -70,16 +70,14 @@ def fit_katz_model(
     docs: DataFrame,
     path: str,
     order: int = 3,
-    min_count: int = 2,
     shard_tokens: int = 1_250_000,
     block_bytes: int = BLOCK_BYTES,
 ) -> KatzModel:
     """Count the n-grams of every whole ``text`` and store the model in the folder ``path``, which must not hold one.
 
     Tokens are the words, with A-Z lower-cased, and an end that is also the context of the first word. Small counts are
-    discounted by Good-Turing. From order 3 on, n-grams below ``min_count`` enter the discounts but, as in Katz's paper,
-    not the table: their whole mass backs off. Backoff weights make the probabilities of each context sum to 1 over the
-    vocabulary and one class of unknown words.
+    discounted by Good-Turing. Every n-gram is stored, also one seen only once. Backoff weights make the probabilities
+    of each context sum to 1 over the vocabulary and one class of unknown words.
 
     A null or empty text is the end alone, repeated rows count again, and columns but ``doc_id`` and ``text`` are
     ignored. Without any rows, every token is unknown and has probability 1.
@@ -91,7 +89,7 @@ def fit_katz_model(
             sharding = Sharding.of(blocks, shard_tokens)
             build_vocabulary(blocks, sharding).write.parquet(f"{path}/vocabulary")
             blocks = scratch.keep(encode_blocks(blocks, _read_table(spark, f"{path}/vocabulary"), sharding))
-        counted = scratch.keep(_count_ngrams(blocks, order, min_count, sharding.n_shards))
+        counted = scratch.keep(_count_ngrams(blocks, order, sharding.n_shards))
         estimates = _estimate(counted, order)
         counts = counted.select(PARCELS.names)
         lower_counts = scratch.keep(_lower_order_counts(counts, order, sharding.n_shards))
@@ -175,7 +173,7 @@ def _distinct_ngrams(tokens: np.ndarray, order: int) -> Iterator[tuple[np.ndarra
         yield np.stack([words[firsts] for words in history[:n]]), ranks
 
 
-def _count_ngrams(blocks: DataFrame, order: int, min_count: int, n_shards: int) -> DataFrame:
+def _count_ngrams(blocks: DataFrame, order: int, n_shards: int) -> DataFrame:
     def count(block: Inbox) -> Iterator[pa.RecordBatch]:
         for distinct, ranks in _distinct_ngrams(block.records("tokens", 1)[0], order):
             within_document = (distinct[1:-1] != BOUNDARY).all(axis=0)
@@ -188,8 +186,7 @@ def _count_ngrams(blocks: DataFrame, order: int, min_count: int, n_shards: int)
             records = shard.records(_label(n), n + 1)
             distinct, ranks = distinct_rows(records[:n])
             counts = np.bincount(ranks, records[n]).astype(np.int64)
-            kept = np.flatnonzero(counts >= (min_count if n > 2 else 1))
-            parcel = hold(_label(n), np.vstack([distinct.take(kept, axis=1), counts[kept]]), shard.address)
+            parcel = hold(_label(n), np.vstack([distinct, counts]), shard.address)
             spectrum = np.bincount(counts.clip(max=MAX_DISCOUNTED + 2), minlength=MAX_DISCOUNTED + 3)
             yield pa.record_batch([*parcel.columns, [spectrum], [counts.sum()]], schema=_COUNTED)
 

@@ -7,6 +7,7 @@ import pytest
 
 from panelcast.llm import queries
 from panelcast.llm.katz import fit_katz_model, good_turing_discounts, load_katz_model, score_documents
+from panelcast.llm.parcels import count_records
 from tests.llm.made_up import DOCS, ODD_TEXTS, lower_words_of, random_words, with_clashes
 
 
@@ -32,7 +33,7 @@ class PlainKatz:
     def stored(self, context: tuple) -> dict:
         words = self.followers.get(context, Counter())
         total, discounts = words.total() + (words.total() > 5), self.discounts[len(context)]
-        return {word: n * discounts[min(n, 6)] / total for word, n in words.items() if n > 1 or len(context) < 2}
+        return {word: n * discounts[min(n, 6)] / total for word, n in words.items()}
 
     @cache
     def probability(self, context: tuple, word: str | None) -> float:
@@ -76,6 +77,13 @@ def test_scores_equal_a_plain_model_that_sums_to_one(spark, frame, tmp_path, ord
         assert sum(plain.probability(context, word) for word in [*unigrams, None]) == pytest.approx(1, abs=1e-12)
 
 
+def test_a_trigram_seen_once_is_matched(frame, tmp_path):
+    model = fit_katz_model(frame(DOCS, enumerate(["a b c", "d b e"])), str(tmp_path))
+    # Both texts consist of bigrams with equal counts, so only the trigrams tell them apart.
+    seen, unseen = score_documents(frame(DOCS, enumerate(["a b c", "a b e"])), model).orderBy("doc_id").collect()
+    assert count_records(model.ngrams, "3-grams") == 6 and seen.score > unseen.score
+
+
 def test_empty_tables(frame, tmp_path):
     model = fit_katz_model(frame(DOCS, []), str(tmp_path))
     assert tuple(score_documents(frame(DOCS, [(1, "a b")]), model).first()) == (1, 3, 0, 0.0, 0.0)
