@@ -13,31 +13,40 @@ from pyspark.sql import functions as F
 from panelcast.llm.columns import WORD, text_of
 
 DEFAULT_SCALE = 8
+SHINGLE_CHARS = 10
 _MAX_HASH = (1 << 63) - 1
+# Hashes up to this are kept at every scale up to 1,024.
+_LOW_HASH = _MAX_HASH >> 10
+# In UTF-32 all characters are equally wide, so a shingle is cut out without scanning the text before it.
+_CHAR_BYTES = 4
 
 
-def fingerprint_documents(docs: DataFrame, scale: int = DEFAULT_SCALE, shingle_words: int = 5) -> DataFrame:
+def fingerprint_documents(docs: DataFrame, scale: int = DEFAULT_SCALE, shingle_chars: int = SHINGLE_CHARS) -> DataFrame:
     """Add the ``sketch`` of each whole ``text``. Nothing is shuffled.
 
     Texts that differ only in case and spacing get equal sketches, and so do repeated rows. The sketch of a null or
-    empty text is empty, and that of a text with few more words than ``scale`` may be. Other columns pass through,
-    unless they are named ``sketch``.
+    empty text is empty, and one of ``n`` distinct shingles is empty with probability ``(1 - 1 / scale) ** n``.
+    Other columns pass through, unless they are named ``sketch``.
     """
-    return docs.withColumn("sketch", sketch(text_of("text"), scale, shingle_words))
+    return docs.withColumn("sketch", sketch(text_of("text"), scale, shingle_chars))
 
 
-def sketch(text: Column, scale: int = DEFAULT_SCALE, shingle_words: int = 5) -> Column:
-    """The kept hashes of a text, ascending. A text with fewer than ``shingle_words`` words is one shingle."""
+def sketch(text: Column, scale: int = DEFAULT_SCALE, shingle_chars: int = SHINGLE_CHARS) -> Column:
+    """The kept hashes of a text, ascending. A shingle starts at every character, so even a few words have many.
 
-    def shingle_hashes(words: Column) -> Column:
-        def shingle_at(start: Column) -> Column:
-            return F.xxhash64(*(F.get(words, start + step) for step in range(shingle_words))).bitwiseAND(_MAX_HASH)
+    A text too short for a shingle gets one low hash of all of it, which tells it from other such texts.
+    """
+    width = _CHAR_BYTES * shingle_chars
 
-        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - shingle_words, F.lit(0)))
-        return F.when(F.size(words) > 0, F.transform(starts, shingle_at)).otherwise(F.array())
+    def shingle_hashes(chars: Column) -> Column:
+        size = F.octet_length(chars)
+        starts = F.sequence(F.lit(1), size - width + 1, F.lit(_CHAR_BYTES))
+        shingles = F.transform(starts, lambda start: F.xxhash64(F.substring(chars, start, width)).bitwiseAND(_MAX_HASH))
+        whole = F.array(F.xxhash64(chars).bitwiseAND(_LOW_HASH))
+        return F.when(size >= width, shingles).when(size > 0, whole).otherwise(F.array())
 
-    word_hashes = F.transform(F.regexp_extract_all(F.lower(text), F.lit(WORD), 0), lambda word: F.xxhash64(word))
-    return F.sort_array(F.array_distinct(coarsen(_once(word_hashes, shingle_hashes), scale)))
+    chars = F.encode(F.array_join(F.regexp_extract_all(F.lower(text), F.lit(WORD), 0), " "), "UTF-32")
+    return F.sort_array(F.array_distinct(coarsen(_once(chars, shingle_hashes), scale)))
 
 
 def coarsen(hashes: Column, scale: int) -> Column:

@@ -12,8 +12,8 @@ def test_every_hash_below_the_threshold_is_kept(frame):
     docs = frame(DOCS, enumerate(texts))
     whole, scaled = by_id(fingerprint_documents(docs, scale=1)), by_id(fingerprint_documents(docs, scale=8))
     for index, text in enumerate(texts):
-        words = words_of((text or "").lower())
-        shingles = {tuple(words[start : start + 5]) for start in range(max(len(words) - 4, bool(words)))}
+        chars = " ".join(words_of((text or "").lower()))
+        shingles = {chars[start : start + 10] for start in range(max(len(chars) - 9, bool(chars)))}
         assert len(whole[index].sketch) == len(shingles)
         assert scaled[index].sketch == [value for value in whole[index].sketch if value < 1 << 60]
 
@@ -27,6 +27,17 @@ def test_containment_of_a_passage_in_a_book(frame):
     assert inward == pytest.approx(0.5, abs=0.1) and outward == pytest.approx(0.02, abs=0.01)
 
 
+def test_short_texts_are_told_apart_and_found_in_a_book(frame):
+    rng = random.Random(5)
+    lines = [prose(rng, 10) for _ in range(40)]
+    texts = [" ".join(lines), *lines, "yes", "no", "a b"]
+    docs = fingerprint_documents(frame(DOCS, enumerate(texts)))
+    rows = by_id(docs)
+    assert len({tuple(row.sketch) for row in rows.values() if row.sketch}) == len(texts)
+    found = docs.where("doc_id between 1 and 40").select(containment(docs.sketch, F.lit(rows[0].sketch)))
+    assert [share for (share,) in found.collect()] == [1.0] * 40
+
+
 def test_sketches_merge_and_coarsen_exactly(frame):
     words = prose(random.Random(3), 600).split()
     parts = frame("head string, tail string, whole string", [tuple(map(" ".join, (words[:304], words[300:], words)))])
