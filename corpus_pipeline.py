@@ -4,6 +4,7 @@ Each stage takes ``(spark, docs, sf_dir)``. All but the last return rows with th
 treated as the stage's operator documents it, and an empty table stays empty.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,12 +12,13 @@ from panelcast.llm.columns import text_of, word_count
 from panelcast.llm.curriculum import cycle_schedules, plan_curriculum, training_order
 from panelcast.llm.jaccard import drop_near_duplicates
 from panelcast.llm.language import UNDETERMINED, fit_language_filters, identify_languages
-from panelcast.llm.packing import pack_by_retrieval
+from panelcast.llm.packing import MAX_PHASES, SHARD_BYTES, pack_by_retrieval
 from panelcast.llm.quality import clean_documents
 from panelcast.llm.queries import BUDGET_RATIO, END_ID, SCHEDULES, read_corpus_table, tokenizer_file
-from panelcast.sources.scratch import ScratchFolder, scratch_scope
+from panelcast.sources.scratch import ScratchFolder, materialize, scratch_scope
 
 MIN_LANGUAGE_SCORE = 0.5
+_PHASE_ROWS = 512
 
 
 def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,12 +54,22 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return training_order(plan_curriculum(sized, cycle_schedules(docs, SCHEDULES), BUDGET_RATIO)).select("doc.*")
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """The pieces of the training sequences, with their token ids.
 
-    The files of a range-sorted table are named in its order, so sequence ids follow the curriculum from file to file.
+    The files of a range-sorted table are named in its order, and each is sorted. So runs of rows within the files are
+    the phases, and sequence ids follow the curriculum from shard to shard at any number of files. Rows that do not
+    come straight from files are first stored in their order.
     """
-    return pack_by_retrieval(docs, tokenizer_file(), END_ID, phase=F.input_file_name())
+    try:
+        origin = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        docs = materialize(docs, "ordered")
+        origin = docs.metadataColumn("_metadata")
+    # Half of the phases are left for the runs that the end of a file cuts short.
+    run_rows = max(_PHASE_ROWS, 2 * docs.count() // MAX_PHASES + 1)
+    phase = F.struct(origin["file_path"].alias("file"), F.floor(origin["row_index"] / run_rows).alias("run"))
+    return pack_by_retrieval(docs, tokenizer_file(), END_ID, shard_bytes=shard_bytes, phase=phase)
 
 
 STAGES = [

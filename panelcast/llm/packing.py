@@ -19,6 +19,7 @@ from panelcast.session import shuffle_partitions
 from panelcast.sources.scratch import materialize
 
 MAX_PHASES = 1 << 20
+SHARD_BYTES = 12 << 20
 _RUN_LENGTH = 1024
 _PIECES = """doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long,
     copy long"""
@@ -29,7 +30,7 @@ def pack_by_retrieval(
     tokenizer_file: str,
     end_id: int,
     window: int = 2048,
-    shard_bytes: int = 12 << 20,
+    shard_bytes: int = SHARD_BYTES,
     phase: Column | None = None,
     with_ids: bool = True,
 ) -> DataFrame:

@@ -1,9 +1,11 @@
 import random
 
+import pytest
+
 import corpus_pipeline
 from panelcast.sources import folders
 from panelcast.sources.scratch import ScratchFolder, materialize
-from tests.llm.made_up import prose, with_clashes
+from tests.llm.made_up import DOCS, prose, with_clashes
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -38,6 +40,16 @@ def test_each_stage_takes_effect(spark, frame):
     assert sorted(packed.doc_id) == sorted(seen["mixing"].doc_id) and packed.length.equals(packed.doc_tokens)
 
 
+@pytest.mark.parametrize("n_files", [0, 1, 2])
+def test_shards_follow_the_curriculum_at_any_number_of_files(spark, frame, tmp_path, n_files):
+    docs = frame(DOCS, [(n, f"{n:036}") for n in reversed(range(2048))]).coalesce(1)
+    if n_files:
+        docs.write.option("maxRecordsPerFile", 2048 // n_files).parquet(str(tmp_path / "mixed"))
+        docs = spark.read.parquet(str(tmp_path / "mixed"))
+    pieces = corpus_pipeline.pack_sequences(spark, docs, "", shard_bytes=51_200).collect()
+    assert {(piece.doc_id // 512, piece.sequence_id >> 32) for piece in pieces} == {(3, 0), (2, 1), (1, 2), (0, 3)}
+
+
 def test_unlabelled_documents_keep_all_texts_with_letters(spark, frame):
     docs = frame(DOCUMENTS, [(1, "Words.", None, None, None), (2, "123", None, None, None)])
     assert [row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [1]
