@@ -4,9 +4,12 @@ from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from panelcast.incremental.appends import RollingFeatureTable
 from panelcast.operators import series
-from panelcast.operators.rolling import add_open_day_rolling, add_open_week
+from panelcast.operators.rolling import add_open_day_rolling, add_open_week, add_rolling_features
+from tests.comparison import assert_same_rows
 
 PANEL = "row_id bigint, location_id bigint, obs_date date, city_id bigint, daily_sales double, daily_tips double"
 FIRST_DAY = date(2025, 1, 1)
@@ -26,3 +29,11 @@ def largest_part(rows: DataFrame, part: str = "spark_partition_id()") -> int:
 
 def test_open_day_windows_run_in_bounded_tasks(panel):
     assert largest_part(add_open_week(add_open_day_rolling(panel))) <= 2 * TASK_ROWS
+
+
+def test_increments_are_appended_in_bounded_tasks(spark, panel, tmp_path):
+    table, is_history = RollingFeatureTable(spark, str(tmp_path), impute=False), F.dayofmonth("obs_date") < 4
+    table.apply("history", panel.where(is_history))
+    table.apply("last-day", panel.where(~is_history))
+    assert largest_part(table.read(), "input_file_name()") <= 2 * TASK_ROWS
+    assert_same_rows(table.read().drop("increment"), add_rolling_features(panel.fillna(0.0, ["daily_tips"])))
