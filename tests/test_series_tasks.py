@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from panelcast.incremental.appends import RollingFeatureTable
 from panelcast.operators import series
 from panelcast.operators.rolling import add_open_day_rolling, add_open_week, add_rolling_features
+from panelcast.plans.preparation import repair_panel
 from tests.comparison import assert_same_rows
 
 PANEL = "row_id bigint, location_id bigint, obs_date date, city_id bigint, daily_sales double, daily_tips double"
@@ -37,3 +38,10 @@ def test_increments_are_appended_in_bounded_tasks(spark, panel, tmp_path):
     table.apply("last-day", panel.where(~is_history))
     assert largest_part(table.read(), "input_file_name()") <= 2 * TASK_ROWS
     assert_same_rows(table.read().drop("increment"), add_rolling_features(panel.fillna(0.0, ["daily_tips"])))
+
+
+def test_training_features_are_built_in_bounded_tasks(panel):
+    repaired = repair_panel(panel)
+    rolled = add_rolling_features(repaired.with_stored_rates().series())
+    assert largest_part(rolled) <= 2 * TASK_ROWS
+    assert_same_rows(rolled, add_rolling_features(repaired.imputed))
