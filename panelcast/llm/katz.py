@@ -28,6 +28,8 @@ from panelcast.sources.scratch import ScratchFolder, materialize
 # Counts above this are trusted as they are.
 MAX_DISCOUNTED = 5
 BLOCK_BYTES = 8 << 20
+# The counts of up to so many n-grams take less room than the two floating-point sums of their context.
+_MAX_LISTED = 4
 
 _COUNTED = PARCELS.append(pa.field("spectrum", pa.list_(pa.int64()))).append(pa.field("uses", pa.int64()))
 _SCORES = pa.schema(
@@ -232,12 +234,23 @@ def _with_backoff_weights(counts: DataFrame, estimates: Estimates, n_shards: int
             contexts, ranks = distinct_rows(records[1:n])
             masses = estimates.discounted(n, records[n]), estimates.discounted(n - 1, lower_counts)
             sums = [np.bincount(ranks, mass).view(np.int64) for mass in masses]
-            yield send(f"masses of {n - 1}", np.vstack([contexts, *sums]), shard_of(contexts, n_shards), shard.address)
+            is_rare = np.bincount(ranks) <= _MAX_LISTED
+            summed = np.vstack([field[~is_rare] for field in (*contexts, *sums)])
+            listed = np.vstack([records[1:], lower_counts]).compress(is_rare[ranks], axis=1)
+            for name, part in (("masses", summed), ("continuations", listed)):
+                yield send(f"{name} of {n - 1}", part, shard_of(part[:-2], n_shards), shard.address)
+
+    def read_masses(shard: Inbox, n: int) -> np.ndarray:
+        listed = shard.records(f"continuations of {n}", n + 2)
+        if n < estimates.order:
+            listed[n] = estimates.discounted(n + 1, listed[n]).view(np.int64)
+            listed[n + 1] = estimates.discounted(n, listed[n + 1]).view(np.int64)
+        return np.hstack([shard.records(f"masses of {n}", n + 2), listed])
 
     def weigh(shard: Inbox) -> Iterator[pa.RecordBatch]:
         for n in range(1, estimates.order + 1):
             records, lower_counts = read(shard, n)
-            masses = shard.records(f"masses of {n}", n + 2)
+            masses = read_masses(shard, n)
             # Every context is itself a stored n-gram, and those are ascending, so its rank is its place.
             places = distinct_rows(np.hstack([records[:n], masses[:n]]))[1][records.shape[1] :]
             mass, lower_mass = (np.bincount(places, part.view(float), records.shape[1]) for part in masses[n:])

@@ -5,9 +5,9 @@ from functools import cache
 
 import pytest
 
-from panelcast.llm import queries
+from panelcast.llm import katz, queries
 from panelcast.llm.katz import fit_katz_model, good_turing_discounts, load_katz_model, score_documents
-from panelcast.llm.parcels import count_records
+from panelcast.llm.parcels import count_records, gather
 from tests.llm.made_up import DOCS, ODD_TEXTS, lower_words_of, random_words, with_clashes
 
 
@@ -84,6 +84,21 @@ def test_a_trigram_seen_once_is_matched(frame, tmp_path):
     assert count_records(model.ngrams, "3-grams") == 6 and seen.score > unseen.score
 
 
+def test_backoff_weights_of_rare_contexts_take_few_bytes_per_ngram(frame, tmp_path, monkeypatch):
+    rng, shuffled_bytes = random.Random(0), []
+    words = random_words(rng, 200)
+    docs = frame(DOCS, [(n, " ".join(rng.choices(words, k=500))) for n in range(200)])
+
+    def measured(parcels, *arguments):
+        sent = parcels.where("label NOT LIKE '%-grams%'")
+        shuffled_bytes.append(sent.selectExpr("nvl(sum(length(body)), 0)").first()[0])
+        return gather(parcels, *arguments)
+
+    monkeypatch.setattr(katz, "gather", measured)
+    model = fit_katz_model(docs, str(tmp_path), shard_tokens=8000)
+    assert 0 < max(shuffled_bytes) < 5 * count_records(model.ngrams, "3-grams")
+
+
 def test_empty_tables(frame, tmp_path):
     model = fit_katz_model(frame(DOCS, []), str(tmp_path))
     assert tuple(score_documents(frame(DOCS, [(1, "a b")]), model).first()) == (1, 3, 0, 0.0, 0.0)
