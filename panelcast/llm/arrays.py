@@ -3,7 +3,7 @@
 Lists of unequal length are held as one flat array with ``bounds``: list ``i`` is ``flat[bounds[i]:bounds[i + 1]]``.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 
@@ -83,8 +83,11 @@ def is_repeated(hashes: np.ndarray) -> np.ndarray:
 
 def sort_order(keys: np.ndarray) -> np.ndarray:
     """The stable order of non-negative integers. Sorting values is far quicker, so positions ride along if they fit."""
-    position_bits = len(keys).bit_length()
-    if int(keys.max(initial=0)).bit_length() + position_bits > 64:
+    largest, position_bits = int(keys.max(initial=0)), len(keys).bit_length()
+    if largest.bit_length() <= 16:
+        # NumPy sorts such short integers in linear time.
+        return np.argsort(keys.astype(np.min_scalar_type(largest)), kind="stable")
+    if largest.bit_length() + position_bits > 64:
         return np.argsort(keys, kind="stable")
     tagged = keys.astype(np.uint64)
     tagged <<= position_bits
@@ -98,15 +101,33 @@ def distinct_prefixes(columns: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarra
     """For the first 1, 2, ... of some non-negative columns: where each distinct row first is, and each row's rank."""
     ranks = np.int64(0)
     for column in columns:
-        keys = ranks * np.int64(column.max(initial=0) + 1) + column
-        order = sort_order(keys)
-        starts = run_starts(keys[order])
-        ranks = np.empty(len(keys), np.int32)
-        ranks[order] = np.cumsum(starts, dtype=np.int32) - 1
-        yield order[starts], ranks
+        firsts, ranks = _distinct(ranks * np.int64(column.max(initial=0) + 1) + column)
+        yield firsts, ranks
 
 
 def distinct_rows(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct rows of non-negative columns, ascending, and each row's rank among them."""
     *_, (firsts, ranks) = distinct_prefixes(columns)
     return columns.take(firsts, axis=1), ranks
+
+
+def distinct_sorted_rows(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``distinct_rows`` for rows that are ascending already."""
+    starts = np.any([run_starts(column) for column in columns], axis=0)
+    return columns.compress(starts, axis=1), np.cumsum(starts, dtype=np.int32) - 1
+
+
+def take_rows(columns: Sequence[np.ndarray], rows: np.ndarray) -> np.ndarray:
+    """Some ``rows`` of 64-bit columns as one matrix, without holding a second copy of it meanwhile."""
+    taken = np.empty((len(columns), len(rows)), np.int64)
+    for index, column in enumerate(columns):
+        taken[index] = column[rows]
+    return taken
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = sort_order(keys)
+    starts = run_starts(keys[order])
+    ranks = np.empty(len(keys), np.int32)
+    ranks[order] = np.cumsum(starts, dtype=np.int32) - 1
+    return order[starts], ranks

@@ -15,21 +15,40 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from panelcast.llm.arrays import distinct_prefixes, distinct_rows, list_sums
-from panelcast.llm.parcels import PARCELS, Inbox, ask, for_each, freeing_shuffles, gather, hold, look_up, send, shard_of
+from panelcast.llm.arrays import distinct_prefixes, distinct_rows, distinct_sorted_rows, list_sums, take_rows
+from panelcast.llm.parcels import (
+    PARCELS,
+    PARQUET_OPTIONS,
+    Inbox,
+    ask,
+    block_turns,
+    for_each,
+    freeing_shuffles,
+    gather,
+    hold,
+    look_up,
+    parcel_folder,
+    send,
+    shard_of,
+    shard_turns,
+    small_batches,
+)
 from panelcast.llm.vocabulary import BOUNDARY, Sharding, build_vocabulary, encode_blocks, read_blocks
 from panelcast.sources import folders
-from panelcast.sources.scratch import ScratchFolder, materialize
+from panelcast.sources.scratch import materialize
 
 # Counts above this are trusted as they are.
 MAX_DISCOUNTED = 5
-BLOCK_BYTES = 8 << 20
+# A task's arrays take over twenty times the bytes of its block's text. A shard is sized to take about as much.
+BLOCK_BYTES = 4 << 20
 # The counts of up to so many n-grams take less room than the two floating-point sums of their context.
 _MAX_LISTED = 4
+# The shards take so many turns, so that no shuffle puts a second copy of the whole model on disk.
+_SHARD_TURNS = 4
 
 _COUNTED = PARCELS.append(pa.field("spectrum", pa.list_(pa.int64()))).append(pa.field("uses", pa.int64()))
 _SCORES = pa.schema(
@@ -72,7 +91,7 @@ def fit_katz_model(
     docs: DataFrame,
     path: str,
     order: int = 3,
-    shard_tokens: int = 1_250_000,
+    shard_tokens: int = 625_000,
     block_bytes: int = BLOCK_BYTES,
 ) -> KatzModel:
     """Count the n-grams of every whole ``text`` and store the model in the folder ``path``, which must not hold one.
@@ -85,18 +104,22 @@ def fit_katz_model(
     ignored. Without any rows, every token is unknown and has probability 1.
     """
     spark = docs.sparkSession
-    with freeing_shuffles(spark), ScratchFolder(spark, "counts") as scratch:
-        with ScratchFolder(spark, "blocks") as early:
-            blocks = early.keep(read_blocks(docs, block_bytes))
-            sharding = Sharding.of(blocks, shard_tokens)
-            build_vocabulary(blocks, sharding).write.parquet(f"{path}/vocabulary")
-            blocks = scratch.keep(encode_blocks(blocks, _read_table(spark, f"{path}/vocabulary"), sharding))
-        counted = scratch.keep(_count_ngrams(blocks, order, sharding.n_shards))
-        estimates = _estimate(counted, order)
-        counts = counted.select(PARCELS.names)
-        lower_counts = scratch.keep(_lower_order_counts(counts, order, sharding.n_shards))
-        ngrams = _with_backoff_weights(counts.union(lower_counts), estimates, sharding.n_shards)
-        ngrams.write.partitionBy("label").parquet(f"{path}/ngrams")
+    with (
+        freeing_shuffles(spark),
+        parcel_folder(spark, "blocks") as early,
+        parcel_folder(spark, "encoded") as late,
+        parcel_folder(spark, "counts") as scratch,
+    ):
+        blocks = early.keep(read_blocks(docs, block_bytes))
+        sharding = Sharding.of(blocks, shard_tokens)
+        with small_batches(spark):
+            _writer(build_vocabulary(blocks, sharding)).parquet(f"{path}/vocabulary")
+            blocks = late.keep(encode_blocks(blocks, _read_table(spark, f"{path}/vocabulary"), sharding))
+            early.discard()
+            counted = scratch.keep(_count_ngrams(blocks, order, sharding.n_shards))
+            late.discard()
+            estimates = _estimate(counted, order)
+            _store_with_backoff_weights(counted.select(PARCELS.names), estimates, sharding.n_shards, f"{path}/ngrams")
     summary = {"estimates": estimates._asdict(), "sharding": sharding._asdict()}
     folders.write_bytes(spark, f"{path}/model.json", json.dumps(summary).encode())
     return load_katz_model(spark, path)
@@ -108,11 +131,12 @@ def load_katz_model(spark: SparkSession, path: str) -> KatzModel:
     return KatzModel(Estimates(**summary["estimates"]), Sharding(**summary["sharding"]), *tables)
 
 
-def score_documents(docs: DataFrame, model: KatzModel, waves: int = 2, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def score_documents(docs: DataFrame, model: KatzModel, waves: int = 3, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens``, ``n_known`` and ``score``, the log10 probability of its whole ``text``.
 
     Each block of text asks the shards about its distinct n-grams, and then runs the recursion for every token. The
-    blocks take turns in ``waves``, which divides the disk space that questions and answers need.
+    blocks take turns in up to ``waves``, which divides the disk space that questions and answers need. Within a wave
+    the shards take turns too, so only a part of the model is shuffled at a time.
 
     ``base_score`` is the same by add-one unigrams, for comparison. A null or empty text is the end token alone. Every
     row gets a result, also if it is repeated or has no id. Other columns are ignored.
@@ -128,16 +152,23 @@ def score_documents(docs: DataFrame, model: KatzModel, waves: int = 2, block_byt
         yield _score_block(block, estimates, sharding.n_shards)
 
     def score_wave(blocks: DataFrame) -> DataFrame:
-        questions = for_each(blocks.where("label = 'tokens'"), ask_ngrams)
-        with ScratchFolder(spark, "answers") as scratch:
-            answers = scratch.keep(look_up(questions, ngrams, layouts, sharding.lanes_for(blocks)))
-            return materialize(gather(blocks.union(answers), score_block, _SCORES), "scores")
-
-    with freeing_shuffles(spark), ScratchFolder(spark, "encoded") as late:
-        with ScratchFolder(spark, "blocks") as early:
-            encoded = late.keep(encode_blocks(early.keep(read_blocks(docs, block_bytes)), vocabulary, sharding))
-        turn = F.pmod(F.xxhash64("address"), F.lit(waves))
-        return reduce(DataFrame.union, [score_wave(encoded.where(turn == wave)) for wave in range(waves)])
+        lanes = sharding.lanes_for(blocks)
+        with parcel_folder(spark, "answers") as scratch:
+            with parcel_folder(spark, "questions") as asked:
+                questions = asked.keep(for_each(blocks.where("label = 'tokens'"), ask_ngrams))
+                answers = [
+                    scratch.keep(look_up(questions.where(turn), ngrams.where(turn), layouts, lanes))
+                    for turn in shard_turns(spark, sharding.n_shards, _SHARD_TURNS)
+                ]
+            return materialize(gather(reduce(DataFrame.union, answers, blocks), score_block, _SCORES), "scores")
+
+    with freeing_shuffles(spark), parcel_folder(spark, "blocks") as early, parcel_folder(spark, "encoded") as late:
+        texts = early.keep(read_blocks(docs, block_bytes))
+        turns = block_turns(spark, texts.where("label = 'tokens'").count(), waves)
+        with small_batches(spark):
+            encoded = [late.keep(encode_blocks(texts.where(turn), vocabulary, sharding)) for turn in turns]
+            early.discard()
+            return reduce(DataFrame.union, map(score_wave, encoded))
 
 
 def good_turing_discounts(spectrum: list[int]) -> list[float]:
@@ -163,32 +194,42 @@ def _label(n: int) -> str:
     return f"{n}-grams"
 
 
+def _writer(table: DataFrame) -> DataFrameWriter:
+    return table.write.options(**PARQUET_OPTIONS)
+
+
 def _read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(from_arrow_schema(PARCELS)).parquet(path)
 
 
 def _distinct_ngrams(tokens: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each order, a block's distinct n-grams and which of them ends at each token."""
-    padded = np.pad(tokens, (order - 1, 0), constant_values=BOUNDARY)
+    # Narrow ids stay in the processor's cache while they are picked.
+    narrow = np.int32 if tokens.max() < np.iinfo(np.int32).max else np.int64
+    padded = np.pad(tokens.astype(narrow), (order - 1, 0), constant_values=BOUNDARY)
     history = np.lib.stride_tricks.sliding_window_view(padded, len(tokens))[::-1]
     for n, (firsts, ranks) in enumerate(distinct_prefixes(history), 1):
-        yield np.stack([words[firsts] for words in history[:n]]), ranks
+        yield take_rows(history[:n], firsts), ranks
 
 
 def _count_ngrams(blocks: DataFrame, order: int, n_shards: int) -> DataFrame:
+    """Each shard's n-grams in ascending order, laid out as in the model but with log backoff weights of 0."""
+
     def count(block: Inbox) -> Iterator[pa.RecordBatch]:
         for distinct, ranks in _distinct_ngrams(block.records("tokens", 1)[0], order):
             within_document = (distinct[1:-1] != BOUNDARY).all(axis=0)
             uses = np.bincount(ranks[1:], minlength=distinct.shape[1])
-            records = np.vstack([distinct, uses]).compress(within_document & (uses > 0), axis=1)
-            yield send(_label(len(distinct)), records, shard_of(records[:-1], n_shards))
+            records = take_rows([*distinct, uses], np.flatnonzero(within_document & (uses > 0)))
+            del distinct, uses
+            yield send(_label(len(records) - 1), records, shard_of(records[:-1], n_shards))
 
     def add_up(shard: Inbox) -> Iterator[pa.RecordBatch]:
         for n in range(1, order + 1):
             records = shard.records(_label(n), n + 1)
             distinct, ranks = distinct_rows(records[:n])
             counts = np.bincount(ranks, records[n]).astype(np.int64)
-            parcel = hold(_label(n), np.vstack([distinct, counts]), shard.address)
+            del records
+            parcel = hold(_label(n), np.vstack([distinct, counts, np.zeros_like(counts)]), shard.address)
             spectrum = np.bincount(counts.clip(max=MAX_DISCOUNTED + 2), minlength=MAX_DISCOUNTED + 3)
             yield pa.record_batch([*parcel.columns, [spectrum], [counts.sum()]], schema=_COUNTED)
 
@@ -211,22 +252,22 @@ def _lower_order_counts(counts: DataFrame, order: int, n_shards: int) -> DataFra
 
     def ask_lower(shard: Inbox) -> Iterator[pa.RecordBatch]:
         for n in range(2, order + 1):
-            shorter, _ = distinct_rows(shard.records(_label(n), n + 1)[: n - 1])
+            shorter, _ = distinct_sorted_rows(shard.records(_label(n), n + 2)[: n - 1])
             yield ask(_label(n - 1), shorter, n_shards, shard.address)
 
-    layouts = {_label(n): (n, 1) for n in range(1, order)}
+    layouts = {_label(n): (n, 2) for n in range(1, order)}
     return look_up(for_each(counts, ask_lower), counts.where(F.col("label") != _label(order)), layouts)
 
 
-def _with_backoff_weights(counts: DataFrame, estimates: Estimates, n_shards: int) -> DataFrame:
+def _store_with_backoff_weights(counts: DataFrame, estimates: Estimates, n_shards: int, path: str) -> None:
     """backoff(h) = (1 - sum of P(w | h)) / (1 - sum of P(w | shorter h)), both over the stored continuations w of h."""
 
     def read(shard: Inbox, n: int) -> tuple[np.ndarray, np.ndarray]:
-        records = shard.records(_label(n), n + 1)
+        records = shard.records(_label(n), n + 2)[:-1]
         if n == 1:
             return records, np.full(records.shape[1], estimates.train_tokens)
-        shorter, ranks = distinct_rows(records[: n - 1])
-        return records, shard.answers(_label(n - 1), 1, shorter, n_shards)[0][ranks]
+        shorter, ranks = distinct_sorted_rows(records[: n - 1])
+        return records, shard.answers(_label(n - 1), 2, shorter, n_shards)[0][ranks]
 
     def report_masses(shard: Inbox) -> Iterator[pa.RecordBatch]:
         for n in range(2, estimates.order + 1):
@@ -236,19 +277,18 @@ def _with_backoff_weights(counts: DataFrame, estimates: Estimates, n_shards: int
             sums = [np.bincount(ranks, mass).view(np.int64) for mass in masses]
             is_rare = np.bincount(ranks) <= _MAX_LISTED
             summed = np.vstack([field[~is_rare] for field in (*contexts, *sums)])
-            listed = np.vstack([records[1:], lower_counts]).compress(is_rare[ranks], axis=1)
+            listed = take_rows([*records[1:], lower_counts], np.flatnonzero(is_rare[ranks]))
             for name, part in (("masses", summed), ("continuations", listed)):
                 yield send(f"{name} of {n - 1}", part, shard_of(part[:-2], n_shards), shard.address)
 
     def read_masses(shard: Inbox, n: int) -> np.ndarray:
         listed = shard.records(f"continuations of {n}", n + 2)
-        if n < estimates.order:
-            listed[n] = estimates.discounted(n + 1, listed[n]).view(np.int64)
-            listed[n + 1] = estimates.discounted(n, listed[n + 1]).view(np.int64)
+        listed[n] = estimates.discounted(n + 1, listed[n]).view(np.int64)
+        listed[n + 1] = estimates.discounted(n, listed[n + 1]).view(np.int64)
         return np.hstack([shard.records(f"masses of {n}", n + 2), listed])
 
     def weigh(shard: Inbox) -> Iterator[pa.RecordBatch]:
-        for n in range(1, estimates.order + 1):
+        for n in range(1, estimates.order):
             records, lower_counts = read(shard, n)
             masses = read_masses(shard, n)
             # Every context is itself a stored n-gram, and those are ascending, so its rank is its place.
@@ -257,7 +297,16 @@ def _with_backoff_weights(counts: DataFrame, estimates: Estimates, n_shards: int
             backoff = np.log10((1 - mass / _total(records[n])) / (1 - lower_mass / _total(lower_counts)))
             yield hold(_label(n), np.vstack([records, backoff.view(np.int64)]), shard.address)
 
-    return gather(counts.union(gather(counts, report_masses)), weigh)
+    spark, is_longest = counts.sparkSession, F.col("label") == _label(estimates.order)
+    with parcel_folder(spark, "masses") as scratch:
+        answers = scratch.keep(_lower_order_counts(counts, estimates.order, n_shards))
+        reported = scratch.keep(gather(counts.union(answers), report_masses))
+        # The longest n-grams are no contexts, so they need no weights, and go into the model without a shuffle.
+        for_shorter = answers.where(~F.col("label").startswith(_label(estimates.order - 1)))
+        inputs = counts.where(~is_longest).union(for_shorter).union(reported)
+        for index, turn in enumerate(shard_turns(spark, n_shards, _SHARD_TURNS)):
+            _writer(gather(inputs.where(turn), weigh)).parquet(path, "append" if index else "error", "label")
+    _writer(counts.where(is_longest)).parquet(path, "append", "label")
 
 
 def _score_block(block: Inbox, estimates: Estimates, n_shards: int) -> pa.RecordBatch:
@@ -267,7 +316,9 @@ def _score_block(block: Inbox, estimates: Estimates, n_shards: int) -> pa.Record
     for distinct, ranks in _distinct_ngrams(tokens, estimates.order):
         count, backoff = block.answers(_label(len(distinct)), 2, distinct, n_shards)
         counts.append(count[ranks])
-        backoffs.append(backoff.view(float)[ranks])
+        if len(distinct) < estimates.order:
+            backoffs.append(backoff.view(float)[ranks])
+        del distinct, count, backoff
 
     def log_probability(n: int, at: np.ndarray) -> np.ndarray:
         if n == 0:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from panelcast.llm.columns import text_of
+from panelcast.llm.memory import release_memory
 from panelcast.llm.parcels import PARCELS, Inbox, ask, count_records, for_each, gather, hold, look_up, send, shard_of
 from panelcast.llm.words import hash_strings, split_words, text_slices
 
@@ -51,6 +52,8 @@ def read_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
             yield hold("docs", np.stack([rows["doc_id"].fill_null(0), rows["doc_id"].is_valid()]), address)
             yield hold("words", entries.take(frequent_first, axis=1), address)
             yield hold("tokens", codes[None], address)
+            del words, codes
+            release_memory()
 
     rows = docs.select(F.col("doc_id").cast("long"), text_of("text").alias("text"))
     return rows.mapInArrow(read, from_arrow_schema(PARCELS))

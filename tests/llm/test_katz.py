@@ -5,7 +5,7 @@ from functools import cache
 
 import pytest
 
-from panelcast.llm import katz, queries
+from panelcast.llm import katz, parcels, queries
 from panelcast.llm.katz import fit_katz_model, good_turing_discounts, load_katz_model, score_documents
 from panelcast.llm.parcels import count_records, gather
 from tests.llm.made_up import DOCS, ODD_TEXTS, lower_words_of, random_words, with_clashes
@@ -99,6 +99,26 @@ def test_backoff_weights_of_rare_contexts_take_few_bytes_per_ngram(frame, tmp_pa
     assert 0 < max(shuffled_bytes) < 5 * count_records(model.ngrams, "3-grams")
 
 
+def test_trigrams_are_shuffled_once_for_the_weights_and_in_parts_for_scoring(spark, frame, tmp_path, monkeypatch):
+    rng, shuffled, n_shards = random.Random(0), [], 3 * spark.sparkContext.defaultParallelism
+    words = random_words(rng, 200)
+    docs = frame(DOCS, [(n, " ".join(rng.choices(words, k=499))) for n in range(n_shards)]).coalesce(1)
+
+    def measured(rows, *arguments):
+        shuffled.append(count_records(rows, "3-grams"))
+        return gather(rows, *arguments)
+
+    monkeypatch.setattr(katz, "gather", measured)
+    model = fit_katz_model(docs, str(tmp_path), shard_tokens=500)
+    n_trigrams, (_, *after_counting) = count_records(model.ngrams, "3-grams"), shuffled
+    assert sum(after_counting) == n_trigrams
+
+    shuffled.clear()
+    monkeypatch.setattr(parcels, "gather", measured)
+    assert score_documents(docs, model).where("n_known = 500").count() == n_shards
+    assert 0 < max(shuffled) < 0.4 * n_trigrams
+
+
 def test_empty_tables(frame, tmp_path):
     model = fit_katz_model(frame(DOCS, []), str(tmp_path))
     assert tuple(score_documents(frame(DOCS, [(1, "a b")]), model).first()) == (1, 3, 0, 0.0, 0.0)
