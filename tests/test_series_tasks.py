@@ -1,5 +1,6 @@
 """Windows over a large panel run in tasks of bounded size, however few shuffle partitions there are."""
 
+import csv
 from datetime import date, timedelta
 
 import pytest
@@ -10,6 +11,7 @@ from panelcast.incremental.appends import RollingFeatureTable
 from panelcast.operators import series
 from panelcast.operators.rolling import add_open_day_rolling, add_open_week, add_rolling_features
 from panelcast.plans.preparation import repair_panel
+from panelcast.plans.weather import run_coverage_check
 from tests.comparison import assert_same_rows
 
 PANEL = "row_id bigint, location_id bigint, obs_date date, city_id bigint, daily_sales double, daily_tips double"
@@ -45,3 +47,15 @@ def test_training_features_are_built_in_bounded_tasks(panel):
     rolled = add_rolling_features(repaired.with_stored_rates().series())
     assert largest_part(rolled) <= 2 * TASK_ROWS
     assert_same_rows(rolled, add_rolling_features(repaired.imputed))
+
+
+def test_raw_weather_is_merged_and_sorted_in_bounded_tasks(spark, frame, panel, tmp_path):
+    readings = [(1, 0, 5.0), (1, 0, 6.0), (1, 1, 7.0), (2, 2, 8.0), (1, 34, 9.0)]
+    days = [(city, FIRST_DAY + timedelta(days=day), value) for city, day, value in readings]
+    run_coverage_check(spark, panel, frame("city_id bigint, obs_date date, temp_mean double", days), str(tmp_path))
+    parts = [list(csv.DictReader(path.read_text().splitlines())) for path in sorted(tmp_path.glob("merged/*.csv"))]
+    lines = [(int(line["location_id"]), line["obs_date"][-1], line["temp_mean"]) for part in parts for line in part]
+    of_each = [("1", "5.0"), ("1", "6.0"), ("2", "7.0"), ("3", ""), ("4", "")]
+    assert sorted(lines) == [(location, *day) for location in range(1500) for day in of_each]
+    assert lines == sorted(lines, key=lambda line: line[:2])
+    assert max(map(len, parts)) <= 2 * TASK_ROWS
