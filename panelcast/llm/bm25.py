@@ -53,4 +53,5 @@ class Bm25Index:
         scores = self._common_weights[self._rows[common]].sum(axis=0)
         scores += np.bincount(self._docs[postings], self._weights[postings], self._n_docs)
         found = np.flatnonzero(eligible & (scores > 0))
-        return found[np.argsort(-scores[found], kind="stable")]
+        # Positive floats are ordered like their bits, and sorting values is far quicker than a stable ``argsort``.
+        return np.sort(-scores[found].view(np.int32).astype(np.int64) << 32 | found) & (1 << 32) - 1

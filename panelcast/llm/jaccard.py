@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from panelcast.llm.arrays import run_starts
 from panelcast.llm.columns import WORD, text_of
 from panelcast.llm.components import connected_components, distinct_edges, relabel
+from panelcast.llm.memory import release_memory, releasing
 from panelcast.llm.parcels import PARCELS, Inbox, freeing_shuffles, gather, send, shard_of
 from panelcast.llm.parity import all_links, shingle_sets, sketch_segments, spanning_links
 from panelcast.llm.words import text_slices
@@ -158,11 +159,14 @@ def _shared_segments(texts: DataFrame, settings: JoinSettings) -> DataFrame:
         met_again = np.asarray(pc.is_in(fields[0], pa.array(ordered[~run_starts(ordered)])))
         kept = np.flatnonzero(known_shared | met_again)
         yield pa.record_batch([*(field[kept] for field in fields), pa.nulls(len(kept), pa.int64())], schema=_SHARED)
+        del fields, known_shared, ordered
+        release_memory()
         nodes, sizes = shard.records("sizes", 2)
         nothing = pa.nulls(len(nodes), pa.int64())
         yield pa.record_batch([nothing, nodes, nothing, nothing, sizes], schema=_SHARED)
 
-    return gather(texts.select("node", "text").mapInArrow(report, from_arrow_schema(PARCELS)), keep_shared, _SHARED)
+    reported = texts.select("node", "text").mapInArrow(releasing(report), from_arrow_schema(PARCELS))
+    return gather(reported, keep_shared, _SHARED)
 
 
 def _buckets(shared: DataFrame, sizes: DataFrame, scratch: ScratchFolder) -> DataFrame:
@@ -224,6 +228,8 @@ def _verify(tiles: DataFrame, texts: DataFrame, settings: JoinSettings, find_lin
         for tile in np.split(np.arange(len(rows)), np.flatnonzero(run_starts(rows["tile"].to_numpy()))[1:]):
             edges += find_links(sets.subset(tile), components[tile], settings.min_percent)
         nodes, others = np.array(edges, np.int64).reshape(-1, 2).T
+        del rows, sets
+        release_memory()
         return pa.table({"node": nodes, "other": others})
 
     # Most texts are in no tile, and a broadcast spares them the shuffle.

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.arrays import hash_windows, scramble
 from panelcast.llm.columns import text_of
+from panelcast.llm.memory import releasing
 from panelcast.llm.words import annotate, split_words, text_slices
 from panelcast.sources.scratch import ScratchFolder
 
@@ -68,7 +69,7 @@ def fit_language_filters(docs: DataFrame, n_cells: int = 1 << 22, min_relative_r
     labelled letter they know no language.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), text_of("text").alias("text"))
-    partial_counts = labelled.mapInArrow(_count_ngrams, "lang string, ngram long, uses long")
+    partial_counts = labelled.mapInArrow(releasing(_count_ngrams), "lang string, ngram long, uses long")
     with ScratchFolder(docs.sparkSession, "ngrams") as scratch:
         counts = scratch.keep(partial_counts.groupBy("lang", "ngram").agg(F.sum("uses").alias("uses")))
         sizes = counts.groupBy("lang").agg(F.sum("uses").alias("size"))

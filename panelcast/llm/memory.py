@@ -1,9 +1,23 @@
 """Python workers outlive their tasks, and share an executor's memory with its JVM."""
 
+from collections.abc import Callable, Iterator
+
 import pyarrow as pa
 
+Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 def release_memory() -> None:
     """Hand freed memory back to the system. Arrow and NumPy each keep theirs, and neither can use the other's."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
+
+
+def releasing(task: Task) -> Task:
+    """``task`` for ``mapInArrow``, after which its worker does not hold on to the memory that it needed."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        release_memory()
+
+    return run

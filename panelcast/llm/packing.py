@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 from panelcast.llm.arrays import bounds_of
 from panelcast.llm.bm25 import Bm25Index
 from panelcast.llm.columns import text_of
+from panelcast.llm.memory import release_memory
 from panelcast.llm.tokens import Encoder
 from panelcast.llm.words import hash_strings, split_words
 from panelcast.session import shuffle_partitions
@@ -21,6 +22,8 @@ from panelcast.sources.scratch import materialize
 MAX_PHASES = 1 << 20
 SHARD_BYTES = 12 << 20
 _RUN_LENGTH = 1024
+# The JVM receives each batch of pieces in one buffer beside its heap.
+_BATCH_PIECES = 256
 _PIECES = """doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long,
     copy long"""
 
@@ -55,7 +58,9 @@ def pack_by_retrieval(
     vocabulary = docs.sparkSession.sparkContext.broadcast(Tokenizer.from_file(tokenizer_file).to_str())
 
     def pack(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
-        return _pack_shard(shard, key[0].as_py() << 32, Encoder(vocabulary.value), end_id, window, with_ids)
+        pieces = _pack_shard(shard, key[0].as_py() << 32, vocabulary.value, end_id, window, with_ids)
+        release_memory()
+        return pa.Table.from_batches(pieces.to_batches(_BATCH_PIECES))
 
     phase = F.lit(0) if phase is None else phase
     # Wrapped in a struct, a null phase joins with itself.
@@ -110,17 +115,26 @@ def _number_copies(rows: DataFrame, sizes: DataFrame) -> DataFrame:
 
 
 def _pack_shard(
-    shard: pa.Table, first_sequence: int, encoder: Encoder, end_id: int, window: int, with_ids: bool
+    shard: pa.Table, first_sequence: int, vocabulary: str, end_id: int, window: int, with_ids: bool
 ) -> pa.Table:
+    """The tokenizer, the index and the pieces each take several times the size of the texts, so they take turns."""
     shard = shard.sort_by("draw").combine_chunks()
     texts = shard["text"].chunk(0)
     words = split_words(texts)
-    index = Bm25Index(words)
-    ids = encoder.encode(texts, words)
+    release_memory()
+    ids = Encoder(vocabulary).encode(texts, words)
     sizes = np.diff(ids.offsets).astype(np.int64) + 1
     ids = np.insert(ids.values, ids.offsets[1:], end_id).astype("<u4", copy=False)
+    text_hashes, shard = hash_strings(texts), shard.drop_columns("text")
+    del texts
+    release_memory()
+
+    index = Bm25Index(words)
+    del words
+    release_memory()
+    order = np.fromiter(_retrieval_order(index, sizes.tolist(), text_hashes, window), np.int64, len(sizes))
+    del index
 
-    order = np.fromiter(_retrieval_order(index, sizes.tolist(), hash_strings(texts), window), np.int64, len(sizes))
     placed = bounds_of(sizes[order])
     cuts = np.union1d(placed, np.arange(0, placed[-1], window))
     ranks, lengths = np.searchsorted(placed, cuts[:-1], "right") - 1, np.diff(cuts)

@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from panelcast.llm.arrays import bounds_of, list_sums, run_starts
 from panelcast.llm.columns import text_of
+from panelcast.llm.memory import release_memory
 
 SLICE_BYTES = 4 << 20
 
@@ -74,6 +75,7 @@ def annotate(
         for texts in batches:
             for part in text_slices(texts):
                 yield pa.RecordBatch.from_pydict(measure(texts[part]), fields).to_struct_array()
+        release_memory()
 
     # Behind a generator, a later filter on the fields cannot make Spark compute them a second time.
     return rows.drop(*fields.names).select("*", F.inline(F.array(measured(text_of(column)))))

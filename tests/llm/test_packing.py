@@ -1,6 +1,7 @@
 import math
 import os
 import random
+import weakref
 import zlib
 from collections import Counter, defaultdict
 
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from panelcast.llm import packing
 from panelcast.llm.bm25 import Bm25Index
 from panelcast.llm.packing import assemble_sequences, pack_by_retrieval
 from panelcast.llm.queries import tokenizer_file
@@ -113,3 +115,28 @@ def test_tables_without_words(frame, rows):
     assert [
         piece.ids for piece in pack_by_retrieval(frame(DOCS, rows), tokenizer_file(), 1).collect()
     ] == [[1]] * len(rows)
+
+
+def test_equally_good_neighbours_keep_their_order():
+    index = Bm25Index(split_words(pa.array(["a b", "a c", "a b", "d e", "a c", "a b"])))
+    assert index.neighbours(0, np.arange(6) > 0).tolist() == [2, 5, 1, 4]
+
+
+def test_the_memory_of_the_tokenizer_is_released_before_the_index_is_built(monkeypatch):
+    alive, steps = weakref.WeakSet(), []
+
+    def watch(kind: type) -> None:
+        def build(argument):
+            steps.append((kind.__name__, len(alive)))
+            alive.add(built := kind(argument))
+            return built
+
+        monkeypatch.setattr(packing, kind.__name__, build)
+
+    watch(Encoder)
+    watch(Bm25Index)
+    monkeypatch.setattr(packing, "release_memory", lambda: steps.append(("release", len(alive))))
+    shard = pa.table({"draw": [2, 1], "doc_id": [1, 2], "copy": [0, 0], "text": ["one two", "two three"]})
+    pieces = packing._pack_shard(shard, 0, Tokenizer.from_file(tokenizer_file()).to_str(), 1, 2048, True)
+    assert pieces["doc_id"].to_pylist() == [2, 1]
+    assert steps[1:4] == [("Encoder", 0), ("release", 0), ("Bm25Index", 0)]
