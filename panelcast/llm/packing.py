@@ -60,7 +60,8 @@ def pack_by_retrieval(
     def pack(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
         pieces = _pack_shard(shard, key[0].as_py() << 32, vocabulary.value, end_id, window, with_ids)
         release_memory()
-        return pa.Table.from_batches(pieces.to_batches(_BATCH_PIECES))
+        # Copied, because Spark holds on to the last batch during the next shard, and a slice would keep all ids alive.
+        return pa.Table.from_batches(part.take(np.arange(len(part))) for part in pieces.to_batches(_BATCH_PIECES))
 
     phase = F.lit(0) if phase is None else phase
     # Wrapped in a struct, a null phase joins with itself.

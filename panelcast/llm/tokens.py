@@ -1,7 +1,7 @@
 """Token ids of whole texts, from a vocabulary file of the ``tokenizers`` library."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from itertools import batched
 
 import numpy as np
@@ -9,11 +9,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
+from panelcast.llm.memory import release_memory
 from panelcast.llm.words import Words, matches, split_words
 
 # Printable Latin-1, which every Unicode library normalises, lower-cases and classifies alike.
 _PLAIN_WORD = r"^[!-~\x{A1}-\x{FF}]+$"
 _PIECES_PER_CALL = 256
+# As Python objects, words and their ids take many times their size, so only this many exist at a time.
+_CHUNK = 2048
 
 
 class Encoder:
@@ -48,20 +51,29 @@ class Encoder:
         plain = matches(words.vocabulary, _PLAIN_WORD)
         for special in self._special_strings:
             plain = plain & ~np.asarray(pc.match_substring(words.vocabulary, special))
-        others = _encode_each(self._tokenizer, np.asarray(words.vocabulary.filter(~plain)))
+        others = _encode_each(self._tokenizer, _strings(words.vocabulary.filter(~plain)))
         encoded = pa.concat_arrays([others, self._encode_plain(words.vocabulary.filter(plain))])
+        release_memory()
         return _joined(encoded.take(np.where(plain, len(others) + plain.cumsum(), (~plain).cumsum()) - 1), words)
 
     def _encode_plain(self, words: pa.Array) -> pa.ListArray:
         pieces = split_words(pc.replace_substring_regex(pc.utf8_lower(words), self._piece_pattern, r"\0 "))
-        ids = _encode_each(self._merger, map(" ".join, batched(np.asarray(pieces.vocabulary), _PIECES_PER_CALL))).values
+        release_memory()
+        ids = _encode_each(self._merger, map(" ".join, batched(_strings(pieces.vocabulary), _PIECES_PER_CALL))).values
         ends = np.flatnonzero(np.isin(ids, self._end_ids, kind="table")) + 1
         return _joined(pa.ListArray.from_arrays(np.append(0, ends), ids), pieces)
 
 
 def _encode_each(tokenizer: Tokenizer, texts: Iterable[str]) -> pa.ListArray:
     encodings = (tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
-    return pa.array((np.array(encoding.ids, np.uint32) for encoding in encodings), pa.list_(pa.uint32()))
+    chunks = batched((np.array(encoding.ids, np.uint32) for encoding in encodings), _CHUNK)
+    kind = pa.list_(pa.uint32())
+    return pa.concat_arrays([pa.array([], kind), *(pa.array(chunk, kind) for chunk in chunks)])
+
+
+def _strings(strings: pa.Array) -> Iterator[str]:
+    for start in range(0, len(strings), _CHUNK):
+        yield from np.asarray(strings.slice(start, _CHUNK))
 
 
 def _joined(by_entry: pa.ListArray, words: Words) -> pa.ListArray:
