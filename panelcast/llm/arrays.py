@@ -98,11 +98,26 @@ def sort_order(keys: np.ndarray) -> np.ndarray:
 
 
 def distinct_prefixes(columns: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For the first 1, 2, ... of some non-negative columns: where each distinct row first is, and each row's rank."""
-    ranks = np.int64(0)
-    for column in columns:
-        firsts, ranks = _distinct(ranks * np.int64(column.max(initial=0) + 1) + column)
-        yield firsts, ranks
+    """For the first 1, 2, ... of some non-negative columns: where each distinct row first is, and each row's rank.
+
+    Only the second column needs a sort of all rows. Later ones sort just the rows that are still tied.
+    """
+    first, *later = columns
+    firsts, ranks = _distinct_values(first)
+    yield firsts, ranks
+    order = starts = None
+    for column in later:
+        base = np.int64(column.max(initial=0)) + 1
+        if order is None:
+            order, starts = _sorted_runs(ranks * base + column)
+        else:
+            tied = np.flatnonzero(~(starts & np.roll(starts, -1)))
+            rows = order.take(tied)
+            within, starts[tied] = _sorted_runs(np.cumsum(starts.take(tied)) * base + column.take(rows))
+            order[tied] = rows.take(within)
+            del tied, rows, within
+        ranks = _ranks(order, starts)
+        yield order.compress(starts), ranks
 
 
 def distinct_rows(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -121,13 +136,30 @@ def take_rows(columns: Sequence[np.ndarray], rows: np.ndarray) -> np.ndarray:
     """Some ``rows`` of 64-bit columns as one matrix, without holding a second copy of it meanwhile."""
     taken = np.empty((len(columns), len(rows)), np.int64)
     for index, column in enumerate(columns):
-        taken[index] = column[rows]
+        taken[index] = column.take(rows)
     return taken
 
 
-def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _distinct_values(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct key first is, and each key's rank. Small keys index a table; only the others are sorted."""
+    size, dense = len(keys), keys.astype(np.int64)
+    large = np.flatnonzero(keys >= size)
+    dense[large] = size + _ranks(*_sorted_runs(keys.take(large)))
+    firsts = np.full(dense.max(initial=0) + 1, size, np.int32)
+    np.minimum.at(firsts, dense, np.arange(size, dtype=np.int32))
+    values = np.flatnonzero(firsts < size)
+    ranks = np.empty_like(firsts)
+    ranks[values] = np.arange(len(values), dtype=np.int32)
+    return firsts.take(values), ranks.take(dense)
+
+
+def _sorted_runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of the keys, and their ``run_starts`` in that order."""
     order = sort_order(keys)
-    starts = run_starts(keys[order])
-    ranks = np.empty(len(keys), np.int32)
+    return order, run_starts(keys.take(order))
+
+
+def _ranks(order: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    ranks = np.empty(len(order), np.int32)
     ranks[order] = np.cumsum(starts, dtype=np.int32) - 1
-    return order[starts], ranks
+    return ranks

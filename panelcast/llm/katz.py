@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from panelcast.llm.arrays import distinct_prefixes, distinct_rows, distinct_sorted_rows, list_sums, take_rows
+from panelcast.llm.memory import release_memory
 from panelcast.llm.parcels import (
     PARCELS,
     PARQUET_OPTIONS,
@@ -49,6 +50,8 @@ BLOCK_BYTES = 4 << 20
 _MAX_LISTED = 4
 # The shards take so many turns, so that no shuffle puts a second copy of the whole model on disk.
 _SHARD_TURNS = 4
+# The recursion runs for so many tokens at a time, which bounds its temporary arrays.
+_SCORED_TOKENS = 16_384
 
 _COUNTED = PARCELS.append(pa.field("spectrum", pa.list_(pa.int64()))).append(pa.field("uses", pa.int64()))
 _SCORES = pa.schema(
@@ -149,6 +152,8 @@ def score_documents(docs: DataFrame, model: KatzModel, waves: int = 3, block_byt
             yield ask(_label(len(distinct)), distinct, sharding.n_shards, block.address)
 
     def score_block(block: Inbox) -> Iterator[pa.RecordBatch]:
+        # This step needs the most memory, so it should not come on top of what earlier ones left.
+        release_memory()
         yield _score_block(block, estimates, sharding.n_shards)
 
     def score_wave(blocks: DataFrame) -> DataFrame:
@@ -311,26 +316,29 @@ def _store_with_backoff_weights(counts: DataFrame, estimates: Estimates, n_shard
 
 def _score_block(block: Inbox, estimates: Estimates, n_shards: int) -> pa.RecordBatch:
     (tokens,), (doc_ids, has_id) = block.records("tokens", 1), block.records("docs", 2)
-    # By order, the count and the log backoff weight of the n-gram that ends at each token.
-    counts, backoffs = [np.broadcast_to(estimates.train_tokens, len(tokens))], [np.broadcast_to(0.0, len(tokens))]
+    bounds, size = np.flatnonzero(tokens == BOUNDARY), len(tokens)
+    # By order: the count and the log backoff weight of each distinct n-gram, and which of them ends at each token.
+    counts, backoffs, ending = [np.array([estimates.train_tokens])], [np.zeros(1)], [np.broadcast_to(0, size)]
     for distinct, ranks in _distinct_ngrams(tokens, estimates.order):
         count, backoff = block.answers(_label(len(distinct)), 2, distinct, n_shards)
-        counts.append(count[ranks])
+        counts.append(count.astype(np.int32 if count.max() < np.iinfo(np.int32).max else np.int64))
+        ending.append(ranks)
         if len(distinct) < estimates.order:
-            backoffs.append(backoff.view(float)[ranks])
+            backoffs.append(backoff.view(float).copy())
         del distinct, count, backoff
 
     def log_probability(n: int, at: np.ndarray) -> np.ndarray:
         if n == 0:
             return np.full(len(at), np.log10(estimates.unknown_mass))
-        result, stored = np.empty(len(at)), counts[n][at] > 0
-        hits, misses = at[stored], at[~stored]
-        result[stored] = np.log10(estimates.discounted(n, counts[n][hits]) / _total(counts[n - 1][hits - 1]))
-        result[~stored] = backoffs[n - 1][misses - 1] + log_probability(n - 1, misses)
+        count, contexts = counts[n].take(ending[n][at]), ending[n - 1][at - 1]
+        result, stored = np.empty(len(at)), count > 0
+        result[stored] = np.log10(estimates.discounted(n, count[stored]) / _total(counts[n - 1].take(contexts[stored])))
+        result[~stored] = backoffs[n - 1].take(contexts[~stored]) + log_probability(n - 1, at[~stored])
         return result
 
-    bounds, word_counts = np.flatnonzero(tokens == BOUNDARY), counts[1][1:]
+    word_counts = counts[1].take(ending[1][1:])
     base = np.log10((word_counts + 1) / (estimates.train_tokens + estimates.n_words + 1))
-    per_token = word_counts > 0, base, log_probability(estimates.order, np.arange(1, len(tokens)))
+    runs = (np.arange(start, min(start + _SCORED_TOKENS, size)) for start in range(1, size, _SCORED_TOKENS))
+    per_token = word_counts > 0, base, np.concatenate([log_probability(estimates.order, at) for at in runs])
     sums = [list_sums(values, bounds) for values in per_token]
     return pa.record_batch([pa.array(doc_ids, mask=has_id == 0), np.diff(bounds), *sums], schema=_SCORES)

@@ -1,6 +1,8 @@
 """Python workers outlive their tasks, and share an executor's memory with its JVM."""
 
+import gc
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import pyarrow as pa
 
@@ -13,6 +15,13 @@ def release_memory() -> None:
     pa.system_memory_pool().release_unused()
 
 
+@cache
+def settle_worker() -> None:
+    """Once per worker, exempt the loaded modules from the garbage collection that Spark runs after every task."""
+    gc.collect()
+    gc.freeze()
+
+
 def releasing(task: Task) -> Task:
     """``task`` for ``mapInArrow``, after which its worker does not hold on to the memory that it needed."""
 
