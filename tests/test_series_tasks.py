@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from panelcast.incremental.appends import RollingFeatureTable
 from panelcast.operators import series
+from panelcast.operators.features import assemble_open_day_features
 from panelcast.operators.rolling import add_open_day_rolling, add_open_week, add_rolling_features
 from panelcast.plans.preparation import repair_panel
 from panelcast.plans.weather import run_coverage_check
+from panelcast.sources.tables import schema_of
 from tests.comparison import assert_same_rows
 
 PANEL = "row_id bigint, location_id bigint, obs_date date, city_id bigint, daily_sales double, daily_tips double"
@@ -34,6 +36,19 @@ def test_open_day_windows_run_in_bounded_tasks(panel):
     assert largest_part(add_open_week(add_open_day_rolling(panel))) <= 2 * TASK_ROWS
 
 
+def test_open_day_rows_meet_their_city_days_in_bounded_tasks(spark, frame, panel, capsys):
+    rows = panel.withColumn("city_id", F.expr("nullif(location_id DIV 2, 0)"))
+    weather = frame(schema_of("city_weather"), [(1, FIRST_DAY, 9.0, 1.0, 5.0, 0.0, 1, "ashby")])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        table = assemble_open_day_features(rows, weather)
+        table.explain("formatted")
+        assert largest_part(table) <= 2 * TASK_ROWS
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sum(") Exchange" in step and "ma_28" in step for step in capsys.readouterr().out.split("\n\n")) == 1
+
+
 def test_increments_are_appended_in_bounded_tasks(spark, panel, tmp_path):
     table, is_history = RollingFeatureTable(spark, str(tmp_path), impute=False), F.dayofmonth("obs_date") < 4
     table.apply("history", panel.where(is_history))
